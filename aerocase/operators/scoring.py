@@ -481,3 +481,32 @@ def top_priority(scored: DataFrame, k: int = 25, key: str = "dossier_id", score:
     top = scored.orderBy(F.col(score).desc(), F.col(key).asc()).limit(k)
     w = Window.orderBy(F.col(score).desc(), F.col(key).asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), key, score)
+
+
+def latest_bumps(edits: DataFrame) -> DataFrame:
+    """Per case, the bump of its latest edit that sets one."""
+    return (
+        edits.where(F.col("bump").isNotNull())
+        .groupBy("dossier_id")
+        .agg(F.max_by("bump", "seq").cast("int").alias("_new_bump"))
+    )
+
+
+def bump_and_rescore(scored: DataFrame, bumps: DataFrame, slots, as_of_ms: int) -> DataFrame:
+    """Replace the bump of the listed entries and rescore only them.
+
+    Span bounds still come from the whole population, so a rescored entry
+    is comparable with the untouched ones, which keep their stored score.
+    """
+    bounds = population_bounds(scored, slots, as_of_ms)
+    resolved = resolve_slots(slots, bounds)
+    j = scored.join(bumps, "dossier_id", "left")
+    bumped = F.col("_new_bump").isNotNull()
+    weighted = round_half_up(weighted_sum(resolved, as_of_ms)) if resolved else F.lit(0)
+    return j.withColumns(
+        {
+            "bumped": bumped,
+            "bump": F.when(bumped, F.col("_new_bump")).otherwise(F.col("bump")),
+            "score": F.when(bumped, weighted + F.col("_new_bump")).otherwise(F.col("score")),
+        }
+    ).drop("_new_bump")
