@@ -510,3 +510,86 @@ def bump_and_rescore(scored: DataFrame, bumps: DataFrame, slots, as_of_ms: int)
             "score": F.when(bumped, weighted + F.col("_new_bump")).otherwise(F.col("score")),
         }
     ).drop("_new_bump")
+
+
+# Legacy configuration key names and the current key each one means.
+LEGACY_KEY_NAMES = {
+    "id_dossier": "dossier_id",
+    "dossier_internal_id": "dossier_internal_id",
+    "Domain": "dossier_domain",
+    "Title": "dossier_title",
+    "dossierLabel": "dossier_label",
+    "Channel": "dossier_channel",
+    "Dossier_isMigrated": "is_dossier_migrated",
+    "Status": "dossier_status",
+    "Program_Letter": "aircraft_program_code",
+    "Program": "aircraft_program",
+    "AircraftID": "manufacturer_aircraft_id",
+    "isapplicable_forAll_MSN": "is_applicable_for_all_msn",
+    "MSN": "aircraft_msn",
+    "Aircraft_Type": "aircraft_type",
+    "Aircraft_Model": "aircraft_model",
+    "Registration_Number": "registration_number",
+    "Aircraft_Flighthrs": "aircraft_flight_hours",
+    "Aircraft_Flightcycs": "aircraft_flight_cycles",
+    "operator_ICAO": "operator_code_icao",
+    "engineSeries": "engine_series",
+    "engineModel": "engine_model",
+    "component_SerialNum": "component_serial_number",
+    "component_PartNum": "component_part_number",
+    "component_Flightcycs": "component_flight_cycles",
+    "component_FlightHrs": "component_flight_hours",
+    "ata_Chapter": "ata_chapter",
+    "ata_4d": "ata",
+    "Dossier_Requestor_ICAO": "requestor_company_code_icao",
+    "Dossier_VisbleBy_ICAO": "visible_by_company_code_icao",
+    "Dossier_CreationDate": "creation_time",
+    "Dossier_UpDate": "update_time",
+    "Dossier_SubmitDate": "submit_time",
+    "Dossier_ClosureDate": "closure_time",
+    "nb_TotalMessages": "number_total_messages",
+    "nb_ClosedMessages": "number_closed_messages",
+    "Message_Soonest_ReqDate": "message_soonest_requested_answer_time",
+    "highest_Message_Urgency": "highest_message_urgency",
+    "Message_Open": "is_message_open",
+    "has_Approval_Doc": "has_approval_doc",
+    "approval_doc_type": "approval_doc_type",
+}
+
+BLANK_SLOT = "BlankParameter"
+LEGACY_SLOTS = 10
+LEGACY_TIERS = 5
+
+
+def normalize_scoring_configs(flat: DataFrame, slots: int = LEGACY_SLOTS, tiers: int = LEGACY_TIERS) -> DataFrame:
+    """Wide legacy configuration rows to ordered slot lists with current key names.
+
+    A wide row has ``parameter_<i>``, ``span_<i>`` and ``tier_<i>_<j>``
+    columns for ten slots of five tiers. Blank (``BlankParameter``), ``-``
+    and NULL keys are dropped and the remaining slots keep their order;
+    legacy key names are translated, unknown ones kept. Each row is
+    reshaped on its own: no shuffle.
+    """
+    names = F.create_map(*[x for k, v in LEGACY_KEY_NAMES.items() for x in (F.lit(k), F.lit(v))])
+    items = F.array(
+        *[
+            F.struct(
+                F.col(f"parameter_{i}").alias("key"),
+                F.coalesce(F.col(f"span_{i}"), F.lit(False)).alias("is_span"),
+                F.filter(F.array(*[F.col(f"tier_{i}_{j}") for j in range(1, tiers + 1)]), lambda x: x.isNotNull()).alias(
+                    "tiers"
+                ),
+            )
+            for i in range(1, slots + 1)
+        ]
+    )
+    kept = F.filter(items, lambda s: s["key"].isNotNull() & ~s["key"].isin(BLANK_SLOT, "-"))
+    renamed = F.transform(
+        kept,
+        lambda s: F.struct(
+            F.coalesce(F.try_element_at(names, s["key"]), s["key"]).alias("key"), s["is_span"].alias("is_span"),
+            s["tiers"].alias("tiers"),
+        ),
+    )
+    keep = [c for c in ("algorithm_id", "config_name", "main_config_flag") if c in flat.columns]
+    return flat.select(*keep, renamed.alias("parameters"))
