@@ -14,7 +14,10 @@ ESCALATION_LIST_OPEN = '<ul style="list-style-position: inside; padding-left: 0;
 ESCALATION_LIST_CLOSE = "</ul>"
 COMMENT_TABLE_OPEN = "<div><table style='border-collapse: collapse;'><tbody>"
 COMMENT_TABLE_CLOSE = "</tbody></table></div>"
-_EMPTY = F.array().cast("array<string>")
+
+
+def _empty():
+    return F.array().cast("array<string>")
 
 
 def html_escape(c: Column) -> Column:
@@ -28,7 +31,7 @@ def html_escape(c: Column) -> Column:
 def team_escalations(teams: DataFrame, log: DataFrame) -> DataFrame:
     """Escalations raised by each team's members (a member listed twice counts once)."""
     members = teams.select(
-        "team_id", F.explode(F.array_distinct(F.coalesce(F.col("members"), _EMPTY))).alias("user_id")
+        "team_id", F.explode(F.array_distinct(F.coalesce(F.col("members"), _empty()))).alias("user_id")
     ).where(F.col("user_id").isNotNull())
     j = members.join(log.where(F.col("user_id").isNotNull()), "user_id")
     text = ["escalation_id", "dossier_id", "escalation_type", "operator_code", "user_id"]
@@ -92,7 +95,7 @@ def watchlist_activity(teams: DataFrame, actions: DataFrame, as_of) -> DataFrame
     """Actions of the last 24 hours on cases a team watches (listed twice counts once)."""
     cutoff = F.lit(as_of - REPORT_WINDOW).cast("timestamp")
     watched = teams.select(
-        "team_id", F.explode(F.array_distinct(F.coalesce(F.col("watch_list"), _EMPTY))).alias("dossier_id")
+        "team_id", F.explode(F.array_distinct(F.coalesce(F.col("watch_list"), _empty()))).alias("dossier_id")
     ).where(F.col("dossier_id").isNotNull())
     recent = actions.where((F.col("action_time") > cutoff) & F.col("dossier_id").isNotNull())
     return watched.join(recent, "dossier_id").select("team_id", "seq", "dossier_id", "kind")

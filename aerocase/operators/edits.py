@@ -22,7 +22,10 @@ ESCALATIONS = [
     ("internal", "internal_escalation", "Internal", "I"),
     ("parts", "parts_escalation", "Parts", "P"),
 ]
-_EMPTY = F.array().cast("array<string>")
+
+
+def _empty():
+    return F.array().cast("array<string>")
 
 
 def edits_of_entries(entries: DataFrame, edits: DataFrame) -> DataFrame:
@@ -74,7 +77,7 @@ def extend_watchlists(teams: DataFrame, entries: DataFrame, edits: DataFrame) ->
     )
     j = teams.join(per_code, "operator_code", "left")
     return j.withColumn(
-        "watch_list", F.concat(F.coalesce(F.col("watch_list"), _EMPTY), F.coalesce(F.col("_new"), _EMPTY))
+        "watch_list", F.concat(F.coalesce(F.col("watch_list"), _empty()), F.coalesce(F.col("_new"), _empty()))
     ).drop("_new")
 
 
@@ -89,7 +92,7 @@ def propagate_rts(entries: DataFrame, edits: DataFrame) -> DataFrame:
     with_rts = edits.where(F.col("rts").isNotNull()).select("seq", "dossier_id", "rts", "siblings")
     sib = with_rts.select(
         "seq", F.col("dossier_id").alias("_editor"), F.col("rts").alias("_value"),
-        F.explode(F.coalesce(F.col("siblings"), _EMPTY)).alias("_target"),
+        F.explode(F.coalesce(F.col("siblings"), _empty())).alias("_target"),
     ).withColumn("_target", F.trim("_target"))
     known = entries.select(F.col("dossier_id").alias("_target"), F.col("rts").alias("_sib_rts"))
     sib = sib.join(known, "_target")

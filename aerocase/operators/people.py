@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 INACTIVE_AFTER = timedelta(days=365)
 FILTER_LISTS = ["icao", "tr_status", "domain", "urgency", "aircraft", "engine", "hidden", "msn", "dossier_status"]
 
-_EMPTY = F.array().cast("array<string>")
+
+
+def _empty():
+    return F.array().cast("array<string>")
 
 
 def prune_inactive_reps(reps: DataFrame, as_of) -> DataFrame:
@@ -28,16 +31,16 @@ def add_favorites(reps: DataFrame, additions: DataFrame) -> DataFrame:
     added = additions.groupBy("user_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("seq", "dossier_id"))), lambda x: x["dossier_id"]).alias("_add")
     )
-    old = F.filter(F.coalesce(F.col("favorites"), _EMPTY), lambda x: x.isNotNull())
-    merged = F.array_distinct(F.concat(old, F.coalesce(F.col("_add"), _EMPTY)))
+    old = F.filter(F.coalesce(F.col("favorites"), _empty()), lambda x: x.isNotNull())
+    merged = F.array_distinct(F.concat(old, F.coalesce(F.col("_add"), _empty())))
     return reps.join(added, "user_id", "left").withColumn("favorites", merged).drop("_add")
 
 
 def remove_favorites(reps: DataFrame, removals: DataFrame) -> DataFrame:
     """Removed ids taken out, other elements (repeats included) keep their order."""
     removed = removals.groupBy("user_id").agg(F.collect_set("dossier_id").alias("_rm"))
-    old = F.coalesce(F.col("favorites"), _EMPTY)
-    kept = F.filter(old, lambda x: ~F.coalesce(F.array_contains(F.coalesce(F.col("_rm"), _EMPTY), x), F.lit(False)))
+    old = F.coalesce(F.col("favorites"), _empty())
+    kept = F.filter(old, lambda x: ~F.coalesce(F.array_contains(F.coalesce(F.col("_rm"), _empty()), x), F.lit(False)))
     return reps.join(removed, "user_id", "left").withColumn("favorites", kept).drop("_rm")
 
 
@@ -72,7 +75,7 @@ def team_members(teams: DataFrame, reps: DataFrame) -> DataFrame:
         .agg(F.array_sort(F.collect_list("user_id")).alias("_members"))
     )
     j = teams.join(members, "operator_code", "left")
-    return j.withColumn("members", F.coalesce(F.col("_members"), _EMPTY)).drop("_members")
+    return j.withColumn("members", F.coalesce(F.col("_members"), _empty())).drop("_members")
 
 
 def set_comment_flags(reps: DataFrame, toggles: DataFrame) -> DataFrame:
@@ -93,7 +96,7 @@ def set_comment_flags(reps: DataFrame, toggles: DataFrame) -> DataFrame:
 def restore_saved_filters(reps: DataFrame, column: str = "saved_filter") -> DataFrame:
     """Each saved filter list with NULL as ``[]``, plus serials as numbers by leading digits."""
     f = F.col(column)
-    lists = {name: F.coalesce(f[name], _EMPTY) for name in FILTER_LISTS}
+    lists = {name: F.coalesce(f[name], _empty()) for name in FILTER_LISTS}
     msn_numbers = F.transform(
         lists["msn"], lambda x: F.nullif(F.regexp_extract(x, r"^\s*([+-]?[0-9]+)", 1), F.lit("")).try_cast("int")
     )
@@ -103,7 +106,7 @@ def restore_saved_filters(reps: DataFrame, column: str = "saved_filter") -> Data
 def changed_filters(reps: DataFrame, saved: str = "saved_filter", current: str = "current_filter") -> DataFrame:
     """Whether any of the nine lists differs between saved and current, as a multiset."""
     def norm(struct_col: str, name: str):
-        return F.array_sort(F.coalesce(F.col(struct_col)[name], _EMPTY))
+        return F.array_sort(F.coalesce(F.col(struct_col)[name], _empty()))
 
     differs = F.lit(False)
     for name in FILTER_LISTS:

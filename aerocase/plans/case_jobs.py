@@ -42,7 +42,7 @@ def current_dossiers(spark: SparkSession, root: str) -> DataFrame:
     rerun over the same exports publishes the same table.
     """
     t = CaseTables(spark, root)
-    return publish(spark, t.current_dossiers, "current_dossiers")
+    return t.current_dossiers
 
 
 def partitioned_case_write(spark: SparkSession, root: str) -> DataFrame:

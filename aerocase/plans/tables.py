@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from aerocase.operators import entries as ent
 from aerocase.operators import ingest
-from aerocase.session import prepare
+from aerocase.session import prepare, publish
 from aerocase.sources import layouts
 from aerocase.sources.scan import scan_parquet_feed, scan_table
 
@@ -71,12 +71,22 @@ class CaseTables:
 
     # -- current dossiers and entries --------------------------------------------
 
-    @cached_property
-    def current_dossiers(self) -> DataFrame:
-        """One row per dossier: the latest snapshot, with its snapshot count."""
+    @property
+    def current_dossiers_plan(self) -> DataFrame:
+        """The lazy plan of the current dossiers (see ``current_dossiers``)."""
         typed = self.typed_dossiers.drop("_ingested_at", "_source_dataset")
         return ingest.latest_snapshot(typed).drop("_row_uid")
 
+    @cached_property
+    def current_dossiers(self) -> DataFrame:
+        """One row per dossier: the latest snapshot, with its snapshot count.
+
+        Published once per run to the shared folder and re-read, so the
+        jobs that use it several times scan a compact table instead of
+        re-typing and re-merging the whole export each time.
+        """
+        return publish(self.spark, self.current_dossiers_plan, "current_dossiers")
+
     @cached_property
     def current(self) -> DataFrame:
         """Current dossiers without the snapshot count."""
