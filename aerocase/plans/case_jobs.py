@@ -129,3 +129,22 @@ def hash_sample(spark: SparkSession, root: str) -> DataFrame:
 
     t = CaseTables(spark, root)
     return sample(t.current, "dossier_internal_id")
+
+
+# The typed link table and its row fingerprint, in DuckDB SQL.
+INGEST_LINK_FEED_SQL = """
+WITH typed AS (
+    SELECT nullif(trim(link_id), '') AS link_id, nullif(trim(dossier_id), '') AS dossier_id,
+           nullif(trim(dossier_internal_id), '') AS dossier_internal_id,
+           nullif(trim(dossier_domain), '') AS dossier_domain,
+           nullif(trim(linked_dossier_id), '') AS linked_dossier_id,
+           nullif(trim(linked_dossier_internal_id), '') AS linked_dossier_internal_id,
+           nullif(trim(linked_dossier_domain), '') AS linked_dossier_domain,
+           nullif(trim(linked_type), '') AS linked_type
+    FROM link_feed
+)
+SELECT *, 'link_feed' AS _source_dataset,
+       sha256(concat_ws('|', link_id, dossier_id, dossier_internal_id, dossier_domain, linked_dossier_id,
+                        linked_dossier_internal_id, linked_dossier_domain, linked_type)) AS _row_uid
+FROM typed
+"""

@@ -37,3 +37,20 @@ def watchlist_activity(spark: SparkSession, root: str) -> DataFrame:
     """Rep actions of the last 24 hours on cases a team watches."""
     t = CaseTables(spark, root, REP_CLOCK)
     return dg.watchlist_activity(t.table("teams"), t.table("user_actions"), t.as_of)
+
+
+# Escalations by team members in DuckDB SQL, to check the job against.
+TEAM_ESCALATIONS_SQL = """
+WITH members AS (SELECT DISTINCT team_id, unnest(members) AS user_id FROM teams)
+SELECT m.team_id, e.escalation_id, coalesce(e.dossier_id, '') AS dossier_id,
+       coalesce(e.escalation_type, '') AS escalation_type, coalesce(e.operator_code, '') AS operator_code,
+       coalesce(e.user_id, '') AS user_id, e.raised_at
+FROM escalation_log e JOIN members m ON e.user_id = m.user_id
+"""
+
+# Escalations of the 24 hours before the midday clock in DuckDB SQL.
+RECENT_ESCALATIONS_SQL = """
+SELECT escalation_id, dossier_id, escalation_type, operator_code, user_id, raised_at
+FROM escalation_log
+WHERE raised_at > TIMESTAMPTZ '2026-05-14 12:00:00+00' - INTERVAL 24 HOUR
+"""

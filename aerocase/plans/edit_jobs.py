@@ -196,3 +196,17 @@ def bump_and_rescore(spark: SparkSession, root: str) -> DataFrame:
     out = sc.bump_and_rescore(scored, sc.latest_bumps(t.table("case_edits")), slots, t.as_of_ms)
     return out.select("dossier_id", F.col("bump").cast("int").alias("bump"), F.col("score").cast("int").alias("score"),
                       "bumped")
+
+
+# The queue of deferred comments and latest field edits, in DuckDB SQL.
+STAGE_ACTIONS_SQL = """
+SELECT 'comment' AS kind, seq, dossier_id, action_time AS queued_at
+FROM user_actions WHERE kind = 'comment' AND dossier_id IS NOT NULL
+UNION ALL
+SELECT 'edit' AS kind, seq, dossier_id, edited_at AS queued_at
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY dossier_id ORDER BY seq DESC) AS rn
+    FROM case_edits WHERE dossier_id IS NOT NULL
+)
+WHERE rn = 1
+"""

@@ -131,3 +131,35 @@ def operator_scorecard(spark: SparkSession, root: str) -> DataFrame:
     t = CaseTables(spark, root)
     entries = alias_operator_codes(t.current)
     return rollups.operator_scorecard(_dimension(t), entries, rollups.listed_codes(t.table("teams")))
+
+
+# Issued approvals in DuckDB SQL over the raw approval export, to check the job against.
+ISSUED_APPROVALS_SQL = """
+SELECT source_line, approval_doc_id, dossier_id, approval_doc_status, approval_doc_type, limitation_type,
+       target_date, assigned_date
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY approval_doc_id ORDER BY source_line) AS rn
+    FROM approval_feed
+    WHERE approval_doc_status IN ('SENT', 'SCOE') AND approval_doc_id IS NOT NULL
+)
+WHERE rn = 1
+"""
+
+# Attachment documents per message in DuckDB SQL, to check the job against.
+ATTACHMENT_DOCUMENTS_SQL = """
+WITH rows AS (
+    SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY source_line) AS rn
+    FROM attachment_feed
+    WHERE message_id IS NOT NULL
+), kinds AS (
+    SELECT message_id,
+           bool_or(coalesce(upper(attachment_name) LIKE 'R%', false)) AS rd,
+           bool_or(coalesce(upper(attachment_name) LIKE 'TD%', false)) AS td
+    FROM rows
+    GROUP BY message_id
+)
+SELECT k.message_id,
+       CASE WHEN rd AND td THEN 'RD-TD' WHEN rd THEN 'RD' WHEN td THEN 'TD' ELSE '' END AS document_type,
+       r.message_status, r.dossier_id, r.message_submit_time
+FROM kinds k JOIN rows r ON r.message_id = k.message_id AND r.rn = 1
+"""

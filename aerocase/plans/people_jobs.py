@@ -76,3 +76,60 @@ def changed_filters(spark: SparkSession, root: str) -> DataFrame:
     """Which reps' current dashboard filter differs from the saved one."""
     t = CaseTables(spark, root)
     return pp.changed_filters(t.table("reps"))
+
+
+# Reps kept by the one-year login rule on the midday clock, in DuckDB SQL.
+PRUNE_INACTIVE_REPS_SQL = """
+SELECT user_id, last_login
+FROM reps
+WHERE last_login IS NULL OR last_login >= TIMESTAMPTZ '2026-05-14 12:00:00+00' - INTERVAL 365 DAY
+"""
+
+# Favourite lists after removals, in DuckDB SQL.
+REMOVE_FAVORITES_SQL = """
+WITH removed AS (
+    SELECT user_id, list(DISTINCT dossier_id) AS ids
+    FROM user_actions WHERE kind = 'favorite_remove' AND dossier_id IS NOT NULL
+    GROUP BY user_id
+)
+SELECT r.user_id,
+       list_filter(coalesce(r.favorites, []), lambda x: x IS NULL OR NOT list_contains(coalesce(d.ids, []), x))
+           AS favorites
+FROM reps r LEFT JOIN removed d ON d.user_id = r.user_id
+"""
+
+# Favourite lists after additions as an ordered set union, in DuckDB SQL.
+ADD_FAVORITES_SQL = """
+WITH items AS (
+    SELECT user_id, unnest(favorites) AS id, unnest(generate_series(1, len(favorites))) AS pos, 0 AS part
+    FROM reps
+    UNION ALL
+    SELECT user_id, dossier_id, seq, 1
+    FROM user_actions WHERE kind = 'favorite_add' AND dossier_id IS NOT NULL
+), firsts AS (
+    SELECT user_id, id, min((part, pos)) AS o FROM items WHERE id IS NOT NULL GROUP BY user_id, id
+)
+SELECT r.user_id, coalesce(list(f.id ORDER BY f.o) FILTER (WHERE f.id IS NOT NULL), []) AS favorites
+FROM reps r LEFT JOIN firsts f ON f.user_id = r.user_id
+GROUP BY r.user_id
+"""
+
+# Posted-comment flags after all toggles: only the parity of the count matters.
+SET_COMMENT_FLAGS_SQL = """
+WITH toggles AS (
+    SELECT user_id, count(*) AS n FROM user_actions WHERE kind = 'comment_flag' GROUP BY user_id
+)
+SELECT r.user_id,
+       CASE WHEN t.n IS NULL THEN r.post_comment_flag
+            WHEN r.post_comment_flag IS NULL OR r.post_comment_flag THEN t.n % 2 = 0
+            ELSE t.n % 2 = 1 END AS post_comment_flag
+FROM reps r LEFT JOIN toggles t ON t.user_id = r.user_id
+"""
+
+# Team member lists recomputed from reps of the same airline, in DuckDB SQL.
+TEAM_MEMBERS_SQL = """
+SELECT t.team_id,
+       coalesce(list_sort(list(r.user_id) FILTER (WHERE r.user_id IS NOT NULL)), []) AS members
+FROM teams t LEFT JOIN reps r ON r.operator_code = t.operator_code
+GROUP BY t.team_id
+"""

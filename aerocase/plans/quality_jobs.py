@@ -99,3 +99,18 @@ def stream_message_dedupe(spark: SparkSession, root: str) -> DataFrame:
     q = upserts.stream_message_dedupe(spark, root, table, checkpoint)
     q.awaitTermination()
     return upserts.read_current(spark, table)
+
+
+# Null and sentinel counts of every raw dossier column, in DuckDB SQL.
+FEED_NULL_RATES_SQL = """
+WITH cells AS (
+    SELECT * FROM dossier_feed UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))
+), total AS (SELECT count(*) AS n FROM dossier_feed)
+SELECT column_name, any_value(total.n) AS rows,
+       count(*) FILTER (WHERE v IS NULL OR trim(v) = '') AS nulls,
+       count(*) FILTER (WHERE v IS NOT NULL AND (trim(v) = '' OR lower(trim(v)) IN ('null', 'none')))
+           AS blank_or_sentinel,
+       (count(*) FILTER (WHERE v IS NULL OR trim(v) = '')) / any_value(total.n) AS null_rate
+FROM cells, total
+GROUP BY column_name
+"""
