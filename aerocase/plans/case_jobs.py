@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from aerocase.operators import entries as ent
 from aerocase.operators import ingest
+from aerocase.plans.reference_views import LABEL_RTS, TYPED_DOSSIERS
 from aerocase.plans.tables import CaseTables
 from aerocase.session import publish
 
@@ -148,3 +149,73 @@ SELECT *, 'link_feed' AS _source_dataset,
                         linked_dossier_internal_id, linked_dossier_domain, linked_type)) AS _row_uid
 FROM typed
 """
+
+# The typed dossier export with its fingerprint and source name, in DuckDB SQL.
+INGEST_DOSSIER_FEED_SQL = f"""WITH {TYPED_DOSSIERS}
+SELECT *, 'dossier_feed' AS _source_dataset FROM fingerprinted"""
+
+# One current row per dossier with its snapshot count, in DuckDB SQL.
+CURRENT_DOSSIERS_SQL = f"""WITH {TYPED_DOSSIERS}
+SELECT * FROM current_dossiers"""
+
+# The 1/256 hash sample of current dossiers, in DuckDB SQL.
+HASH_SAMPLE_SQL = f"""WITH {TYPED_DOSSIERS}
+SELECT * EXCLUDE (snapshots) FROM current_dossiers WHERE starts_with(sha256(dossier_internal_id), '00')"""
+
+# Program flags of current dossiers, in DuckDB SQL.
+PROGRAM_TAGS_SQL = f"""WITH {TYPED_DOSSIERS}
+SELECT dossier_id,
+       coalesce(contains(dossier_title, 'ALTEN'), false) OR coalesce(contains(dossier_label, 'ALTEN'), false) AS alten,
+       coalesce(contains(dossier_title, 'ESG'), false) OR coalesce(contains(dossier_label, 'ESG'), false) AS esg,
+       coalesce(contains(dossier_title, 'ITD'), false) OR coalesce(contains(dossier_label, 'ITD'), false) AS itd
+FROM current_dossiers"""
+
+# Closure and document flags of current dossiers, in DuckDB SQL.
+CASE_STATE_FLAGS_SQL = f"""WITH {TYPED_DOSSIERS}
+SELECT dossier_id, coalesce(dossier_status = 'CLSD', false) AS closed_by_back_office,
+       coalesce(list_contains(approval_doc_type, 'RDAF'), false) AS rdaf_delivered,
+       coalesce(list_contains(approval_doc_type, 'TD'), false) AS instruction_provided
+FROM current_dossiers"""
+
+# Latest action time by calendar day, earlier candidate winning ties, in DuckDB SQL.
+LATEST_CASE_ACTION_SQL = f"""WITH {TYPED_DOSSIERS}, candidates AS (
+    SELECT dossier_id, t.ts, t.src, t.k
+    FROM current_dossiers,
+         unnest([{{'ts': creation_time, 'src': 'creation_time', 'k': 1}},
+                 {{'ts': update_time, 'src': 'update_time', 'k': 2}},
+                 {{'ts': submit_time, 'src': 'submit_time', 'k': 3}},
+                 {{'ts': closure_time, 'src': 'closure_time', 'k': 4}}]) AS u(t)
+), picked AS (
+    SELECT dossier_id, ts, src,
+           row_number() OVER (PARTITION BY dossier_id ORDER BY CAST(ts AS DATE) DESC, k) AS r
+    FROM candidates WHERE ts IS NOT NULL
+)
+SELECT c.dossier_id, p.ts AS latest_action, p.src AS latest_action_source
+FROM current_dossiers c LEFT JOIN picked p ON p.dossier_id = c.dossier_id AND p.r = 1"""
+
+# Serial numbers read after the first hyphen of each manufacturer aircraft id, in DuckDB SQL.
+SERIALS_FROM_AIRCRAFT_IDS_SQL = f"""WITH {TYPED_DOSSIERS}
+SELECT dossier_id,
+       list_transform(
+           list_filter(list_transform(manufacturer_aircraft_id,
+                                      lambda x: regexp_extract(x, '^[^-]*-([0-9]+)', 1)),
+                       lambda d: d IS NOT NULL AND d <> ''),
+           lambda d: CAST(d AS INTEGER)) AS serials
+FROM current_dossiers"""
+
+# Return-to-service dates mined from labels, in DuckDB SQL.
+RTS_FROM_LABELS_SQL = f"""WITH {LABEL_RTS}
+SELECT dossier_id, rts FROM labelled"""
+
+# Latest return-to-service date per aircraft serial, in DuckDB SQL.
+RTS_BY_AIRCRAFT_SQL = f"""WITH {LABEL_RTS}
+SELECT msn, rts FROM by_msn"""
+
+# Latest aircraft return-to-service date of each case, in DuckDB SQL.
+AIRCRAFT_RTS_PER_CASE_SQL = f"""WITH {LABEL_RTS}, per_case AS (
+    SELECT dossier_id, max(b.rts) AS msn_rts
+    FROM (SELECT DISTINCT dossier_id, unnest(aircraft_msn) AS msn FROM labelled) u
+    JOIN by_msn b ON b.msn = u.msn
+    GROUP BY dossier_id
+)
+SELECT l.dossier_id, p.msn_rts FROM labelled l LEFT JOIN per_case p ON p.dossier_id = l.dossier_id"""

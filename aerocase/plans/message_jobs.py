@@ -9,6 +9,7 @@ from aerocase.operators import documents as docs
 from aerocase.operators import messages as msg
 from aerocase.operators import rollups
 from aerocase.operators.entries import alias_operator_codes
+from aerocase.plans.reference_views import TYPED_DOSSIERS
 from aerocase.plans.tables import CaseTables
 from aerocase.session import publish
 
@@ -163,3 +164,15 @@ SELECT k.message_id,
        r.message_status, r.dossier_id, r.message_submit_time
 FROM kinds k JOIN rows r ON r.message_id = k.message_id AND r.rn = 1
 """
+
+# Current cases per exported airline code, in DuckDB SQL.
+OPERATOR_CASE_COUNTS_SQL = f"""WITH {TYPED_DOSSIERS}
+SELECT coalesce(operator_code_icao, 'None') AS operator_code, count(*) AS cases
+FROM current_dossiers GROUP BY 1"""
+
+# The airline dimension of aliased codes with zeroed counters, in DuckDB SQL.
+OPERATOR_DIMENSION_SQL = f"""WITH {TYPED_DOSSIERS}
+SELECT DISTINCT coalesce(CASE WHEN operator_code_icao = 'USA' THEN 'AAL' ELSE operator_code_icao END, 'NullVal') AS icao,
+       0 AS open_count, 0 AS closed_count, 0 AS ambers_allotted, 0 AS amber_count, 0 AS red_count,
+       false AS red_cap_met, false AS amber_cap_met
+FROM current_dossiers"""

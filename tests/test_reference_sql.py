@@ -19,17 +19,41 @@ from tests.frames import diff, duckdb_over, duckdb_rows, spark_rows
 OPEN_COLUMNS = {"_ingested_at"}
 
 CASES = [
+    (case_jobs.aircraft_rts_per_case, case_jobs.AIRCRAFT_RTS_PER_CASE_SQL),
+    (case_jobs.case_state_flags, case_jobs.CASE_STATE_FLAGS_SQL),
+    (case_jobs.current_dossiers, case_jobs.CURRENT_DOSSIERS_SQL),
+    (case_jobs.hash_sample, case_jobs.HASH_SAMPLE_SQL),
+    (case_jobs.ingest_dossier_feed, case_jobs.INGEST_DOSSIER_FEED_SQL),
     (case_jobs.ingest_link_feed, case_jobs.INGEST_LINK_FEED_SQL),
-    (message_jobs.issued_approvals, message_jobs.ISSUED_APPROVALS_SQL),
+    (case_jobs.latest_case_action, case_jobs.LATEST_CASE_ACTION_SQL),
+    (case_jobs.program_tags, case_jobs.PROGRAM_TAGS_SQL),
+    (case_jobs.rts_by_aircraft, case_jobs.RTS_BY_AIRCRAFT_SQL),
+    (case_jobs.rts_from_labels, case_jobs.RTS_FROM_LABELS_SQL),
+    (case_jobs.serials_from_aircraft_ids, case_jobs.SERIALS_FROM_AIRCRAFT_IDS_SQL),
     (message_jobs.attachment_documents, message_jobs.ATTACHMENT_DOCUMENTS_SQL),
-    (digest_jobs.team_escalations, digest_jobs.TEAM_ESCALATIONS_SQL),
+    (message_jobs.issued_approvals, message_jobs.ISSUED_APPROVALS_SQL),
+    (message_jobs.operator_case_counts, message_jobs.OPERATOR_CASE_COUNTS_SQL),
+    (message_jobs.operator_dimension, message_jobs.OPERATOR_DIMENSION_SQL),
     (digest_jobs.recent_escalations, digest_jobs.RECENT_ESCALATIONS_SQL),
-    (people_jobs.prune_inactive_reps, people_jobs.PRUNE_INACTIVE_REPS_SQL),
+    (digest_jobs.team_escalations, digest_jobs.TEAM_ESCALATIONS_SQL),
     (people_jobs.add_favorites, people_jobs.ADD_FAVORITES_SQL),
+    (people_jobs.prune_inactive_reps, people_jobs.PRUNE_INACTIVE_REPS_SQL),
     (people_jobs.remove_favorites, people_jobs.REMOVE_FAVORITES_SQL),
     (people_jobs.set_comment_flags, people_jobs.SET_COMMENT_FLAGS_SQL),
     (people_jobs.team_members, people_jobs.TEAM_MEMBERS_SQL),
     (scoring_jobs.activate_config, scoring_jobs.ACTIVATE_CONFIG_SQL),
+    (scoring_jobs.airline_rank_scores, scoring_jobs.AIRLINE_RANK_SCORES_SQL),
+    (scoring_jobs.binary_flag_scores, scoring_jobs.BINARY_FLAG_SCORES_SQL),
+    (scoring_jobs.creation_date_span_scores, scoring_jobs.CREATION_DATE_SPAN_SCORES_SQL),
+    (scoring_jobs.date_bounds, scoring_jobs.DATE_BOUNDS_SQL),
+    (scoring_jobs.date_threshold_scores, scoring_jobs.DATE_THRESHOLD_SCORES_SQL),
+    (scoring_jobs.flight_hours_span_scores, scoring_jobs.FLIGHT_HOURS_SPAN_SCORES_SQL),
+    (scoring_jobs.numeric_bounds, scoring_jobs.NUMERIC_BOUNDS_SQL),
+    (scoring_jobs.preview_scores, scoring_jobs.PREVIEW_SCORES_SQL),
+    (scoring_jobs.priority_scores, scoring_jobs.PRIORITY_SCORES_SQL),
+    (scoring_jobs.title_keyword_scores, scoring_jobs.TITLE_KEYWORD_SCORES_SQL),
+    (scoring_jobs.top_priority_cases, scoring_jobs.TOP_PRIORITY_CASES_SQL),
+    (scoring_jobs.urgency_ladder_scores, scoring_jobs.URGENCY_LADDER_SCORES_SQL),
     (quality_jobs.feed_null_rates, quality_jobs.FEED_NULL_RATES_SQL),
     (edit_jobs.stage_actions, edit_jobs.STAGE_ACTIONS_SQL),
 ]
