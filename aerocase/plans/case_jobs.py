@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aerocase.operators import entries as ent
 from aerocase.operators import ingest
-from aerocase.plans.reference_views import LABEL_RTS, TYPED_DOSSIERS
+from aerocase.plans.reference_views import LABEL_RTS, TYPED_DOSSIERS, TYPED_MESSAGES
 from aerocase.plans.tables import CaseTables
 from aerocase.session import publish
 
@@ -219,3 +219,7 @@ AIRCRAFT_RTS_PER_CASE_SQL = f"""WITH {LABEL_RTS}, per_case AS (
     GROUP BY dossier_id
 )
 SELECT l.dossier_id, p.msn_rts FROM labelled l LEFT JOIN per_case p ON p.dossier_id = l.dossier_id"""
+
+# The typed message export with its fingerprint and source name, in DuckDB SQL.
+INGEST_MESSAGE_FEED_SQL = f"""WITH {TYPED_MESSAGES}
+SELECT *, 'message_feed' AS _source_dataset FROM fingerprinted_messages"""

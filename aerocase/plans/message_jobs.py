@@ -9,7 +9,7 @@ from aerocase.operators import documents as docs
 from aerocase.operators import messages as msg
 from aerocase.operators import rollups
 from aerocase.operators.entries import alias_operator_codes
-from aerocase.plans.reference_views import TYPED_DOSSIERS
+from aerocase.plans.reference_views import TYPED_DOSSIERS, TYPED_MESSAGES
 from aerocase.plans.tables import CaseTables
 from aerocase.session import publish
 
@@ -176,3 +176,25 @@ SELECT DISTINCT coalesce(CASE WHEN operator_code_icao = 'USA' THEN 'AAL' ELSE op
        0 AS open_count, 0 AS closed_count, 0 AS ambers_allotted, 0 AS amber_count, 0 AS red_count,
        false AS red_cap_met, false AS amber_cap_met
 FROM current_dossiers"""
+
+# The first row of every message id, in DuckDB SQL.
+DEDUPE_MESSAGES_SQL = f"""WITH {TYPED_MESSAGES}
+SELECT * FROM deduped_messages"""
+
+# Open or young deduplicated messages with their age, in DuckDB SQL.
+ACTIVE_MESSAGES_SQL = f"""WITH {TYPED_MESSAGES}
+SELECT message_id, dossier_id, message_status, creation_time, age_hours FROM active"""
+
+# Permanent-repair requests by title keywords, in DuckDB SQL.
+PERMANENT_REQUESTS_SQL = f"""WITH {TYPED_MESSAGES}
+SELECT message_id, dossier_id, permanent_request FROM message_flags"""
+
+# Damage and preliminary reports by title keywords, in DuckDB SQL.
+DAMAGE_REPORTS_SQL = f"""WITH {TYPED_MESSAGES}
+SELECT message_id, dossier_id, damage_report FROM message_flags"""
+
+# The message fact table, in DuckDB SQL.
+MESSAGE_FACTS_SQL = f"""WITH {TYPED_MESSAGES}
+SELECT message_id, dossier_id, creation_time, submit_time, from_partner_type, from_company_name, to_company_name,
+       message_status, message_title, is_message_acknowledged, age_hours, permanent_request, damage_report
+FROM active"""

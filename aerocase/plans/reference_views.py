@@ -29,7 +29,7 @@ def typed_select(layout) -> str:
     """The select list that types every column of a raw export by its layout."""
     out = []
     for name, kind in layout:
-        t = f"trim({name})"
+        t = f"trim(CAST({name} AS VARCHAR))"
         if kind == "text":
             out.append(f"nullif({t}, '') AS {name}")
         elif kind in ("int", "long"):
@@ -171,3 +171,39 @@ SCORED_ENTRIES = f"""{TYPED_DOSSIERS}, entries AS (
            CAST(floor((5 * urgency + 4 * airline + 3 * hours + 2 * creation + 1 * 0.0) / 15 + 0.5) AS INTEGER) AS score
     FROM scores
 )"""
+
+# Typed message rows with their fingerprint, and the first row of each message id.
+TYPED_MESSAGES = f"""typed_messages AS (
+    SELECT {typed_select(layouts.MESSAGES)}
+    FROM message_feed
+), fingerprinted_messages AS (
+    SELECT *, sha256(concat_ws('|', {', '.join(x for n, k in layouts.MESSAGES if n != "source_line" for x in as_text(n, k))})) AS _row_uid
+    FROM typed_messages
+), deduped_messages AS (
+    SELECT * EXCLUDE (_rank)
+    FROM (SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY source_line) AS _rank FROM typed_messages)
+    WHERE _rank = 1
+), message_flags AS (
+    SELECT *,
+           CAST(trunc((epoch_us(TIMESTAMPTZ '2026-05-14 00:00:00+00') - epoch_us(creation_time)) / 3600000000.0)
+                AS BIGINT) AS age_hours,
+           coalesce(
+               from_partner_type = 'External Requestor'
+               AND NOT contains(lower(message_title), 'disregard')
+               AND NOT contains(lower(message_title), 'clarification')
+               AND (
+                   ((contains(lower(message_title), 'request') OR contains(lower(message_title), 'rf'))
+                    AND contains(lower(message_title), 'rdaf'))
+                   OR ((contains(lower(message_title), 'request') OR contains(lower(message_title), 'rf'))
+                       AND contains(lower(message_title), 'permanent'))
+                   OR (contains(lower(message_title), 'permanent') AND contains(lower(message_title), 'rdaf'))
+                   OR ((contains(lower(message_title), 'request') OR contains(lower(message_title), 'rf'))
+                       AND contains(lower(message_title), 'repair') AND contains(lower(message_title), 'instruction'))
+               ), false) AS permanent_request,
+           coalesce(contains(lower(message_title), 'damage') OR contains(lower(message_title), 'report')
+                    OR contains(lower(message_title), 'prelim') OR contains(lower(message_title), 'initial'), false)
+               AS damage_report
+    FROM deduped_messages
+), active AS (
+    SELECT * FROM message_flags WHERE message_status = 'OPEN' OR age_hours < 500
+)"""

@@ -25,15 +25,21 @@ CASES = [
     (case_jobs.hash_sample, case_jobs.HASH_SAMPLE_SQL),
     (case_jobs.ingest_dossier_feed, case_jobs.INGEST_DOSSIER_FEED_SQL),
     (case_jobs.ingest_link_feed, case_jobs.INGEST_LINK_FEED_SQL),
+    (case_jobs.ingest_message_feed, case_jobs.INGEST_MESSAGE_FEED_SQL),
     (case_jobs.latest_case_action, case_jobs.LATEST_CASE_ACTION_SQL),
     (case_jobs.program_tags, case_jobs.PROGRAM_TAGS_SQL),
     (case_jobs.rts_by_aircraft, case_jobs.RTS_BY_AIRCRAFT_SQL),
     (case_jobs.rts_from_labels, case_jobs.RTS_FROM_LABELS_SQL),
     (case_jobs.serials_from_aircraft_ids, case_jobs.SERIALS_FROM_AIRCRAFT_IDS_SQL),
+    (message_jobs.active_messages, message_jobs.ACTIVE_MESSAGES_SQL),
     (message_jobs.attachment_documents, message_jobs.ATTACHMENT_DOCUMENTS_SQL),
+    (message_jobs.damage_reports, message_jobs.DAMAGE_REPORTS_SQL),
+    (message_jobs.dedupe_messages, message_jobs.DEDUPE_MESSAGES_SQL),
     (message_jobs.issued_approvals, message_jobs.ISSUED_APPROVALS_SQL),
+    (message_jobs.message_facts, message_jobs.MESSAGE_FACTS_SQL),
     (message_jobs.operator_case_counts, message_jobs.OPERATOR_CASE_COUNTS_SQL),
     (message_jobs.operator_dimension, message_jobs.OPERATOR_DIMENSION_SQL),
+    (message_jobs.permanent_requests, message_jobs.PERMANENT_REQUESTS_SQL),
     (digest_jobs.recent_escalations, digest_jobs.RECENT_ESCALATIONS_SQL),
     (digest_jobs.team_escalations, digest_jobs.TEAM_ESCALATIONS_SQL),
     (people_jobs.add_favorites, people_jobs.ADD_FAVORITES_SQL),
