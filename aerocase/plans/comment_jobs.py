@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aerocase.operators import comments as cm
 from aerocase.operators.entries import alias_operator_codes
+from aerocase.plans.reference_views import COMMENT_LOGS
 from aerocase.plans.tables import CaseTables, epoch_ms, parse_instant
 from aerocase.session import publish
 
@@ -137,3 +138,52 @@ def append_team_feed(spark: SparkSession, root: str) -> DataFrame:
     t = CaseTables(spark, root)
     airlines = alias_operator_codes(t.current).select("dossier_id", "operator_code_icao")
     return publish(spark, cm.append_team_feed(t.table("teams"), _posts(t), airlines), "team_feeds")
+
+
+# Valid case comments, one row per item, in DuckDB SQL.
+CASE_COMMENTS_LONG_SQL = f"""WITH {COMMENT_LOGS}
+SELECT dossier_id, pos, ts_ms, author, code, body FROM case_comments_long"""
+
+# Valid linked comments, one row per item, in DuckDB SQL.
+LINKED_COMMENTS_LONG_SQL = f"""WITH {COMMENT_LOGS}
+SELECT dossier_id, pos, ts_ms, source_dossier_id, body FROM linked_comments_long"""
+
+# Valid team feed comments, one row per item, in DuckDB SQL.
+TEAM_COMMENTS_LONG_SQL = f"""WITH {COMMENT_LOGS}
+SELECT team_id, pos, ts_ms, dossier_id, author, code, body FROM team_comments_long"""
+
+# Technical comments of every case, in DuckDB SQL.
+COMMENTS_BY_CODE_SQL = f"""WITH {COMMENT_LOGS}
+SELECT dossier_id, pos, ts_ms, author, code, body FROM case_comments_long WHERE code = 'Technical'"""
+
+# The long comment table packed back into dotted logs, in DuckDB SQL.
+PACK_COMMENT_LOGS_SQL = f"""WITH {COMMENT_LOGS}
+SELECT dossier_id, list(CAST(ts_ms AS VARCHAR) || '.' || author || '.' || code || '.' || body ORDER BY pos) AS comments
+FROM case_comments_long GROUP BY dossier_id"""
+
+# Newest body per code of every case, ties to the earliest position, in DuckDB SQL.
+LATEST_COMMENTS_SQL = f"""WITH {COMMENT_LOGS}, ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY dossier_id, code ORDER BY ts_ms DESC, pos) AS r
+    FROM case_comments_long
+)
+SELECT l.dossier_id,
+       max(r.body) FILTER (WHERE r.code = 'Parts') AS latest_parts,
+       max(r.body) FILTER (WHERE r.code = 'Technical') AS latest_technical,
+       max(r.body) FILTER (WHERE r.code = 'Customer Support') AS latest_customer_support
+FROM case_logs l LEFT JOIN ranked r ON r.dossier_id = l.dossier_id AND r.r = 1
+GROUP BY l.dossier_id"""
+
+# Count of comments each case received from other cases, in DuckDB SQL.
+LINKED_COMMENT_COUNTS_SQL = f"""WITH {COMMENT_LOGS}
+SELECT l.dossier_id, count(c.pos) AS linked_count
+FROM case_logs l LEFT JOIN linked_comments_long c
+     ON c.dossier_id = l.dossier_id AND c.source_dossier_id <> c.dossier_id
+GROUP BY l.dossier_id"""
+
+# Newest comment each case received from another case, in DuckDB SQL.
+LATEST_LINKED_COMMENT_SQL = f"""WITH {COMMENT_LOGS}, ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY dossier_id ORDER BY ts_ms DESC, pos) AS r
+    FROM linked_comments_long WHERE source_dossier_id <> dossier_id
+)
+SELECT l.dossier_id, r.body AS latest_linked_body, r.source_dossier_id AS latest_linked_source
+FROM case_logs l LEFT JOIN ranked r ON r.dossier_id = l.dossier_id AND r.r = 1"""

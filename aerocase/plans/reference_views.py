@@ -207,3 +207,65 @@ TYPED_MESSAGES = f"""typed_messages AS (
 ), active AS (
     SELECT * FROM message_flags WHERE message_status = 'OPEN' OR age_hours < 500
 )"""
+
+# White space that comment fields are trimmed of.
+_WS = r"[\s\x{000B}\x{00A0}\x{FEFF}\x{2007}\x{202F}]"
+
+
+def strip_ws(expr: str) -> str:
+    """A text expression with white space trimmed from both ends."""
+    return f"regexp_replace({expr}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def comment_millis(expr: str) -> str:
+    """A comment time field as epoch milliseconds: ISO text when it holds ``-``, else whole milliseconds."""
+    t = strip_ws(expr)
+    zoned = f"regexp_replace({t}, 'Z$', '+00:00')"
+    with_offset = f"CASE WHEN regexp_matches({zoned}, '[+-][0-9]{{2}}:[0-9]{{2}}$') THEN {zoned} ELSE {zoned} || '+00:00' END"
+    iso = f"try_strptime({with_offset}, ['%Y-%m-%dT%H:%M:%S%z', '%Y-%m-%dT%H:%M%z', '%Y-%m-%d%z'])"
+    return (f"CASE WHEN contains({t}, '-') THEN epoch_ms({iso}) "
+            f"WHEN regexp_full_match({t}, '[0-9]+') THEN TRY_CAST({t} AS BIGINT) END")
+
+
+# Case, linked and team comment logs unnested into long tables of valid items.
+COMMENT_LOGS = f"""case_items AS (
+    SELECT dossier_id, CAST(pos - 1 AS INTEGER) AS pos, item,
+           regexp_extract(item, '(?s)^([^.]*)\\.([^.]*)\\.([^.]*)\\.(.*)$', ['ts', 'author', 'code', 'body']) AS f
+    FROM (SELECT dossier_id, unnest(comments) AS item, unnest(generate_series(1, len(comments))) AS pos
+          FROM case_logs)
+    WHERE item IS NOT NULL AND regexp_matches(item, '(?s)^[^.]*\\.[^.]*\\.[^.]*\\.')
+), case_comments AS (
+    SELECT dossier_id, pos, {comment_millis("f.ts")} AS ts_ms, {strip_ws("f.author")} AS author,
+           {strip_ws("f.code")} AS code, {strip_ws("f.body")} AS body
+    FROM case_items
+), case_comments_long AS (
+    SELECT * FROM case_comments
+    WHERE ts_ms IS NOT NULL AND code IN ('Parts', 'Technical', 'Customer Support')
+), linked_items AS (
+    SELECT dossier_id, CAST(pos - 1 AS INTEGER) AS pos, item,
+           regexp_extract(item, '(?s)^([^.]*)\\.([^.]*)\\.(.*)$', ['src', 'ts', 'body']) AS f
+    FROM (SELECT dossier_id, unnest(linked_comments) AS item,
+                 unnest(generate_series(1, len(linked_comments))) AS pos
+          FROM case_logs)
+    WHERE item IS NOT NULL AND regexp_matches(item, '(?s)^[^.]*\\.[^.]*\\.')
+), linked_comments_long AS (
+    SELECT * FROM (
+        SELECT dossier_id, pos, {comment_millis("f.ts")} AS ts_ms, {strip_ws("f.src")} AS source_dossier_id,
+               {strip_ws("f.body")} AS body
+        FROM linked_items
+    )
+    WHERE ts_ms IS NOT NULL AND length(source_dossier_id) BETWEEN 1 AND 9
+), team_items AS (
+    SELECT team_id, CAST(pos - 1 AS INTEGER) AS pos, item,
+           regexp_extract(item, '(?s)^(.*?)%\\*(.*?)%\\*(.*?)%\\*(.*?)%\\*(.*)$',
+                          ['ts', 'dossier', 'author', 'code', 'body']) AS f
+    FROM (SELECT team_id, unnest(comments) AS item, unnest(generate_series(1, len(comments))) AS pos FROM teams)
+    WHERE item IS NOT NULL AND regexp_matches(item, '(?s)^(.*?)%\\*(.*?)%\\*(.*?)%\\*(.*?)%\\*')
+), team_comments_long AS (
+    SELECT * FROM (
+        SELECT team_id, pos, {comment_millis("f.ts")} AS ts_ms, {strip_ws("f.dossier")} AS dossier_id,
+               {strip_ws("f.author")} AS author, {strip_ws("f.code")} AS code, {strip_ws("f.body")} AS body
+        FROM team_items
+    )
+    WHERE ts_ms IS NOT NULL AND code IN ('Parts', 'Technical', 'Customer Support')
+)"""

@@ -6,6 +6,7 @@ import pytest
 
 from aerocase.plans import (
     case_jobs,
+    comment_jobs,
     digest_jobs,
     edit_jobs,
     message_jobs,
@@ -62,6 +63,14 @@ CASES = [
     (scoring_jobs.urgency_ladder_scores, scoring_jobs.URGENCY_LADDER_SCORES_SQL),
     (quality_jobs.feed_null_rates, quality_jobs.FEED_NULL_RATES_SQL),
     (edit_jobs.stage_actions, edit_jobs.STAGE_ACTIONS_SQL),
+    (comment_jobs.case_comments_long, comment_jobs.CASE_COMMENTS_LONG_SQL),
+    (comment_jobs.comments_by_code, comment_jobs.COMMENTS_BY_CODE_SQL),
+    (comment_jobs.latest_comments, comment_jobs.LATEST_COMMENTS_SQL),
+    (comment_jobs.latest_linked_comment, comment_jobs.LATEST_LINKED_COMMENT_SQL),
+    (comment_jobs.linked_comments_long, comment_jobs.LINKED_COMMENTS_LONG_SQL),
+    (comment_jobs.linked_comment_counts, comment_jobs.LINKED_COMMENT_COUNTS_SQL),
+    (comment_jobs.pack_comment_logs, comment_jobs.PACK_COMMENT_LOGS_SQL),
+    (comment_jobs.team_comments_long, comment_jobs.TEAM_COMMENTS_LONG_SQL),
 ]
 
 
