@@ -115,13 +115,16 @@ def pack_comment_logs(comments: DataFrame, layout: str = "case", owner: str = "d
 
 
 def resolve_mentions(df: DataFrame, users: DataFrame, body: str = "body", user_id: str = "user_id",
-                     name: str = "name", max_inline: int = MAX_INLINE_USERS) -> DataFrame:
+                     name: str = "name", max_inline: int = MAX_INLINE_USERS,
+                     keys=("dossier_id", "pos")) -> DataFrame:
     """Replace every known user id in ``body`` with the user's name; unknown text stays.
 
     A directory of at most ``max_inline`` users (counted first) is inlined
     into the projection as a literal dictionary. A larger directory is joined
     instead: bodies are split into word and separator pieces and every piece
     equal to a user id is replaced, which covers ids made of word characters.
+    The pieces are put back together by ``keys``, which identify a row of
+    ``df``, so a recomputed stage rebuilds the same bodies.
     """
     directory = users.where(F.col(user_id).isNotNull()).select(user_id, name)
     if directory.limit(max_inline + 1).count() <= max_inline:
@@ -134,19 +137,17 @@ def resolve_mentions(df: DataFrame, users: DataFrame, body: str = "body", user_i
             lit_dict, F.col(body), lambda acc, x: F.replace(acc, x["u"], F.coalesce(x["n"], x["u"]))
         )
         return df.withColumn(body, resolved)
-    keyed = df.withColumn("_row", F.monotonically_increasing_id())
-    pieces = keyed.select(
-        "_row", F.posexplode(F.split(F.col(body), r"(?<=\W)|(?=\W)")).alias("_i", "_piece")
+    keys = list(keys)
+    pieces = df.select(
+        *keys, F.posexplode(F.split(F.col(body), r"(?<=\W)|(?=\W)")).alias("_i", "_piece")
     )
     named = pieces.join(
         directory.select(F.col(user_id).alias("_piece"), F.col(name).alias("_name")), "_piece", "left"
     )
-    rebuilt = named.groupBy("_row").agg(
+    rebuilt = named.groupBy(*keys).agg(
         F.array_join(ordered_texts(F.col("_i"), F.coalesce("_name", "_piece")), "").alias("_body")
     )
-    return keyed.join(rebuilt, "_row", "left").withColumn(body, F.coalesce("_body", F.col(body))).drop(
-        "_row", "_body"
-    )
+    return df.join(rebuilt, keys, "left").withColumn(body, F.coalesce("_body", F.col(body))).drop("_body")
 
 
 # -- views ----------------------------------------------------------------------------

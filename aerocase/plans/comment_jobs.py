@@ -118,7 +118,7 @@ def linked_comments_by_source(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _posts(t: CaseTables) -> DataFrame:
-    return cm.resolve_mentions(cm.comment_posts(t.table("user_actions")), _users(t))
+    return cm.resolve_mentions(cm.comment_posts(t.table("user_actions")), _users(t), keys=("seq",))
 
 
 def append_case_comments(spark: SparkSession, root: str) -> DataFrame:

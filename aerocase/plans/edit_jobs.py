@@ -174,7 +174,7 @@ def replay_staged_actions(spark: SparkSession, root: str) -> DataFrame:
     queued_comments = actions.join(
         queue.where(F.col("kind") == "comment").select("seq"), "seq", "left_semi"
     )
-    posts = cm.resolve_mentions(cm.comment_posts(queued_comments), users)
+    posts = cm.resolve_mentions(cm.comment_posts(queued_comments), users, keys=("seq",))
     logs = cm.append_comments(t.table("case_logs"), posts)
     linked = cm.fan_out_linked_comments(t.table("case_logs"), posts)
     publish(spark, logs.join(linked, "dossier_id"), "case_logs")

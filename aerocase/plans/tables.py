@@ -18,10 +18,13 @@ from aerocase.operators import entries as ent
 from aerocase.operators import ingest
 from aerocase.session import prepare, publish
 from aerocase.sources import layouts
-from aerocase.sources.scan import scan_parquet_feed, scan_table
+from aerocase.sources.scan import scan_parquet_feed, scan_table, spread_scan
 
 LINEAGE = ingest.LINEAGE_COLUMNS
 
+# Tables of a fixed, small size: read as they are, never spread.
+FIXED_TABLES = {"teams", "scoring_configs"}
+
 
 def parse_instant(text: str) -> datetime:
     """An ISO-8601 instant (``Z`` allowed) as an aware UTC datetime."""
@@ -48,11 +51,15 @@ class CaseTables:
     def as_of_date(self) -> str:
         return self.as_of.date().isoformat()
 
+    def _spread(self, df: DataFrame) -> DataFrame:
+        return spread_scan(df, self.spark.sparkContext.defaultParallelism)
+
     def table(self, name: str) -> DataFrame:
-        return scan_table(self.spark, self.root, name)
+        df = scan_table(self.spark, self.root, name)
+        return df if name in FIXED_TABLES else self._spread(df)
 
     def feed(self, name: str, layout) -> DataFrame:
-        return scan_parquet_feed(self.spark, f"{self.root}/{name}.parquet", layout)
+        return self._spread(scan_parquet_feed(self.spark, f"{self.root}/{name}.parquet", layout))
 
     # -- typed feeds ----------------------------------------------------------
 

@@ -67,3 +67,16 @@ def write_snapshot(df: DataFrame, path: str, partition_by=None) -> None:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def spread_scan(df: DataFrame, parallelism: int) -> DataFrame:
+    """``df`` spread over at least ``parallelism`` partitions when its scan has fewer.
+
+    Typing and text rules are CPU-bound, and an export written as one file
+    with one row group is read by one task. A large export already arrives as
+    many splits, so this adds no shuffle there; only a scan with fewer splits
+    than cores pays one small round-robin exchange.
+    """
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)

@@ -64,3 +64,17 @@ def test_team_feed_bodies_keep_separators(spark):
     )
     got = [(r.pos, r.body) for r in cm.unnest_team_comments(teams).collect()]
     assert got == [(0, "a %* b")]
+
+
+def test_large_directory_join_matches_inline_resolution(spark):
+    # Made-up users and comment bodies for the test.
+    users = spark.createDataFrame([("u1000001", "Ann Lee"), ("u1000002", None), ("u1000003", "Bo Ma")],
+                                  "user_id string, name string")
+    comments = spark.createDataFrame(
+        [("D1", 0, "cc @u1000001 and @u1000002."), ("D1", 1, None), ("D2", 0, "u1000003, u1000009")],
+        "dossier_id string, pos int, body string")
+    inline = cm.resolve_mentions(comments, users)
+    joined = cm.resolve_mentions(comments.repartition(3), users, max_inline=1)
+    expected = {("D1", 0, "cc @Ann Lee and @u1000002."), ("D1", 1, None), ("D2", 0, "Bo Ma, u1000009")}
+    assert {tuple(r) for r in inline.collect()} == expected
+    assert {tuple(r) for r in joined.collect()} == expected
