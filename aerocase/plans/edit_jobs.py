@@ -127,11 +127,17 @@ def clear_staged_actions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _full_action(t: CaseTables, entries: DataFrame, edits: DataFrame):
-    """Patch fields, extend watch lists, spread RTS, raise and log escalations, rescore."""
+    """Patch fields, extend watch lists, spread RTS, raise and log escalations, rescore.
+
+    The edited entries feed the team, log and score outputs and the score
+    bounds, so they are published once and read back, not recomputed for
+    each output.
+    """
     patched = ed.apply_case_edits(entries, edits)
-    teams = ed.extend_watchlists(t.table("teams"), patched, edits)
     spread = ed.propagate_rts(patched, edits)
-    raised = ed.raise_escalations(spread, edits)
+    raised = publish(t.spark, ed.raise_escalations(spread, edits), "case_entries_edited")
+    # Watch lists read only the case key and airline, which the later steps leave unchanged.
+    teams = ed.extend_watchlists(t.table("teams"), raised, edits)
     new_log = ed.log_escalations(t.table("escalation_log"), raised)
     slots = sc.fetch_config(t.table("scoring_configs")) or []
     base = sc.score_entries(entries, slots, t.as_of_ms)
