@@ -54,3 +54,11 @@ SELECT escalation_id, dossier_id, escalation_type, operator_code, user_id, raise
 FROM escalation_log
 WHERE raised_at > TIMESTAMPTZ '2026-05-14 12:00:00+00' - INTERVAL 24 HOUR
 """
+
+# Rep actions of the last 24 hours on watched cases, per team, in DuckDB SQL.
+WATCHLIST_ACTIVITY_SQL = """
+WITH watched AS (SELECT DISTINCT team_id, unnest(watch_list) AS dossier_id FROM teams)
+SELECT w.team_id, a.seq, a.dossier_id, a.kind
+FROM user_actions a JOIN watched w ON w.dossier_id = a.dossier_id
+WHERE a.action_time > TIMESTAMPTZ '2026-05-14 12:00:00+00' - INTERVAL 24 HOUR
+"""

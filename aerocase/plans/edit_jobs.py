@@ -9,6 +9,7 @@ from aerocase.operators import comments as cm
 from aerocase.operators import edits as ed
 from aerocase.operators import ingest
 from aerocase.operators import scoring as sc
+from aerocase.plans.reference_views import TYPED_DOSSIERS
 from aerocase.plans.tables import CaseTables
 from aerocase.session import publish
 
@@ -216,3 +217,13 @@ FROM (
 )
 WHERE rn = 1
 """
+
+# Current cases left after deleting the cancelled ones, in DuckDB SQL.
+DELETE_CASES_SQL = f"""WITH {TYPED_DOSSIERS}
+SELECT dossier_id, dossier_status FROM current_dossiers
+WHERE dossier_status IS DISTINCT FROM 'CANCELLED'"""
+
+# The action queue without the work of closed cases, in DuckDB SQL.
+CLEAR_STAGED_ACTIONS_SQL = f"""WITH {TYPED_DOSSIERS}
+SELECT * FROM ({STAGE_ACTIONS_SQL}) q
+WHERE q.dossier_id NOT IN (SELECT dossier_id FROM current_dossiers WHERE dossier_status = 'CLSD')"""

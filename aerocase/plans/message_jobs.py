@@ -198,3 +198,61 @@ MESSAGE_FACTS_SQL = f"""WITH {TYPED_MESSAGES}
 SELECT message_id, dossier_id, creation_time, submit_time, from_partner_type, from_company_name, to_company_name,
        message_status, message_title, is_message_acknowledged, age_hours, permanent_request, damage_report
 FROM active"""
+
+# Issued approvals and attachment documents as one document table, in DuckDB SQL (life left out).
+_DOCUMENTS = f"""documents AS (
+    SELECT approval_doc_id AS document_id, dossier_id, approval_doc_type AS document_type,
+           approval_doc_status AS status, assigned_date AS start_date
+    FROM ({ISSUED_APPROVALS_SQL})
+    UNION ALL
+    SELECT message_id, dossier_id, document_type, message_status, message_submit_time
+    FROM ({ATTACHMENT_DOCUMENTS_SQL})
+), milestones AS (
+    SELECT dossier_id,
+           bool_or(kind = 'request') AS has_request, max(ts) FILTER (WHERE kind = 'request') AS latest_request,
+           bool_or(kind = 'rdaf') AS has_rdaf, max(ts) FILTER (WHERE kind = 'rdaf') AS latest_rdaf,
+           bool_or(kind = 'instruction') AS has_instruction,
+           max(ts) FILTER (WHERE kind = 'instruction') AS latest_instruction
+    FROM (
+        SELECT dossier_id, 'request' AS kind, submit_time AS ts FROM active WHERE permanent_request
+        UNION ALL
+        SELECT dossier_id, 'rdaf', start_date FROM documents WHERE document_type = 'RDAF' AND status = 'SENT'
+        UNION ALL
+        SELECT dossier_id, 'instruction', start_date FROM documents WHERE document_type <> 'RDAF'
+    )
+    GROUP BY dossier_id
+)"""
+
+# Presence and latest date of each delivery milestone per case, in DuckDB SQL.
+LATEST_MILESTONES_SQL = f"""WITH {TYPED_MESSAGES}, {_DOCUMENTS}
+SELECT * FROM milestones"""
+
+# Whether the RDAF and the instruction arrived after the latest request, in DuckDB SQL.
+DELIVERY_STATE_SQL = f"""WITH {TYPED_MESSAGES}, {_DOCUMENTS}
+SELECT dossier_id,
+       CASE WHEN has_rdaf AND (NOT has_request OR latest_request IS NULL
+                               OR latest_request <= coalesce(latest_rdaf, TIMESTAMPTZ '2000-01-03 00:00:00+00'))
+            THEN 'RDAF Delivered' ELSE 'RDAF Not Delivered' END AS rdaf_state,
+       CASE WHEN has_instruction AND (NOT has_request OR latest_request IS NULL
+                                      OR coalesce(latest_request <= latest_instruction, false))
+            THEN 'Instruction Delivered' ELSE 'Instruction Not Delivered' END AS instruction_state
+FROM milestones"""
+
+# Message, link and document counts of every current case, in DuckDB SQL.
+CASE_ACTIVITY_SUMMARY_SQL = f"""WITH {TYPED_DOSSIERS}, {TYPED_MESSAGES}, {_DOCUMENTS},
+message_counts AS (
+    SELECT dossier_id, count(*) AS messages, count(*) FILTER (WHERE message_status = 'OPEN') AS open_messages
+    FROM deduped_messages GROUP BY dossier_id
+), link_counts AS (
+    SELECT d AS dossier_id, count(*) AS links
+    FROM (SELECT DISTINCT link_id, unnest([trim(dossier_id), trim(linked_dossier_id)]) AS d FROM link_feed)
+    GROUP BY d
+), document_counts AS (
+    SELECT dossier_id, count(*) AS documents FROM documents GROUP BY dossier_id
+)
+SELECT c.dossier_id, coalesce(m.messages, 0) AS messages, coalesce(m.open_messages, 0) AS open_messages,
+       coalesce(l.links, 0) AS links, coalesce(d.documents, 0) AS documents
+FROM current_dossiers c
+LEFT JOIN message_counts m ON m.dossier_id = c.dossier_id
+LEFT JOIN link_counts l ON l.dossier_id = c.dossier_id
+LEFT JOIN document_counts d ON d.dossier_id = c.dossier_id"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocase.operators import people as pp
+from aerocase.plans.reference_views import TYPED_DOSSIERS
 from aerocase.plans.tables import CaseTables
 from aerocase.session import publish
 
@@ -133,3 +134,15 @@ SELECT t.team_id,
 FROM teams t LEFT JOIN reps r ON r.operator_code = t.operator_code
 GROUP BY t.team_id
 """
+
+# Whether each current case is a favourite of rep u1000001, in DuckDB SQL.
+FLAG_FAVORITES_SQL = f"""WITH {TYPED_DOSSIERS}
+SELECT c.dossier_id,
+       coalesce(list_contains((SELECT any_value(favorites) FROM reps WHERE user_id = 'u1000001'), c.dossier_id), false)
+           AS is_favorite
+FROM current_dossiers c"""
+
+# The current cases rep u1000001 marked as favourites, in DuckDB SQL.
+FAVORITE_CASES_SQL = f"""WITH {TYPED_DOSSIERS}
+SELECT dossier_id, dossier_status FROM current_dossiers
+WHERE dossier_id IN (SELECT unnest(favorites) FROM reps WHERE user_id = 'u1000001')"""

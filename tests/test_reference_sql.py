@@ -34,16 +34,22 @@ CASES = [
     (case_jobs.serials_from_aircraft_ids, case_jobs.SERIALS_FROM_AIRCRAFT_IDS_SQL),
     (message_jobs.active_messages, message_jobs.ACTIVE_MESSAGES_SQL),
     (message_jobs.attachment_documents, message_jobs.ATTACHMENT_DOCUMENTS_SQL),
+    (message_jobs.case_activity_summary, message_jobs.CASE_ACTIVITY_SUMMARY_SQL),
     (message_jobs.damage_reports, message_jobs.DAMAGE_REPORTS_SQL),
     (message_jobs.dedupe_messages, message_jobs.DEDUPE_MESSAGES_SQL),
+    (message_jobs.delivery_state, message_jobs.DELIVERY_STATE_SQL),
     (message_jobs.issued_approvals, message_jobs.ISSUED_APPROVALS_SQL),
+    (message_jobs.latest_milestones, message_jobs.LATEST_MILESTONES_SQL),
     (message_jobs.message_facts, message_jobs.MESSAGE_FACTS_SQL),
     (message_jobs.operator_case_counts, message_jobs.OPERATOR_CASE_COUNTS_SQL),
     (message_jobs.operator_dimension, message_jobs.OPERATOR_DIMENSION_SQL),
     (message_jobs.permanent_requests, message_jobs.PERMANENT_REQUESTS_SQL),
     (digest_jobs.recent_escalations, digest_jobs.RECENT_ESCALATIONS_SQL),
     (digest_jobs.team_escalations, digest_jobs.TEAM_ESCALATIONS_SQL),
+    (digest_jobs.watchlist_activity, digest_jobs.WATCHLIST_ACTIVITY_SQL),
     (people_jobs.add_favorites, people_jobs.ADD_FAVORITES_SQL),
+    (people_jobs.favorite_cases, people_jobs.FAVORITE_CASES_SQL),
+    (people_jobs.flag_favorites, people_jobs.FLAG_FAVORITES_SQL),
     (people_jobs.prune_inactive_reps, people_jobs.PRUNE_INACTIVE_REPS_SQL),
     (people_jobs.remove_favorites, people_jobs.REMOVE_FAVORITES_SQL),
     (people_jobs.set_comment_flags, people_jobs.SET_COMMENT_FLAGS_SQL),
@@ -62,6 +68,8 @@ CASES = [
     (scoring_jobs.top_priority_cases, scoring_jobs.TOP_PRIORITY_CASES_SQL),
     (scoring_jobs.urgency_ladder_scores, scoring_jobs.URGENCY_LADDER_SCORES_SQL),
     (quality_jobs.feed_null_rates, quality_jobs.FEED_NULL_RATES_SQL),
+    (edit_jobs.clear_staged_actions, edit_jobs.CLEAR_STAGED_ACTIONS_SQL),
+    (edit_jobs.delete_cases, edit_jobs.DELETE_CASES_SQL),
     (edit_jobs.stage_actions, edit_jobs.STAGE_ACTIONS_SQL),
     (comment_jobs.case_comments_long, comment_jobs.CASE_COMMENTS_LONG_SQL),
     (comment_jobs.comments_by_code, comment_jobs.COMMENTS_BY_CODE_SQL),
