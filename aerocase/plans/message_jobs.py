@@ -220,6 +220,7 @@ _DOCUMENTS = f"""documents AS (
         UNION ALL
         SELECT dossier_id, 'instruction', start_date FROM documents WHERE document_type <> 'RDAF'
     )
+    WHERE dossier_id IS NOT NULL
     GROUP BY dossier_id
 )"""
 
