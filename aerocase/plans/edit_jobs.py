@@ -9,7 +9,7 @@ from aerocase.operators import comments as cm
 from aerocase.operators import edits as ed
 from aerocase.operators import ingest
 from aerocase.operators import scoring as sc
-from aerocase.plans.reference_views import TYPED_DOSSIERS
+from aerocase.plans.reference_views import LABEL_RTS, TYPED_DOSSIERS
 from aerocase.plans.tables import CaseTables
 from aerocase.session import publish
 
@@ -227,3 +227,87 @@ WHERE dossier_status IS DISTINCT FROM 'CANCELLED'"""
 CLEAR_STAGED_ACTIONS_SQL = f"""WITH {TYPED_DOSSIERS}
 SELECT * FROM ({STAGE_ACTIONS_SQL}) q
 WHERE q.dossier_id NOT IN (SELECT dossier_id FROM current_dossiers WHERE dossier_status = 'CLSD')"""
+
+# Entries with every edit of the batch applied and escalations raised, in DuckDB SQL.
+_EDITED_ENTRIES = f"""{LABEL_RTS}, entry_rows AS (
+    SELECT c.dossier_id, CASE WHEN c.operator_code_icao = 'USA' THEN 'AAL' ELSE c.operator_code_icao END
+               AS operator_code_icao,
+           CAST(c.message_soonest_requested_answer_time AS DATE) AS new_request_date, l.rts
+    FROM current_dossiers c JOIN labelled l ON l.dossier_id = c.dossier_id
+), batch AS (
+    SELECT e.* FROM case_edits e WHERE e.dossier_id IN (SELECT dossier_id FROM entry_rows)
+), changes AS (
+    SELECT dossier_id,
+           arg_max(aircraft_status, seq) FILTER (WHERE aircraft_status IS NOT NULL AND aircraft_status <> 'None')
+               AS aircraft_status,
+           arg_max(focal, seq) FILTER (WHERE focal IS NOT NULL AND focal <> 'None') AS focal,
+           arg_max(tr_status, seq) FILTER (WHERE tr_status IS NOT NULL AND tr_status <> 'None') AS tr_status,
+           arg_max(new_request_date, seq) FILTER (WHERE new_request_date IS NOT NULL) AS new_request_date,
+           arg_max(rts, seq) FILTER (WHERE rts IS NOT NULL) AS rts,
+           bool_or(coalesce(customer, false)) AS customer_escalation,
+           arg_min(edited_at, seq) FILTER (WHERE customer) AS customer_escalated_at,
+           arg_min(user_id, seq) FILTER (WHERE customer) AS customer_escalated_by,
+           bool_or(coalesce(internal, false)) AS internal_escalation,
+           arg_min(edited_at, seq) FILTER (WHERE internal) AS internal_escalated_at,
+           arg_min(user_id, seq) FILTER (WHERE internal) AS internal_escalated_by,
+           bool_or(coalesce(parts, false)) AS parts_escalation,
+           arg_min(edited_at, seq) FILTER (WHERE parts) AS parts_escalated_at,
+           arg_min(user_id, seq) FILTER (WHERE parts) AS parts_escalated_by
+    FROM batch GROUP BY dossier_id
+), edited AS (
+    SELECT e.dossier_id, e.operator_code_icao, c.aircraft_status, c.focal, c.tr_status,
+           coalesce(c.new_request_date, e.new_request_date) AS new_request_date, coalesce(c.rts, e.rts) AS rts,
+           coalesce(c.customer_escalation, false) AS customer_escalation, c.customer_escalated_at,
+           c.customer_escalated_by,
+           coalesce(c.internal_escalation, false) AS internal_escalation, c.internal_escalated_at,
+           c.internal_escalated_by,
+           coalesce(c.parts_escalation, false) AS parts_escalation, c.parts_escalated_at, c.parts_escalated_by
+    FROM entry_rows e LEFT JOIN changes c ON c.dossier_id = e.dossier_id
+)"""
+
+# Case fields after the batch of edits, in DuckDB SQL.
+APPLY_CASE_EDITS_SQL = f"""WITH {_EDITED_ENTRIES}
+SELECT dossier_id, aircraft_status, focal, tr_status, new_request_date, rts FROM edited"""
+
+# Edited case fields with the No Value placeholder cleared, in DuckDB SQL.
+CLEAR_PLACEHOLDERS_SQL = f"""WITH {_EDITED_ENTRIES}
+SELECT dossier_id, nullif(aircraft_status, 'No Value') AS aircraft_status, nullif(focal, 'No Value') AS focal,
+       tr_status, new_request_date, rts
+FROM edited"""
+
+# Escalation flags, times and users after the batch, in DuckDB SQL.
+RAISE_ESCALATIONS_SQL = f"""WITH {_EDITED_ENTRIES}
+SELECT dossier_id, customer_escalation, customer_escalated_at, customer_escalated_by,
+       internal_escalation, internal_escalated_at, internal_escalated_by,
+       parts_escalation, parts_escalated_at, parts_escalated_by
+FROM edited"""
+
+# New escalation log rows, numbered after the rows already logged, in DuckDB SQL.
+LOG_ESCALATIONS_SQL = f"""WITH {_EDITED_ENTRIES}, raised AS (
+    SELECT dossier_id, 'Customer' AS escalation_type, 'C' AS letter, operator_code_icao, customer_escalated_by AS user_id,
+           customer_escalated_at AS raised_at FROM edited WHERE customer_escalation
+    UNION ALL
+    SELECT dossier_id, 'Internal', 'I', operator_code_icao, internal_escalated_by, internal_escalated_at
+    FROM edited WHERE internal_escalation
+    UNION ALL
+    SELECT dossier_id, 'Parts', 'P', operator_code_icao, parts_escalated_by, parts_escalated_at
+    FROM edited WHERE parts_escalation
+), logged AS (
+    SELECT dossier_id, escalation_type, count(*) AS n FROM escalation_log GROUP BY dossier_id, escalation_type
+)
+SELECT r.dossier_id, r.escalation_type,
+       r.dossier_id || '-' || CAST(coalesce(l.n, 0) + 1 AS VARCHAR) || '-' || r.letter AS escalation_id,
+       r.operator_code_icao AS operator_code, r.user_id, r.raised_at
+FROM raised r LEFT JOIN logged l ON l.dossier_id = r.dossier_id AND l.escalation_type = r.escalation_type"""
+
+# 33 points per raised escalation flag, in DuckDB SQL.
+ESCALATION_SCORES_SQL = f"""WITH {_EDITED_ENTRIES}
+SELECT dossier_id, 33.0 * (CAST(customer_escalation AS INTEGER) + CAST(internal_escalation AS INTEGER)
+                           + CAST(parts_escalation AS INTEGER)) AS score
+FROM edited"""
+
+# Status and times of every case overwritten from the latest export, in DuckDB SQL.
+SYNC_CASE_STATUS_SQL = f"""WITH {TYPED_DOSSIERS}
+SELECT dossier_id, CASE WHEN contains(dossier_status, 'OPEN') THEN 'OPEN' ELSE 'CLSD' END AS status,
+       update_time, submit_time, closure_time, update_time AS latest_action
+FROM current_dossiers"""

@@ -257,3 +257,24 @@ FROM current_dossiers c
 LEFT JOIN message_counts m ON m.dossier_id = c.dossier_id
 LEFT JOIN link_counts l ON l.dossier_id = c.dossier_id
 LEFT JOIN document_counts d ON d.dossier_id = c.dossier_id"""
+
+# Open and closed counts and amber allowance of airlines with teams, in DuckDB SQL.
+OPERATOR_SCORECARD_SQL = f"""WITH {TYPED_DOSSIERS}, aliased AS (
+    SELECT dossier_status,
+           coalesce(CASE WHEN operator_code_icao = 'USA' THEN 'AAL' ELSE operator_code_icao END, 'NullVal') AS icao
+    FROM current_dossiers
+), listed AS (
+    SELECT DISTINCT regexp_replace(operator_code, '[\\[\\]"]', '', 'g') AS icao
+    FROM teams WHERE operator_code IS NOT NULL
+), counts AS (
+    SELECT icao, CAST(count(*) FILTER (WHERE dossier_status = 'OPEN') AS INTEGER) AS open_count,
+           CAST(count(*) FILTER (WHERE dossier_status = 'CLSD') AS INTEGER) AS closed_count
+    FROM aliased GROUP BY icao
+)
+SELECT c.icao,
+       CASE WHEN l.icao IS NOT NULL THEN c.open_count ELSE 0 END AS open_count,
+       CASE WHEN l.icao IS NOT NULL THEN c.closed_count ELSE 0 END AS closed_count,
+       CASE WHEN l.icao IS NOT NULL THEN CAST(floor(c.open_count / 10 + 0.5) AS INTEGER) - 1 ELSE 0 END
+           AS ambers_allotted,
+       0 AS amber_count, 0 AS red_count, false AS red_cap_met, false AS amber_cap_met
+FROM counts c LEFT JOIN listed l ON l.icao = c.icao"""

@@ -43,6 +43,7 @@ CASES = [
     (message_jobs.message_facts, message_jobs.MESSAGE_FACTS_SQL),
     (message_jobs.operator_case_counts, message_jobs.OPERATOR_CASE_COUNTS_SQL),
     (message_jobs.operator_dimension, message_jobs.OPERATOR_DIMENSION_SQL),
+    (message_jobs.operator_scorecard, message_jobs.OPERATOR_SCORECARD_SQL),
     (message_jobs.permanent_requests, message_jobs.PERMANENT_REQUESTS_SQL),
     (digest_jobs.recent_escalations, digest_jobs.RECENT_ESCALATIONS_SQL),
     (digest_jobs.team_escalations, digest_jobs.TEAM_ESCALATIONS_SQL),
@@ -68,9 +69,15 @@ CASES = [
     (scoring_jobs.top_priority_cases, scoring_jobs.TOP_PRIORITY_CASES_SQL),
     (scoring_jobs.urgency_ladder_scores, scoring_jobs.URGENCY_LADDER_SCORES_SQL),
     (quality_jobs.feed_null_rates, quality_jobs.FEED_NULL_RATES_SQL),
+    (edit_jobs.apply_case_edits, edit_jobs.APPLY_CASE_EDITS_SQL),
+    (edit_jobs.clear_placeholders, edit_jobs.CLEAR_PLACEHOLDERS_SQL),
     (edit_jobs.clear_staged_actions, edit_jobs.CLEAR_STAGED_ACTIONS_SQL),
     (edit_jobs.delete_cases, edit_jobs.DELETE_CASES_SQL),
+    (edit_jobs.escalation_scores, edit_jobs.ESCALATION_SCORES_SQL),
+    (edit_jobs.log_escalations, edit_jobs.LOG_ESCALATIONS_SQL),
+    (edit_jobs.raise_escalations, edit_jobs.RAISE_ESCALATIONS_SQL),
     (edit_jobs.stage_actions, edit_jobs.STAGE_ACTIONS_SQL),
+    (edit_jobs.sync_case_status, edit_jobs.SYNC_CASE_STATUS_SQL),
     (comment_jobs.case_comments_long, comment_jobs.CASE_COMMENTS_LONG_SQL),
     (comment_jobs.comments_by_code, comment_jobs.COMMENTS_BY_CODE_SQL),
     (comment_jobs.latest_comments, comment_jobs.LATEST_COMMENTS_SQL),
