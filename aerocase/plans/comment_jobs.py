@@ -187,3 +187,23 @@ LATEST_LINKED_COMMENT_SQL = f"""WITH {COMMENT_LOGS}, ranked AS (
 )
 SELECT l.dossier_id, r.body AS latest_linked_body, r.source_dossier_id AS latest_linked_source
 FROM case_logs l LEFT JOIN ranked r ON r.dossier_id = l.dossier_id AND r.r = 1"""
+
+# Comments per code and foreign linked comments since 2026-05-01, with the summary text, in DuckDB SQL.
+UNREAD_BREAKDOWN_SQL = f"""WITH {COMMENT_LOGS}, own AS (
+    SELECT dossier_id, count(*) FILTER (WHERE code = 'Parts') AS parts,
+           count(*) FILTER (WHERE code = 'Technical') AS technical,
+           count(*) FILTER (WHERE code = 'Customer Support') AS customer_support
+    FROM case_comments_long WHERE ts_ms >= 1777593600000 GROUP BY dossier_id
+), foreign_linked AS (
+    SELECT dossier_id, count(*) AS linked FROM linked_comments_long
+    WHERE ts_ms >= 1777593600000 AND source_dossier_id <> dossier_id GROUP BY dossier_id
+), counts AS (
+    SELECT g.dossier_id, coalesce(o.parts, 0) AS parts, coalesce(o.technical, 0) AS technical,
+           coalesce(o.customer_support, 0) AS customer_support, coalesce(f.linked, 0) AS linked
+    FROM case_logs g LEFT JOIN own o ON o.dossier_id = g.dossier_id
+    LEFT JOIN foreign_linked f ON f.dossier_id = g.dossier_id
+)
+SELECT *, CASE WHEN parts + technical + customer_support + linked = 0 THEN ''
+               ELSE ' Parts: ' || parts || ' ' || chr(10) || ' Tech: ' || technical || ' ' || chr(10)
+                    || ' CS: ' || customer_support || ' ' || chr(10) || ' Link: ' || linked END AS summary
+FROM counts"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerocase.operators import digest as dg
 from aerocase.plans.people_jobs import REP_CLOCK
+from aerocase.plans.reference_views import COMMENT_LOGS
 from aerocase.plans.tables import CaseTables
 
 
@@ -62,3 +63,16 @@ SELECT w.team_id, a.seq, a.dossier_id, a.kind
 FROM user_actions a JOIN watched w ON w.dossier_id = a.dossier_id
 WHERE a.action_time > TIMESTAMPTZ '2026-05-14 12:00:00+00' - INTERVAL 24 HOUR
 """
+
+# Team comments of the last 24 hours grouped by case in order of first appearance, in DuckDB SQL.
+RECENT_TEAM_COMMENTS_SQL = f"""WITH {COMMENT_LOGS}, kept AS (
+    SELECT * FROM team_comments_long
+    WHERE ts_ms > epoch_ms(TIMESTAMPTZ '2026-05-14 12:00:00+00') - 86400000
+), grouped AS (
+    SELECT team_id, dossier_id, min(pos) AS first_pos,
+           list(author || ' (' || code || '): ' || body ORDER BY pos) AS lines
+    FROM kept GROUP BY team_id, dossier_id
+)
+SELECT team_id, dossier_id, CAST(row_number() OVER (PARTITION BY team_id ORDER BY first_pos) AS INTEGER) AS group_order,
+       lines
+FROM grouped"""

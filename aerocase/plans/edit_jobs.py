@@ -311,3 +311,69 @@ SYNC_CASE_STATUS_SQL = f"""WITH {TYPED_DOSSIERS}
 SELECT dossier_id, CASE WHEN contains(dossier_status, 'OPEN') THEN 'OPEN' ELSE 'CLSD' END AS status,
        update_time, submit_time, closure_time, update_time AS latest_action
 FROM current_dossiers"""
+
+# Aircraft RTS of every entry after spreading edited RTS dates to sibling cases, in DuckDB SQL.
+PROPAGATE_RTS_SQL = f"""WITH {LABEL_RTS}, per_case AS (
+    SELECT dossier_id, max(b.rts) AS msn_rts
+    FROM (SELECT DISTINCT dossier_id, unnest(aircraft_msn) AS msn FROM labelled) u
+    JOIN by_msn b ON b.msn = u.msn
+    GROUP BY dossier_id
+), entry_rows AS (
+    SELECT l.dossier_id, l.rts, p.msn_rts FROM labelled l LEFT JOIN per_case p ON p.dossier_id = l.dossier_id
+), rts_edits AS (
+    SELECT seq, dossier_id, rts, siblings FROM case_edits
+    WHERE rts IS NOT NULL AND dossier_id IN (SELECT dossier_id FROM entry_rows)
+), sibling_rows AS (
+    SELECT e.seq, e.rts AS value, trim(u.s) AS target
+    FROM rts_edits e, unnest(coalesce(e.siblings, [])) AS u(s)
+), known_siblings AS (
+    SELECT s.seq, s.value, s.target, r.rts AS sibling_rts
+    FROM sibling_rows s JOIN entry_rows r ON r.dossier_id = s.target
+), own AS (
+    SELECT e.seq, e.dossier_id AS target,
+           CASE WHEN r.msn_rts IS NULL THEN e.rts
+                ELSE greatest(e.rts, (SELECT max(k.sibling_rts) FROM known_siblings k WHERE k.seq = e.seq)) END AS value
+    FROM rts_edits e JOIN entry_rows r ON r.dossier_id = e.dossier_id
+), assignments AS (
+    SELECT seq, 0 AS step, target, value FROM own
+    UNION ALL
+    SELECT seq, 1, target, value FROM known_siblings
+), winners AS (
+    SELECT target, arg_max(value, (seq, step)) AS value FROM assignments GROUP BY target
+)
+SELECT r.dossier_id, CASE WHEN w.target IS NULL THEN r.msn_rts ELSE w.value END AS msn_rts
+FROM entry_rows r LEFT JOIN winners w ON w.target = r.dossier_id"""
+
+# Team watch lists extended by the edited cases of their airline, in DuckDB SQL.
+EXTEND_WATCHLISTS_SQL = f"""WITH {TYPED_DOSSIERS}, aliased AS (
+    SELECT dossier_id, CASE WHEN operator_code_icao = 'USA' THEN 'AAL' ELSE operator_code_icao END AS code
+    FROM current_dossiers
+), per_code AS (
+    SELECT a.code, list(e.dossier_id ORDER BY e.seq) AS ids
+    FROM case_edits e JOIN aliased a ON a.dossier_id = e.dossier_id
+    WHERE a.code IS NOT NULL
+    GROUP BY a.code
+)
+SELECT t.team_id, list_concat(coalesce(t.watch_list, []), coalesce(p.ids, [])) AS watch_list
+FROM teams t LEFT JOIN per_code p ON p.code = t.operator_code"""
+
+# The escalation log after closes and undos, in DuckDB SQL.
+CLEAR_ESCALATIONS_SQL = """
+WITH requests AS (
+    SELECT dossier_id, escalation_type, arg_max(kind, seq) AS kind
+    FROM user_actions
+    WHERE kind IN ('close_escalation', 'undo_escalation') AND dossier_id IS NOT NULL AND escalation_type IS NOT NULL
+    GROUP BY dossier_id, escalation_type
+), counts AS (
+    SELECT dossier_id, escalation_type, count(*) AS n FROM escalation_log GROUP BY dossier_id, escalation_type
+), removed AS (
+    SELECT r.dossier_id || '-' || CAST(c.n AS VARCHAR) || '-'
+           || CASE r.escalation_type WHEN 'Customer' THEN 'C' WHEN 'Internal' THEN 'I' WHEN 'Parts' THEN 'P' END
+           AS escalation_id
+    FROM requests r JOIN counts c ON c.dossier_id = r.dossier_id AND c.escalation_type = r.escalation_type
+    WHERE r.kind = 'undo_escalation'
+)
+SELECT escalation_id, dossier_id, escalation_type, operator_code, user_id, raised_at
+FROM escalation_log
+WHERE escalation_id NOT IN (SELECT escalation_id FROM removed WHERE escalation_id IS NOT NULL)
+"""

@@ -146,3 +146,22 @@ FROM current_dossiers c"""
 FAVORITE_CASES_SQL = f"""WITH {TYPED_DOSSIERS}
 SELECT dossier_id, dossier_status FROM current_dossiers
 WHERE dossier_id IN (SELECT unnest(favorites) FROM reps WHERE user_id = 'u1000001')"""
+
+# Saved dashboard filters with empty lists for missing ones and numeric serials, in DuckDB SQL.
+RESTORE_SAVED_FILTERS_SQL = """
+SELECT user_id,
+       coalesce(saved_filter.icao, []) AS icao, coalesce(saved_filter.tr_status, []) AS tr_status,
+       coalesce(saved_filter.domain, []) AS domain, coalesce(saved_filter.urgency, []) AS urgency,
+       coalesce(saved_filter.aircraft, []) AS aircraft, coalesce(saved_filter.engine, []) AS engine,
+       coalesce(saved_filter.hidden, []) AS hidden, coalesce(saved_filter.msn, []) AS msn,
+       coalesce(saved_filter.dossier_status, []) AS dossier_status,
+       list_transform(coalesce(saved_filter.msn, []), lambda x: TRY_CAST(regexp_extract(x, '^[0-9]+') AS INTEGER))
+           AS msn_numbers
+FROM reps
+"""
+
+# Whether any list of the current filter differs from the saved one as a multiset, in DuckDB SQL.
+CHANGED_FILTERS_SQL = "SELECT user_id, " + " OR ".join(
+    f"list_sort(coalesce(saved_filter.{k}, [])) IS DISTINCT FROM list_sort(coalesce(current_filter.{k}, []))"
+    for k in ["icao", "tr_status", "domain", "urgency", "aircraft", "engine", "hidden", "msn", "dossier_status"]
+) + " AS changed FROM reps"

@@ -46,13 +46,16 @@ CASES = [
     (message_jobs.operator_scorecard, message_jobs.OPERATOR_SCORECARD_SQL),
     (message_jobs.permanent_requests, message_jobs.PERMANENT_REQUESTS_SQL),
     (digest_jobs.recent_escalations, digest_jobs.RECENT_ESCALATIONS_SQL),
+    (digest_jobs.recent_team_comments, digest_jobs.RECENT_TEAM_COMMENTS_SQL),
     (digest_jobs.team_escalations, digest_jobs.TEAM_ESCALATIONS_SQL),
     (digest_jobs.watchlist_activity, digest_jobs.WATCHLIST_ACTIVITY_SQL),
     (people_jobs.add_favorites, people_jobs.ADD_FAVORITES_SQL),
+    (people_jobs.changed_filters, people_jobs.CHANGED_FILTERS_SQL),
     (people_jobs.favorite_cases, people_jobs.FAVORITE_CASES_SQL),
     (people_jobs.flag_favorites, people_jobs.FLAG_FAVORITES_SQL),
     (people_jobs.prune_inactive_reps, people_jobs.PRUNE_INACTIVE_REPS_SQL),
     (people_jobs.remove_favorites, people_jobs.REMOVE_FAVORITES_SQL),
+    (people_jobs.restore_saved_filters, people_jobs.RESTORE_SAVED_FILTERS_SQL),
     (people_jobs.set_comment_flags, people_jobs.SET_COMMENT_FLAGS_SQL),
     (people_jobs.team_members, people_jobs.TEAM_MEMBERS_SQL),
     (scoring_jobs.activate_config, scoring_jobs.ACTIVATE_CONFIG_SQL),
@@ -70,11 +73,14 @@ CASES = [
     (scoring_jobs.urgency_ladder_scores, scoring_jobs.URGENCY_LADDER_SCORES_SQL),
     (quality_jobs.feed_null_rates, quality_jobs.FEED_NULL_RATES_SQL),
     (edit_jobs.apply_case_edits, edit_jobs.APPLY_CASE_EDITS_SQL),
+    (edit_jobs.clear_escalations, edit_jobs.CLEAR_ESCALATIONS_SQL),
     (edit_jobs.clear_placeholders, edit_jobs.CLEAR_PLACEHOLDERS_SQL),
     (edit_jobs.clear_staged_actions, edit_jobs.CLEAR_STAGED_ACTIONS_SQL),
     (edit_jobs.delete_cases, edit_jobs.DELETE_CASES_SQL),
     (edit_jobs.escalation_scores, edit_jobs.ESCALATION_SCORES_SQL),
+    (edit_jobs.extend_watchlists, edit_jobs.EXTEND_WATCHLISTS_SQL),
     (edit_jobs.log_escalations, edit_jobs.LOG_ESCALATIONS_SQL),
+    (edit_jobs.propagate_rts, edit_jobs.PROPAGATE_RTS_SQL),
     (edit_jobs.raise_escalations, edit_jobs.RAISE_ESCALATIONS_SQL),
     (edit_jobs.stage_actions, edit_jobs.STAGE_ACTIONS_SQL),
     (edit_jobs.sync_case_status, edit_jobs.SYNC_CASE_STATUS_SQL),
@@ -86,6 +92,7 @@ CASES = [
     (comment_jobs.linked_comment_counts, comment_jobs.LINKED_COMMENT_COUNTS_SQL),
     (comment_jobs.pack_comment_logs, comment_jobs.PACK_COMMENT_LOGS_SQL),
     (comment_jobs.team_comments_long, comment_jobs.TEAM_COMMENTS_LONG_SQL),
+    (comment_jobs.unread_breakdown, comment_jobs.UNREAD_BREAKDOWN_SQL),
 ]
 
 
