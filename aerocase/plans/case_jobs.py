@@ -223,3 +223,7 @@ SELECT l.dossier_id, p.msn_rts FROM labelled l LEFT JOIN per_case p ON p.dossier
 # The typed message export with its fingerprint and source name, in DuckDB SQL.
 INGEST_MESSAGE_FEED_SQL = f"""WITH {TYPED_MESSAGES}
 SELECT *, 'message_feed' AS _source_dataset FROM fingerprinted_messages"""
+
+# Current dossiers as written to the partitioned table, in DuckDB SQL.
+PARTITIONED_CASE_WRITE_SQL = f"""WITH {TYPED_DOSSIERS}
+SELECT * EXCLUDE (snapshots) FROM current_dossiers"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aerocase.operators import comments as cm
 from aerocase.operators.entries import alias_operator_codes
-from aerocase.plans.reference_views import COMMENT_LOGS
+from aerocase.plans.reference_views import COMMENT_LOGS, MENTION_DIRECTORY, POSTS, TYPED_DOSSIERS, resolved
 from aerocase.plans.tables import CaseTables, epoch_ms, parse_instant
 from aerocase.session import publish
 
@@ -207,3 +207,64 @@ SELECT *, CASE WHEN parts + technical + customer_support + linked = 0 THEN ''
                ELSE ' Parts: ' || parts || ' ' || chr(10) || ' Tech: ' || technical || ' ' || chr(10)
                     || ' CS: ' || customer_support || ' ' || chr(10) || ' Link: ' || linked END AS summary
 FROM counts"""
+
+# Case comments with user ids in their bodies replaced by names, in DuckDB SQL.
+RESOLVE_MENTIONS_SQL = f"""WITH {COMMENT_LOGS}, {MENTION_DIRECTORY}
+SELECT dossier_id, pos, ts_ms, author, code, {resolved("body")} AS body
+FROM case_comments_long, directory"""
+
+# For each linked pair, the text of the linked comments one case received from the other, in DuckDB SQL.
+LINKED_COMMENTS_BY_SOURCE_SQL = """
+WITH pairs AS (
+    SELECT DISTINCT trim(dossier_id) AS d, trim(linked_dossier_id) AS s
+    FROM link_feed WHERE dossier_id IS NOT NULL AND linked_dossier_id IS NOT NULL
+), items AS (
+    SELECT dossier_id, item, i
+    FROM (SELECT dossier_id, unnest(linked_comments) AS item, unnest(generate_series(1, len(linked_comments))) AS i
+          FROM case_logs)
+    WHERE contains(item, '.')
+)
+SELECT p.d AS dossier_id, p.s AS linked_dossier_id,
+       coalesce(string_agg(substr(x.item, instr(x.item, '.') + 1) || '---' || chr(10), '' ORDER BY x.i), '') AS text
+FROM pairs p LEFT JOIN items x ON x.dossier_id = p.d AND split_part(x.item, '.', 1) = p.s
+GROUP BY p.d, p.s
+"""
+
+# Case logs with posted comments appended and the last post time per code, in DuckDB SQL.
+APPEND_CASE_COMMENTS_SQL = f"""WITH {POSTS}, per_case AS (
+    SELECT dossier_id, list(concat_ws('.', ts_ms, user_id, code, body) ORDER BY seq) AS new_items,
+           max(action_time) FILTER (WHERE code = 'Parts') AS last_parts,
+           max(action_time) FILTER (WHERE code = 'Technical') AS last_technical,
+           max(action_time) FILTER (WHERE code = 'Customer Support') AS last_customer_support
+    FROM posts GROUP BY dossier_id
+)
+SELECT l.dossier_id, list_concat(coalesce(l.comments, []), coalesce(p.new_items, [])) AS comments,
+       p.last_parts, p.last_technical, p.last_customer_support
+FROM case_logs l LEFT JOIN per_case p ON p.dossier_id = l.dossier_id"""
+
+# Linked-comment logs with each linked post copied to its targets, in DuckDB SQL.
+FAN_OUT_LINKED_COMMENTS_SQL = f"""WITH {POSTS}, sent AS (
+    SELECT seq, dossier_id, ts_ms, body, unnest(targets) AS target, unnest(generate_series(1, len(targets))) AS i
+    FROM posts WHERE is_linked
+), received AS (
+    SELECT trim(target) AS dossier_id, list(concat_ws('.', dossier_id, ts_ms, body) ORDER BY seq, i) AS new_items
+    FROM sent WHERE target IS NOT NULL AND trim(target) <> ''
+    GROUP BY trim(target)
+)
+SELECT l.dossier_id, list_concat(coalesce(l.linked_comments, []), coalesce(r.new_items, [])) AS linked_comments
+FROM case_logs l LEFT JOIN received r ON r.dossier_id = l.dossier_id"""
+
+# Team feeds with each post copied to the first team of its case's airline, in DuckDB SQL.
+APPEND_TEAM_FEED_SQL = f"""WITH {TYPED_DOSSIERS}, {POSTS}, routed AS (
+    SELECT p.seq, min(t.team_id) AS team_id,
+           any_value(concat_ws('%*', p.ts_ms, p.dossier_id, p.user_id, p.code, p.body)) AS item
+    FROM posts p
+    JOIN current_dossiers c ON c.dossier_id = p.dossier_id
+    JOIN teams t ON t.operator_code = CASE WHEN c.operator_code_icao = 'USA' THEN 'AAL' ELSE c.operator_code_icao END
+    GROUP BY p.seq
+), per_team AS (
+    SELECT team_id, list(item ORDER BY seq) AS new_items FROM routed GROUP BY team_id
+)
+SELECT t.team_id,
+       list_concat(list_filter(coalesce(t.comments, []), lambda x: x <> ''), coalesce(p.new_items, [])) AS comments
+FROM teams t LEFT JOIN per_team p ON p.team_id = t.team_id"""

@@ -13,6 +13,7 @@ from aerocase.operators import lifecycle as lc
 from aerocase.operators import quality as qa
 from aerocase.operators import reconcile as rc
 from aerocase.operators.entries import alias_operator_codes
+from aerocase.plans.reference_views import TYPED_DOSSIERS, TYPED_MESSAGES
 from aerocase.plans.tables import CaseTables
 from aerocase.session import publish, shared_dir
 from aerocase.sources import layouts
@@ -114,3 +115,15 @@ SELECT column_name, any_value(total.n) AS rows,
 FROM cells, total
 GROUP BY column_name
 """
+
+# The current table the dossier stream keeps, in DuckDB SQL.
+STREAM_DOSSIER_UPSERT_SQL = f"""WITH {TYPED_DOSSIERS}
+SELECT * EXCLUDE (snapshots) FROM current_dossiers"""
+
+# One row per message id, latest update first, then export order, in DuckDB SQL.
+STREAM_MESSAGE_DEDUPE_SQL = f"""WITH {TYPED_MESSAGES}
+SELECT * EXCLUDE (_rank)
+FROM (SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY last_update_time DESC NULLS LAST, source_line)
+                AS _rank
+      FROM typed_messages)
+WHERE _rank = 1"""

@@ -269,3 +269,23 @@ COMMENT_LOGS = f"""case_items AS (
     )
     WHERE ts_ms IS NOT NULL AND code IN ('Parts', 'Technical', 'Customer Support')
 )"""
+
+# Every known user id in a body replaced by the user's name, ids in ascending order.
+MENTION_DIRECTORY = """directory AS (
+    SELECT coalesce(list({'u': user_id, 'n': name} ORDER BY user_id), []) AS users
+    FROM reps WHERE user_id IS NOT NULL AND user_id <> ''
+)"""
+
+
+def resolved(body: str) -> str:
+    """A body with mentions resolved through the ``directory`` view."""
+    return f"list_reduce(users, lambda acc, x: replace(acc, x.u, coalesce(x.n, x.u)), {body})"
+
+
+# Posted comments: kind comment, a case, a body that is not blank; mentions resolved.
+POSTS = f"""{MENTION_DIRECTORY}, posts AS (
+    SELECT seq, dossier_id, user_id, code, is_linked, targets, action_time, epoch_ms(action_time) AS ts_ms,
+           {resolved("body")} AS body
+    FROM user_actions, directory
+    WHERE kind = 'comment' AND dossier_id IS NOT NULL AND body IS NOT NULL AND {strip_ws("body")} <> ''
+)"""

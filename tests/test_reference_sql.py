@@ -28,6 +28,7 @@ CASES = [
     (case_jobs.ingest_link_feed, case_jobs.INGEST_LINK_FEED_SQL),
     (case_jobs.ingest_message_feed, case_jobs.INGEST_MESSAGE_FEED_SQL),
     (case_jobs.latest_case_action, case_jobs.LATEST_CASE_ACTION_SQL),
+    (case_jobs.partitioned_case_write, case_jobs.PARTITIONED_CASE_WRITE_SQL),
     (case_jobs.program_tags, case_jobs.PROGRAM_TAGS_SQL),
     (case_jobs.rts_by_aircraft, case_jobs.RTS_BY_AIRCRAFT_SQL),
     (case_jobs.rts_from_labels, case_jobs.RTS_FROM_LABELS_SQL),
@@ -72,6 +73,8 @@ CASES = [
     (scoring_jobs.top_priority_cases, scoring_jobs.TOP_PRIORITY_CASES_SQL),
     (scoring_jobs.urgency_ladder_scores, scoring_jobs.URGENCY_LADDER_SCORES_SQL),
     (quality_jobs.feed_null_rates, quality_jobs.FEED_NULL_RATES_SQL),
+    (quality_jobs.stream_dossier_upsert, quality_jobs.STREAM_DOSSIER_UPSERT_SQL),
+    (quality_jobs.stream_message_dedupe, quality_jobs.STREAM_MESSAGE_DEDUPE_SQL),
     (edit_jobs.apply_case_edits, edit_jobs.APPLY_CASE_EDITS_SQL),
     (edit_jobs.clear_escalations, edit_jobs.CLEAR_ESCALATIONS_SQL),
     (edit_jobs.clear_placeholders, edit_jobs.CLEAR_PLACEHOLDERS_SQL),
@@ -84,13 +87,18 @@ CASES = [
     (edit_jobs.raise_escalations, edit_jobs.RAISE_ESCALATIONS_SQL),
     (edit_jobs.stage_actions, edit_jobs.STAGE_ACTIONS_SQL),
     (edit_jobs.sync_case_status, edit_jobs.SYNC_CASE_STATUS_SQL),
+    (comment_jobs.append_case_comments, comment_jobs.APPEND_CASE_COMMENTS_SQL),
+    (comment_jobs.append_team_feed, comment_jobs.APPEND_TEAM_FEED_SQL),
     (comment_jobs.case_comments_long, comment_jobs.CASE_COMMENTS_LONG_SQL),
     (comment_jobs.comments_by_code, comment_jobs.COMMENTS_BY_CODE_SQL),
+    (comment_jobs.fan_out_linked_comments, comment_jobs.FAN_OUT_LINKED_COMMENTS_SQL),
     (comment_jobs.latest_comments, comment_jobs.LATEST_COMMENTS_SQL),
     (comment_jobs.latest_linked_comment, comment_jobs.LATEST_LINKED_COMMENT_SQL),
+    (comment_jobs.linked_comments_by_source, comment_jobs.LINKED_COMMENTS_BY_SOURCE_SQL),
     (comment_jobs.linked_comments_long, comment_jobs.LINKED_COMMENTS_LONG_SQL),
     (comment_jobs.linked_comment_counts, comment_jobs.LINKED_COMMENT_COUNTS_SQL),
     (comment_jobs.pack_comment_logs, comment_jobs.PACK_COMMENT_LOGS_SQL),
+    (comment_jobs.resolve_mentions, comment_jobs.RESOLVE_MENTIONS_SQL),
     (comment_jobs.team_comments_long, comment_jobs.TEAM_COMMENTS_LONG_SQL),
     (comment_jobs.unread_breakdown, comment_jobs.UNREAD_BREAKDOWN_SQL),
 ]
