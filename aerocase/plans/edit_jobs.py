@@ -9,7 +9,7 @@ from aerocase.operators import comments as cm
 from aerocase.operators import edits as ed
 from aerocase.operators import ingest
 from aerocase.operators import scoring as sc
-from aerocase.plans.reference_views import LABEL_RTS, TYPED_DOSSIERS
+from aerocase.plans.reference_views import LABEL_RTS, SCORED_ENTRIES, TYPED_DOSSIERS
 from aerocase.plans.tables import CaseTables
 from aerocase.session import publish
 
@@ -377,3 +377,10 @@ SELECT escalation_id, dossier_id, escalation_type, operator_code, user_id, raise
 FROM escalation_log
 WHERE escalation_id NOT IN (SELECT escalation_id FROM removed WHERE escalation_id IS NOT NULL)
 """
+
+# Priority plus the latest manual bump of each bumped entry; bounds from all entries, in DuckDB SQL.
+BUMP_AND_RESCORE_SQL = f"""WITH {SCORED_ENTRIES}, bumps AS (
+    SELECT dossier_id, arg_max(bump, seq) AS bump FROM case_edits WHERE bump IS NOT NULL GROUP BY dossier_id
+)
+SELECT p.dossier_id, coalesce(b.bump, 0) AS bump, p.score + coalesce(b.bump, 0) AS score, b.bump IS NOT NULL AS bumped
+FROM priority p LEFT JOIN bumps b ON b.dossier_id = p.dossier_id"""
