@@ -9,7 +9,7 @@ from aerocase.operators import documents as docs
 from aerocase.operators import messages as msg
 from aerocase.operators import rollups
 from aerocase.operators.entries import alias_operator_codes
-from aerocase.plans.reference_views import TYPED_DOSSIERS, TYPED_MESSAGES
+from aerocase.plans.reference_views import LIMITATION_LIFE, TYPED_DOSSIERS, TYPED_MESSAGES
 from aerocase.plans.tables import CaseTables
 from aerocase.session import publish
 
@@ -278,3 +278,16 @@ SELECT c.icao,
            AS ambers_allotted,
        0 AS amber_count, 0 AS red_count, false AS red_cap_met, false AS amber_cap_met
 FROM counts c LEFT JOIN listed l ON l.icao = c.icao"""
+
+# Percent of each issued temporary repair's allowance used, worst term, in DuckDB SQL.
+LIMITATION_LIFE_SQL = f"""WITH {LIMITATION_LIFE}
+SELECT approval_doc_id, life FROM limitation_life"""
+
+# Issued approvals with their life, then attachment documents, in DuckDB SQL.
+APPROVAL_DOCUMENTS_SQL = f"""WITH {LIMITATION_LIFE}
+SELECT approval_doc_id AS document_id, dossier_id, approval_doc_type AS document_type, approval_doc_status AS status,
+       assigned_date AS start_date, life, 'approval' AS origin
+FROM limitation_life
+UNION ALL
+SELECT message_id, dossier_id, document_type, message_status, message_submit_time, CAST(NULL AS INTEGER), 'attachment'
+FROM ({ATTACHMENT_DOCUMENTS_SQL})"""

@@ -289,3 +289,73 @@ POSTS = f"""{MENTION_DIRECTORY}, posts AS (
     FROM user_actions, directory
     WHERE kind = 'comment' AND dossier_id IS NOT NULL AND body IS NOT NULL AND {strip_ws("body")} <> ''
 )"""
+
+
+def _counter(expr: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({expr}), '[+-]?[0-9]+') THEN TRY_CAST(trim({expr}) AS BIGINT) END"
+
+
+def _leading_count(term: str, unit: str) -> str:
+    n = f"substr({term}, 1, instr({term}, '{unit}') - 1)"
+    return f"CASE WHEN regexp_full_match({n}, '[+]?[0-9]+') THEN TRY_CAST({n} AS BIGINT) END"
+
+
+# Calendar units of a limitation term and their length in days.
+CALENDAR_UNITS = [("year", "365"), ("month", "30.4"), ("week", "7"), ("day", "1")]
+
+
+def _unit_days(term: str, unit: str, scale: str) -> str:
+    n = _leading_count(term, unit)
+    return f"CAST(floor({n} * {scale}) AS BIGINT)" if "." in scale else f"({n} * {scale})"
+
+
+def _term_value(term: str) -> str:
+    has = [f"contains({term}, '{u}')" for u, _ in CALENDAR_UNITS]
+    bad = " OR ".join(f"({h} AND {_unit_days(term, u, s)} IS NULL)" for h, (u, s) in zip(has, CALENDAR_UNITS))
+    total = " + ".join(f"CASE WHEN {h} THEN {_unit_days(term, u, s)} ELSE 0 END"
+                       for h, (u, s) in zip(has, CALENDAR_UNITS))
+    calendar = (f"CASE WHEN ({bad}) OR days_passed IS NULL OR ({total}) = 0 THEN -1 "
+                f"ELSE CAST(trunc(days_passed / ({total}) * 100) AS BIGINT) END")
+
+    def usage(total_c: str, comp_c: str) -> str:
+        n = _leading_count(term, "f")
+        return (f"CASE WHEN {total_c} IS NULL OR {comp_c} IS NULL OR {n} IS NULL OR {n} = 0 THEN -1 "
+                f"ELSE CAST(trunc(({total_c} - {comp_c}) / {n} * 100) AS BIGINT) END")
+
+    return (f"CASE WHEN {' OR '.join(has)} THEN {calendar} "
+            f"WHEN contains({term}, 'fc') THEN {usage('tc', 'cc')} "
+            f"WHEN contains({term}, 'fh') THEN {usage('th', 'ch')} ELSE -1 END")
+
+
+# Issued approvals with the percent of their limitation allowance used on 2026-05-14.
+LIMITATION_LIFE = f"""issued AS (
+    SELECT * EXCLUDE (rn)
+    FROM (SELECT *, row_number() OVER (PARTITION BY approval_doc_id ORDER BY source_line) AS rn
+          FROM approval_feed
+          WHERE approval_doc_status IN ('SENT', 'SCOE') AND approval_doc_id IS NOT NULL)
+    WHERE rn = 1
+), limitation_inputs AS (
+    SELECT *, limitation_type AS lim,
+           greatest(instr(limitation_type, '(') - 1, instr(limitation_type, 'which') - 1) AS cut_at,
+           date_diff('day', CAST(target_date AS DATE), DATE '2026-05-14') AS days_passed,
+           {_counter("total_flight_cycles")} AS tc, {_counter("component_flight_cycles")} AS cc,
+           {_counter("total_flight_hours")} AS th, {_counter("component_flight_hours")} AS ch
+    FROM issued
+), limitation_terms AS (
+    SELECT *,
+           string_split(
+               replace(replace(replace(replace(replace(replace(replace(
+                   lower(replace(replace(CASE WHEN cut_at <> -1 THEN substr(lim, 1, cut_at) ELSE lim END,
+                                         '/', '-'), 'or', '-')),
+                   'months', 'month'), 'years', 'year'), 'days', 'day'),
+                   ' ', ''), 'temp', ''), 'calendar', ''), '(', ''),
+               '-') AS terms
+    FROM limitation_inputs
+), limitation_life AS (
+    SELECT *,
+           CAST(CASE WHEN lim IS NULL OR lim IN ('', 'null', 'N/A') THEN 0
+                     WHEN lim = 'See below' THEN -1
+                     ELSE greatest(list_max(list_transform(terms, lambda term: {_term_value("term")})), -1)
+                END AS INTEGER) AS life
+    FROM limitation_terms
+)"""

@@ -34,6 +34,7 @@ CASES = [
     (case_jobs.rts_from_labels, case_jobs.RTS_FROM_LABELS_SQL),
     (case_jobs.serials_from_aircraft_ids, case_jobs.SERIALS_FROM_AIRCRAFT_IDS_SQL),
     (message_jobs.active_messages, message_jobs.ACTIVE_MESSAGES_SQL),
+    (message_jobs.approval_documents, message_jobs.APPROVAL_DOCUMENTS_SQL),
     (message_jobs.attachment_documents, message_jobs.ATTACHMENT_DOCUMENTS_SQL),
     (message_jobs.case_activity_summary, message_jobs.CASE_ACTIVITY_SUMMARY_SQL),
     (message_jobs.damage_reports, message_jobs.DAMAGE_REPORTS_SQL),
@@ -41,6 +42,7 @@ CASES = [
     (message_jobs.delivery_state, message_jobs.DELIVERY_STATE_SQL),
     (message_jobs.issued_approvals, message_jobs.ISSUED_APPROVALS_SQL),
     (message_jobs.latest_milestones, message_jobs.LATEST_MILESTONES_SQL),
+    (message_jobs.limitation_life, message_jobs.LIMITATION_LIFE_SQL),
     (message_jobs.message_facts, message_jobs.MESSAGE_FACTS_SQL),
     (message_jobs.operator_case_counts, message_jobs.OPERATOR_CASE_COUNTS_SQL),
     (message_jobs.operator_dimension, message_jobs.OPERATOR_DIMENSION_SQL),
