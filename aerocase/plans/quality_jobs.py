@@ -13,7 +13,7 @@ from aerocase.operators import lifecycle as lc
 from aerocase.operators import quality as qa
 from aerocase.operators import reconcile as rc
 from aerocase.operators.entries import alias_operator_codes
-from aerocase.plans.reference_views import TYPED_DOSSIERS, TYPED_MESSAGES
+from aerocase.plans.reference_views import SNAPSHOT_DIFF, TYPED_DOSSIERS, TYPED_MESSAGES
 from aerocase.plans.tables import CaseTables
 from aerocase.session import publish, shared_dir
 from aerocase.sources import layouts
@@ -127,3 +127,21 @@ FROM (SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY last_update_
                 AS _rank
       FROM typed_messages)
 WHERE _rank = 1"""
+
+# Field-by-field diff of each case's first and latest export, in DuckDB SQL.
+RECONCILE_DOSSIER_SNAPSHOTS_SQL = f"""WITH {SNAPSHOT_DIFF}
+SELECT * FROM snapshot_diff"""
+
+# Per-field match statistics of the snapshot diff with sample mismatching keys, in DuckDB SQL.
+DIFF_SUMMARY_SQL = f"""WITH {SNAPSHOT_DIFF}
+SELECT field_name, count(*) AS total,
+       count(*) FILTER (WHERE match_kind = 'exact') AS exact,
+       count(*) FILTER (WHERE match_kind = 'both_null') AS both_null,
+       count(*) FILTER (WHERE match_kind = 'tz_offset_equivalent') AS tz_offset_equivalent,
+       count(*) FILTER (WHERE match_kind = 'v1_null') AS v1_null,
+       count(*) FILTER (WHERE match_kind = 'v2_null') AS v2_null,
+       count(*) FILTER (WHERE match_kind = 'mismatch') AS mismatch,
+       round(count(*) FILTER (WHERE match_kind IN ('exact', 'both_null')) / count(*) * 100, 2) AS match_pct,
+       coalesce(list(dossier_internal_id ORDER BY dossier_internal_id) FILTER (WHERE match_kind = 'mismatch'), [])[1:5]
+           AS sample_keys
+FROM snapshot_diff GROUP BY field_name"""

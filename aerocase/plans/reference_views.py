@@ -359,3 +359,82 @@ LIMITATION_LIFE = f"""issued AS (
                 END AS INTEGER) AS life
     FROM limitation_terms
 )"""
+
+
+def _list_text(expr: str) -> str:
+    return f"'[' || array_to_string(list_transform({expr}, lambda x: coalesce(CAST(x AS VARCHAR), 'null')), ', ') || ']'"
+
+
+def _diff_row(name: str, v1: str, v2: str, both_null: str, exact: str, n1: str, n2: str, delta: str,
+              extra: str | None = None) -> str:
+    kind = f"CASE WHEN {both_null} THEN 'both_null' WHEN {exact} THEN 'exact' "
+    if extra:
+        kind += f"WHEN {extra} THEN 'tz_offset_equivalent' "
+    kind += f"WHEN {n1} IS NULL THEN 'v1_null' WHEN {n2} IS NULL THEN 'v2_null' ELSE 'mismatch' END"
+    matches = f"({both_null}) OR ({exact})"
+    return (f"SELECT k AS dossier_internal_id, '{name}' AS field_name, {v1} AS v1_value, {v2} AS v2_value, "
+            f"{matches} AS matches, {kind} AS match_kind, "
+            f"CASE WHEN {matches} THEN NULL ELSE {delta} END AS delta FROM pairs")
+
+
+def _text_diff(name: str) -> str:
+    x, y = f"trim(nullif(a_{name}, ''))", f"trim(nullif(b_{name}, ''))"
+    return _diff_row(name, f"a_{name}", f"b_{name}", f"{x} IS NULL AND {y} IS NULL",
+                     f"{x} IS NOT NULL AND {x} IS NOT DISTINCT FROM {y}", x, y, f"concat_ws(' | ', {x}, {y})")
+
+
+def _value_diff(name: str, exact: str) -> str:
+    a, b = f"a_{name}", f"b_{name}"
+    return _diff_row(name, f"CAST({a} AS VARCHAR)", f"CAST({b} AS VARCHAR)", f"{a} IS NULL AND {b} IS NULL",
+                     exact, a, b, f"concat_ws(' | ', CAST({a} AS VARCHAR), CAST({b} AS VARCHAR))")
+
+
+def _list_diff(name: str) -> str:
+    a, b = f"a_{name}", f"b_{name}"
+    x = f"list_sort(coalesce({a}, []::INTEGER[]), 'ASC', 'NULLS FIRST')"
+    y = f"list_sort(coalesce({b}, []::INTEGER[]), 'ASC', 'NULLS FIRST')"
+    both_null = f"{a} IS NULL AND {b} IS NULL"
+    return _diff_row(name, _list_text(a), _list_text(b), both_null, f"NOT ({both_null}) AND {x} IS NOT DISTINCT FROM {y}",
+                     a, b, f"concat_ws(' | ', {_list_text(x)}, {_list_text(y)})")
+
+
+def _time_diff(name: str) -> str:
+    a, b = f"a_{name}", f"b_{name}"
+    ta, tb = f"strftime({a}, '%Y-%m-%d %H:%M:%S')", f"strftime({b}, '%Y-%m-%d %H:%M:%S')"
+    gap = f"abs(CAST(floor(epoch({a})) AS BIGINT) - CAST(floor(epoch({b})) AS BIGINT))"
+    both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+    return _diff_row(name, ta, tb, f"{a} IS NULL AND {b} IS NULL", f"{both} AND {gap} <= 1", a, b,
+                     f"concat_ws(' | ', {ta}, {tb}, 'Δs=' || CAST({gap} AS VARCHAR))",
+                     extra=f"{both} AND {gap} > 1 AND {gap} <= 86400")
+
+
+_RECONCILED = ["dossier_status", "dossier_title", "operator_code_icao", "is_message_open", "aircraft_flight_hours",
+               "aircraft_flight_cycles", "aircraft_msn", "update_time", "closure_time"]
+
+# Field-by-field diff of each case's first and latest export, keyed by internal id.
+SNAPSHOT_DIFF = f"""{TYPED_DOSSIERS}, keyed AS (
+    SELECT * FROM fingerprinted WHERE dossier_internal_id IS NOT NULL
+), first_rows AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY dossier_internal_id
+                                                ORDER BY update_time ASC NULLS LAST, _row_uid DESC) AS r FROM keyed)
+    WHERE r = 1
+), latest_rows AS (
+    SELECT * REPLACE (CASE WHEN operator_code_icao = 'USA' THEN 'AAL' ELSE operator_code_icao END AS operator_code_icao)
+    FROM (SELECT *, row_number() OVER (PARTITION BY dossier_internal_id
+                                       ORDER BY update_time DESC NULLS LAST, _row_uid DESC) AS r FROM keyed)
+    WHERE r = 1
+), pairs AS (
+    SELECT coalesce(f.dossier_internal_id, l.dossier_internal_id) AS k,
+           {", ".join(f"f.{c} AS a_{c}, l.{c} AS b_{c}" for c in _RECONCILED)}
+    FROM first_rows f FULL OUTER JOIN latest_rows l ON l.dossier_internal_id = f.dossier_internal_id
+), snapshot_diff AS (
+    {_text_diff("dossier_status")}
+    UNION ALL {_text_diff("dossier_title")}
+    UNION ALL {_text_diff("operator_code_icao")}
+    UNION ALL {_value_diff("is_message_open", "a_is_message_open IS NOT NULL AND a_is_message_open IS NOT DISTINCT FROM b_is_message_open")}
+    UNION ALL {_value_diff("aircraft_flight_hours", "a_aircraft_flight_hours IS NOT NULL AND b_aircraft_flight_hours IS NOT NULL AND abs(a_aircraft_flight_hours - b_aircraft_flight_hours) <= 0.01")}
+    UNION ALL {_value_diff("aircraft_flight_cycles", "a_aircraft_flight_cycles IS NOT NULL AND b_aircraft_flight_cycles IS NOT NULL AND a_aircraft_flight_cycles = b_aircraft_flight_cycles")}
+    UNION ALL {_list_diff("aircraft_msn")}
+    UNION ALL {_time_diff("update_time")}
+    UNION ALL {_time_diff("closure_time")}
+)"""

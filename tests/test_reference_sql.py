@@ -74,7 +74,9 @@ CASES = [
     (scoring_jobs.title_keyword_scores, scoring_jobs.TITLE_KEYWORD_SCORES_SQL),
     (scoring_jobs.top_priority_cases, scoring_jobs.TOP_PRIORITY_CASES_SQL),
     (scoring_jobs.urgency_ladder_scores, scoring_jobs.URGENCY_LADDER_SCORES_SQL),
+    (quality_jobs.diff_summary, quality_jobs.DIFF_SUMMARY_SQL),
     (quality_jobs.feed_null_rates, quality_jobs.FEED_NULL_RATES_SQL),
+    (quality_jobs.reconcile_dossier_snapshots, quality_jobs.RECONCILE_DOSSIER_SNAPSHOTS_SQL),
     (quality_jobs.stream_dossier_upsert, quality_jobs.STREAM_DOSSIER_UPSERT_SQL),
     (quality_jobs.stream_message_dedupe, quality_jobs.STREAM_MESSAGE_DEDUPE_SQL),
     (edit_jobs.apply_case_edits, edit_jobs.APPLY_CASE_EDITS_SQL),
