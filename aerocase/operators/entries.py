@@ -127,24 +127,45 @@ WORKFLOW_DEFAULTS = {
 }
 
 
+# Flight hour and cycle counters that the entry table stores as whole numbers.
+CASE_COUNTERS = ["aircraft_flight_hours", "aircraft_flight_cycles", "component_flight_hours", "component_flight_cycles"]
+
+
+def coerce_case_numbers(dossiers: DataFrame) -> DataFrame:
+    """The case counters as the entry table stores them: whole numbers and serial text.
+
+    Flight hours and cycles of the aircraft and the component become ``int``,
+    truncated toward zero (a value beyond the ``int`` range becomes NULL);
+    the ATA chapter and the serial list are typed as integers already.
+    ``msn_text`` is the serial list with each serial as text, for readers
+    that filter on text.
+    """
+    return dossiers.withColumns(
+        {
+            **{c: F.col(c).try_cast("double").try_cast("int") for c in CASE_COUNTERS},
+            "ata_chapter": F.col("ata_chapter").try_cast("int"),
+            "msn_text": F.transform(F.col("aircraft_msn"), lambda x: x.cast("string")),
+        }
+    )
+
+
 def build_entries(current: DataFrame, as_of_year: int, aliases: dict | None = None) -> DataFrame:
     """The case entry table: one enriched, scoring-ready row per current dossier.
 
     Adds the aliased airline, mined RTS, program tags, back-office flags, the
-    latest action, aircraft RTS, the rep-editable request date and the
-    workflow fields at their defaults: no status, focal or escalation, score
-    and bump 0, empty comment logs.
+    latest action, aircraft RTS, whole-number counters, the rep-editable
+    request date and the workflow fields at their defaults: no status, focal
+    or escalation, score and bump 0, empty comment logs.
     """
     e = alias_operator_codes(current, aliases)
     e = extract_rts_dates(e, as_of_year)
     e = tag_programs(e)
     e = flag_case_state(e)
     e = latest_case_action(e)
-    e = attach_aircraft_rts(e, rts_by_aircraft(e))
+    e = coerce_case_numbers(attach_aircraft_rts(e, rts_by_aircraft(e)))
     empty_log = F.array(F.lit("")).cast("array<string>")
     return e.withColumns(
         {
-            "msn_text": F.transform(F.col("aircraft_msn"), lambda x: x.cast("string")),
             "new_request_date": F.to_date("message_soonest_requested_answer_time"),
             "aircraft_status": F.lit(None).cast("string"),
             "focal": F.lit(None).cast("string"),

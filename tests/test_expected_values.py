@@ -189,3 +189,14 @@ def test_amber_allowance_from_open_cases(spark):
     codes = spark.createDataFrame([("A",), ("B",), ("C",)], "icao string")
     got = {r.icao: r.ambers_allotted for r in rollups.operator_scorecard(operators, entries, codes).collect()}
     assert got == {"A": 0, "B": 1, "C": -1}
+
+
+def test_case_counters_truncate_to_whole_numbers(spark):
+    df = spark.createDataFrame(
+        [(1234.9, 7, -1.5, None, 32, [101, None])],
+        "aircraft_flight_hours double, aircraft_flight_cycles int, component_flight_hours double, "
+        "component_flight_cycles int, ata_chapter int, aircraft_msn array<int>")
+    big = spark.createDataFrame([(3e10, None, None, None, None, [])], df.schema)
+    rows = ent.coerce_case_numbers(df.unionByName(big)).collect()
+    assert (rows[0].aircraft_flight_hours, rows[0].component_flight_hours, rows[0].msn_text) == (1234, -1, ["101", None])
+    assert rows[1].aircraft_flight_hours is None and rows[1].msn_text == []
