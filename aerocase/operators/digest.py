@@ -59,17 +59,26 @@ def recent_team_comments(teams: DataFrame, as_of_ms: int) -> DataFrame:
     return groups.select("team_id", "dossier_id", F.row_number().over(w).cast("int").alias("group_order"), "lines")
 
 
-def team_digests(teams: DataFrame, log: DataFrame, as_of, escape: bool = True) -> DataFrame:
+def team_digests(teams: DataFrame, log: DataFrame, as_of, escape: bool = True,
+                 reps: DataFrame | None = None) -> DataFrame:
     """Per team: subject, HTML escalation list, then a table of recent comments.
 
-    Quiet teams get the empty list and table shells. User text is
-    HTML-escaped unless ``escape`` is False.
+    Quiet teams get the empty list and table shells. An escalation names the
+    rep who raised it by display name from ``reps`` (trimmed), or by user id
+    when the rep is unknown. User text is HTML-escaped unless ``escape`` is
+    False.
     """
     as_of_ms = int(as_of.timestamp() * 1000)
     esc = html_escape if escape else (lambda c: c)
     recent = recent_escalations(team_escalations(teams, log), as_of)
+    if reps is not None:
+        names = reps.where(F.col("user_id").isNotNull()).select("user_id", F.col("name").alias("_name"))
+        recent = recent.join(names, "user_id", "left")
+    else:
+        recent = recent.withColumn("_name", F.lit(None).cast("string"))
+    who = F.trim(F.coalesce(F.col("_name"), F.col("user_id")))
     item = F.concat(
-        F.lit("<li> <i>"), esc(F.trim(F.col("user_id"))), F.lit("</i> requested a(n) "), esc(F.col("escalation_type")),
+        F.lit("<li> <i>"), esc(who), F.lit("</i> requested a(n) "), esc(F.col("escalation_type")),
         F.lit(" escalation on <b> Dossier "), esc(F.col("dossier_id")), F.lit("</b> </li>"),
     )
     esc_html = recent.groupBy("team_id").agg(

@@ -31,7 +31,7 @@ def recent_team_comments(spark: SparkSession, root: str) -> DataFrame:
 def team_digests(spark: SparkSession, root: str) -> DataFrame:
     """Daily report per team: subject and HTML body; quiet teams get empty shells."""
     t = CaseTables(spark, root, REP_CLOCK)
-    return dg.team_digests(t.table("teams"), t.table("escalation_log"), t.as_of)
+    return dg.team_digests(t.table("teams"), t.table("escalation_log"), t.as_of, reps=t.table("reps"))
 
 
 def watchlist_activity(spark: SparkSession, root: str) -> DataFrame:

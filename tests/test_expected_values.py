@@ -200,3 +200,25 @@ def test_case_counters_truncate_to_whole_numbers(spark):
     rows = ent.coerce_case_numbers(df.unionByName(big)).collect()
     assert (rows[0].aircraft_flight_hours, rows[0].component_flight_hours, rows[0].msn_text) == (1234, -1, ["101", None])
     assert rows[1].aircraft_flight_hours is None and rows[1].msn_text == []
+
+
+def test_team_digest_html(spark):
+    # Made-up team, rep and escalation rows for the test.
+    teams = spark.createDataFrame(
+        [("T1", "QAE", ["u1"], [f"{int((MIDDAY - dt.timedelta(hours=2)).timestamp() * 1000)}%*D9%*u1%*Parts%*a<b"]),
+         ("T2", "QMP", [], [])],
+        "team_id string, operator_code string, members array<string>, comments array<string>")
+    log = spark.createDataFrame(
+        [("D7-1-C", "D7", "Customer", "QAE", "u1", MIDDAY - dt.timedelta(hours=1))],
+        "escalation_id string, dossier_id string, escalation_type string, operator_code string, user_id string, "
+        "raised_at timestamp")
+    reps = spark.createDataFrame([("u1", " Ann Lee ")], "user_id string, name string")
+    got = {r.team_id: (r.subject, r.body) for r in dg.team_digests(teams, log, MIDDAY, reps=reps).collect()}
+    assert got["T1"] == (
+        "Escalation Report - QAE",
+        dg.ESCALATION_LIST_OPEN + "<li> <i>Ann Lee</i> requested a(n) Customer escalation on <b> Dossier D7</b> </li>"
+        + dg.ESCALATION_LIST_CLOSE + dg.COMMENT_TABLE_OPEN
+        + "<tr><td><h2>D9</h2><ul><li>u1 (Parts): a&lt;b</li></ul></td></tr>" + dg.COMMENT_TABLE_CLOSE,
+    )
+    assert got["T2"] == ("Escalation Report - QMP", dg.ESCALATION_LIST_OPEN + dg.ESCALATION_LIST_CLOSE
+                         + dg.COMMENT_TABLE_OPEN + dg.COMMENT_TABLE_CLOSE)
