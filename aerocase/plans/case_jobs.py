@@ -187,7 +187,7 @@ LATEST_CASE_ACTION_SQL = f"""WITH {TYPED_DOSSIERS}, candidates AS (
                  {{'ts': closure_time, 'src': 'closure_time', 'k': 4}}]) AS u(t)
 ), picked AS (
     SELECT dossier_id, ts, src,
-           row_number() OVER (PARTITION BY dossier_id ORDER BY CAST(ts AS DATE) DESC, k) AS r
+           row_number() OVER (PARTITION BY dossier_id ORDER BY CAST(timezone('UTC', ts) AS DATE) DESC, k) AS r
     FROM candidates WHERE ts IS NOT NULL
 )
 SELECT c.dossier_id, p.ts AS latest_action, p.src AS latest_action_source

@@ -232,7 +232,7 @@ WHERE q.dossier_id NOT IN (SELECT dossier_id FROM current_dossiers WHERE dossier
 _EDITED_ENTRIES = f"""{LABEL_RTS}, entry_rows AS (
     SELECT c.dossier_id, CASE WHEN c.operator_code_icao = 'USA' THEN 'AAL' ELSE c.operator_code_icao END
                AS operator_code_icao,
-           CAST(c.message_soonest_requested_answer_time AS DATE) AS new_request_date, l.rts
+           CAST(timezone('UTC', c.message_soonest_requested_answer_time) AS DATE) AS new_request_date, l.rts
     FROM current_dossiers c JOIN labelled l ON l.dossier_id = c.dossier_id
 ), batch AS (
     SELECT e.* FROM case_edits e WHERE e.dossier_id IN (SELECT dossier_id FROM entry_rows)

@@ -55,7 +55,7 @@ def typed_select(layout) -> str:
 def as_text(name: str, kind: str) -> list[str]:
     """A typed column as the text the fingerprint hashes."""
     if kind == "time":
-        return [f"strftime({name}, '%Y-%m-%d %H:%M:%S')", f"{name}_tz"]
+        return [f"strftime(timezone('UTC', {name}), '%Y-%m-%d %H:%M:%S')", f"{name}_tz"]
     if kind in ("texts", "ints"):
         return [f"'[' || array_to_string(list_transform({name}, lambda x: coalesce(CAST(x AS VARCHAR), 'null')), ', ') || ']'"]
     return [f"CAST({name} AS VARCHAR)"]
@@ -337,7 +337,7 @@ LIMITATION_LIFE = f"""issued AS (
 ), limitation_inputs AS (
     SELECT *, limitation_type AS lim,
            greatest(instr(limitation_type, '(') - 1, instr(limitation_type, 'which') - 1) AS cut_at,
-           date_diff('day', CAST(target_date AS DATE), DATE '2026-05-14') AS days_passed,
+           date_diff('day', CAST(timezone('UTC', target_date) AS DATE), DATE '2026-05-14') AS days_passed,
            {_counter("total_flight_cycles")} AS tc, {_counter("component_flight_cycles")} AS cc,
            {_counter("total_flight_hours")} AS th, {_counter("component_flight_hours")} AS ch
     FROM issued
@@ -400,7 +400,7 @@ def _list_diff(name: str) -> str:
 
 def _time_diff(name: str) -> str:
     a, b = f"a_{name}", f"b_{name}"
-    ta, tb = f"strftime({a}, '%Y-%m-%d %H:%M:%S')", f"strftime({b}, '%Y-%m-%d %H:%M:%S')"
+    ta, tb = f"strftime(timezone('UTC', {a}), '%Y-%m-%d %H:%M:%S')", f"strftime(timezone('UTC', {b}), '%Y-%m-%d %H:%M:%S')"
     gap = f"abs(CAST(floor(epoch({a})) AS BIGINT) - CAST(floor(epoch({b})) AS BIGINT))"
     both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
     return _diff_row(name, ta, tb, f"{a} IS NULL AND {b} IS NULL", f"{both} AND {gap} <= 1", a, b,

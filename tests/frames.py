@@ -16,10 +16,14 @@ FEED_TABLES = [
 ]
 
 
-def duckdb_over(folder: str, tables=FEED_TABLES) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection on the UTC clock with each table as a view of its name."""
+def duckdb_over(folder: str, tables=FEED_TABLES, zone: str = "UTC") -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with each table as a view of its name.
+
+    The statements convert instants to UTC themselves, so ``zone`` (the
+    session clock) must not change their results.
+    """
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{zone}'")
     for name in tables:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con

@@ -122,3 +122,23 @@ def test_job_equals_reference_sql(spark, medium, duck, job, sql):
     columns = [c for c in df.columns if c not in OPEN_COLUMNS]
     problem = diff(spark_rows(df, columns), duckdb_rows(duck, sql, columns))
     assert not problem, problem
+
+
+# Statements that turn instants into days or text; they must not depend on the SQL session's clock.
+ZONED_CASES = [
+    (case_jobs.ingest_dossier_feed, case_jobs.INGEST_DOSSIER_FEED_SQL),
+    (case_jobs.latest_case_action, case_jobs.LATEST_CASE_ACTION_SQL),
+    (edit_jobs.apply_case_edits, edit_jobs.APPLY_CASE_EDITS_SQL),
+    (message_jobs.limitation_life, message_jobs.LIMITATION_LIFE_SQL),
+    (quality_jobs.reconcile_dossier_snapshots, quality_jobs.RECONCILE_DOSSIER_SNAPSHOTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ZONED_CASES, ids=[job.__name__ for job, _ in ZONED_CASES])
+def test_statement_ignores_the_session_clock(spark, medium, job, sql):
+    con = duckdb_over(medium, zone="Pacific/Kiritimati")
+    df = job(spark, medium)
+    columns = [c for c in df.columns if c not in OPEN_COLUMNS]
+    problem = diff(spark_rows(df, columns), duckdb_rows(con, sql, columns))
+    con.close()
+    assert not problem, problem
