@@ -3,16 +3,20 @@
 Each job that has a reference statement is checked against it: the same
 tables registered in DuckDB under their names, the statement run there, and
 the rows compared. These views restate, in plain SQL, the steps many jobs
-start from: the typed dossier export with its row fingerprint, the current
-dossier per case, return-to-service dates mined from labels, and the scored
-entries. Each is a ``WITH`` list item text; a statement starts with
-``WITH <view>`` and selects from the names it defines.
+start from: the typed dossier and message exports with their row
+fingerprints, the current dossier per case, return-to-service dates mined
+from labels, the scored entries, the unnested comment logs, posted comments
+with mentions resolved, limitation life of issued approvals, and the
+snapshot diff. Each is ``WITH`` list text; a statement starts with
+``WITH <view>`` and selects from the names it defines. Instants are turned
+into days or text in UTC, whatever the session clock.
 """
 
 from __future__ import annotations
 
 from aerocase.sources import layouts
 
+# Shapes of integer, decimal and local-time export text.
 INT_RE = "[+-]?[0-9]+"
 DEC_RE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
 TIME_RE = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
