@@ -51,8 +51,10 @@ def partitioned_case_write(spark: SparkSession, root: str) -> DataFrame:
     t = CaseTables(spark, root)
     cols = t.current.columns
     keys = ["aircraft_program_code", "operator_code_icao"]
-    # Cluster rows by the partition values first so each task writes few files.
-    df = t.current.repartition(*keys)
+    # Cluster rows by the partition values so each task writes few files; a
+    # rebalance (unlike a plain repartition) lets adaptive execution split a
+    # partition value that holds a large share of the cases over several tasks.
+    df = t.current.hint("rebalance", *keys)
     back = publish(spark, df, "current_dossiers_by_program", partition_by=keys)
     return back.select(*cols)
 
