@@ -175,7 +175,8 @@ def replay_staged_actions(spark: SparkSession, root: str) -> DataFrame:
     returns the next entries.
     """
     t = CaseTables(spark, root)
-    queue = _queue(t)
+    # The queue feeds the posted comments, the edits and the remaining queue; read it once.
+    queue = publish(spark, _queue(t), "action_queue_replayed")
     actions = t.table("user_actions")
     users = t.table("reps").select("user_id", "name")
     queued_comments = actions.join(
