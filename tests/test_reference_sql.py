@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from aerocase.plans import (
@@ -142,3 +144,31 @@ def test_statement_ignores_the_session_clock(spark, medium, job, sql):
     problem = diff(spark_rows(df, columns), duckdb_rows(con, sql, columns))
     con.close()
     assert not problem, problem
+
+
+# Statements most exposed to NULLs, repeats and repeated keys, also run on the odd tables when they are present.
+ODD_CASES = [
+    (case_jobs.ingest_dossier_feed, case_jobs.INGEST_DOSSIER_FEED_SQL),
+    (case_jobs.current_dossiers, case_jobs.CURRENT_DOSSIERS_SQL),
+    (message_jobs.dedupe_messages, message_jobs.DEDUPE_MESSAGES_SQL),
+    (message_jobs.latest_milestones, message_jobs.LATEST_MILESTONES_SQL),
+    (message_jobs.limitation_life, message_jobs.LIMITATION_LIFE_SQL),
+    (comment_jobs.case_comments_long, comment_jobs.CASE_COMMENTS_LONG_SQL),
+    (comment_jobs.append_team_feed, comment_jobs.APPEND_TEAM_FEED_SQL),
+    (edit_jobs.apply_case_edits, edit_jobs.APPLY_CASE_EDITS_SQL),
+    (edit_jobs.propagate_rts, edit_jobs.PROPAGATE_RTS_SQL),
+    (quality_jobs.diff_summary, quality_jobs.DIFF_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[job.__name__ for job, _ in ODD_CASES])
+def test_statement_holds_on_odd_tables(spark, data_dir, job, sql):
+    odd = f"{data_dir}/odd"
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables beside the scale folders")
+    con = duckdb_over(odd)
+    df = job(spark, odd)
+    columns = [c for c in df.columns if c not in OPEN_COLUMNS]
+    problem = diff(spark_rows(df, columns), duckdb_rows(con, sql, columns))
+    con.close()
+    assert not problem, problem
