@@ -69,3 +69,16 @@ def test_latest_snapshot_ignores_arrival_order_and_repeats(spark):
     expected = {("A", "v2", 4), ("B", "only", 1)}
     assert {tuple(r) for r in forward.collect()} == expected
     assert {tuple(r) for r in backward.collect()} == expected
+
+
+def test_scan_is_spread_only_when_it_has_fewer_splits_than_cores(spark, tmp_path):
+    from aerocase.sources.scan import spread_scan
+
+    path = str(tmp_path / "one_file")
+    spark.range(1000).coalesce(1).write.parquet(path)
+    narrow = spark.read.parquet(path)
+    spread = spread_scan(narrow, 8)
+    assert spread.rdd.getNumPartitions() == 8
+    assert sorted(r.id for r in spread.collect()) == list(range(1000))
+    wide = spark.range(0, 1000, numPartitions=16)
+    assert spread_scan(wide, 8) is wide
