@@ -60,4 +60,4 @@ def publish(spark: SparkSession, df: DataFrame, name: str, partition_by=None) ->
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
