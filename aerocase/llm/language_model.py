@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocase.llm import texts
+from aerocase.llm.sums import summed
 from aerocase.session import publish
 
 STATES = 8
@@ -220,31 +221,11 @@ def _kinds(row: dict, learn: bool) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _expected(chunks: DataFrame, model: Model) -> np.ndarray:
-    """Expected counts summed over all chunks; partial sums meet in parts of fixed size."""
-    parts = 32
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            for row in batch.to_pylist():
-                found = model.expected(*_kinds(row, True))
-                total = found if total is None else total + found
-        if total is not None:
-            pieces = [p.tobytes() for p in np.array_split(total, parts)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), pa.array(pieces)], ["part", "sums"])
-
-    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, values in zip(batch.column("part").to_pylist(), batch.column("sums").to_pylist(), strict=True):
-                sums[part] = sums.get(part, 0) + np.frombuffer(values)
-        if sums:
-            values = pa.array([v.tobytes() for v in sums.values()])
-            yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), values], ["part", "sums"])
-
-    kind = "part int, sums binary"
-    rows = chunks.select("train", "size", "tokens", "words").mapInArrow(run, kind).repartition("part").mapInArrow(add, kind)
-    return np.concatenate([np.frombuffer(r.sums) for r in sorted(rows.collect())])
+    """Expected counts summed over all chunks."""
+    return summed(
+        chunks.select("train", "size", "tokens", "words"),
+        lambda batch: sum(model.expected(*_kinds(row, True)) for row in batch.to_pylist()),
+    )
 
 
 def train_model(chunks: DataFrame, share: np.ndarray, states: int = STATES, passes: int = PASSES) -> Model:

@@ -13,13 +13,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocase.llm import texts
+from aerocase.session import publish
 
 #: Share of the pooled diagonal in each class covariance.
 SHRINKAGE = 0.05
+#: Least score of a text that counts as good.
+GOOD = 0.3
 
 #: The statistics, in order; shares are between 0 and 1.
 STATISTICS = (
@@ -88,6 +91,11 @@ def measure(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, statistics array<double>")
 
 
+def measured(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """:func:`measure`, published, for use in both fitting and scoring."""
+    return publish(spark, measure(docs), "text_statistics")
+
+
 @dataclass
 class Discriminant:
     """Per class (0 and 1): mean, inverse Cholesky factor of the covariance, log weight."""
@@ -146,3 +154,13 @@ def score(measured: DataFrame, model: Discriminant) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.chance(values))], ["doc_id", "score"])
 
     return measured.mapInArrow(run, "doc_id bigint, score double")
+
+
+def keep_good(docs: DataFrame, model: Discriminant, least: float = GOOD) -> DataFrame:
+    """The rows of ``docs`` whose text scores ``least`` or more."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in texts.slices(batches):
+            yield batch.filter(pa.array(model.chance(statistics(batch.column("text"))) >= least))
+
+    return docs.mapInArrow(run, docs.schema)

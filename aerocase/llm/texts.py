@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 #: Bytes of text that a task turns into arrays at once; one longer text is taken alone.
 SLICE_BYTES = 1 << 20
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, 9, 10, 11, 12, 13]] = True
+#: Bytes between words: white space alone, or also every other ASCII sign but letters and digits.
+SPACE = np.zeros(256, bool)
+SPACE[[32, 9, 10, 11, 12, 13]] = True
+SIGNS = np.array([k < 128 and not chr(k).isalnum() for k in range(256)])
 _PLAIN = np.arange(256, dtype=np.uint8)
 _LOWER = _PLAIN.copy()
 _LOWER[65:91] += 32
@@ -94,14 +96,14 @@ class Words:
         return np.repeat(np.arange(len(self.edges) - 1), np.diff(self.edges))
 
 
-def words(texts: pa.Array, lower: bool = False) -> Words:
-    """Split a text column into words; ``lower`` folds A-Z before hashing."""
+def words(texts: pa.Array, lower: bool = False, gaps: np.ndarray = SPACE) -> Words:
+    """Split a text column into words at ``gaps``; ``lower`` folds A-Z before hashing."""
     data, edges = text_bytes(texts)
     if lower:
         data = _LOWER[data]
     n = len(data)
     gap = np.ones(n + 1, bool)
-    gap[:n] = _SPACE[data]
+    gap[:n] = gaps[data]
     first = np.zeros(n + 1, bool)  # a text starts here, whatever the byte before it
     first[edges] = True
     inside = ~gap[:n]
