@@ -25,16 +25,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocase.llm import texts
+from aerocase.llm.key_counts import CLASS_BITS, count_keys
 from aerocase.llm.sums import summed
 from aerocase.session import publish
 
 STATES = 8
 #: Passes over all training text, after a first estimate with more passes over one chunk.
 PASSES, FIRST_PASSES = 2, 16
-CLASS_BITS = 16
 CHUNK_BYTES = 4 << 20
-#: Bytes of distinct-word lists that one task counts.
-RANGE_BYTES = 32 << 20
 #: Training text is cut into runs of so many words, which pass through the states side by side.
 RUN = 128
 #: Words that a class is thought to have seen, spread over the states as all words are. Keeps
@@ -81,64 +79,6 @@ def encode(docs: DataFrame, train: Column) -> DataFrame:
     )
 
 
-def count_words(chunks: DataFrame) -> DataFrame:
-    """Training counts of each chunk's distinct words, in parts by hash range.
-
-    Rows with a chunk hold ``counts`` of its words in that part. Rows without one hold the
-    part's totals for each class: words counted, then different words.
-    """
-    total = chunks.agg(F.sum(F.octet_length("words"))).first()[0] or 0
-    bits = min(CLASS_BITS, max(6, int(total // RANGE_BYTES).bit_length()))
-
-    def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk, words, seen in zip(*(batch.column(c) for c in ("chunk", "words", "seen")), strict=True):
-                words, seen = np.frombuffer(words.as_buffer(), np.uint64), np.frombuffer(seen.as_buffer(), np.uint32)
-                edges = np.searchsorted(words >> np.uint64(64 - bits), np.arange(2**bits + 1))
-                cut = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(2**bits)), pa.array(np.full(2**bits, chunk.as_py())), cut(words), cut(seen)],
-                    ["part", "chunk", "words", "seen"],
-                )
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[int, int, np.ndarray, np.ndarray]] = []
-
-        def flush():
-            part = held[0][0]
-            words, place = np.unique(np.concatenate([h[2] for h in held]), return_inverse=True)
-            counts = np.bincount(place, np.concatenate([h[3] for h in held]), len(words)).astype(np.int64)
-            kind = (words[counts > 0] >> np.uint64(64 - CLASS_BITS)).astype(np.int64) - (part << (CLASS_BITS - bits))
-            width = 1 << (CLASS_BITS - bits)
-            totals = [np.bincount(kind, counts[counts > 0], width), np.bincount(kind, minlength=width)]
-            edges = np.cumsum([0, *(len(h[2]) for h in held)])
-            out = [counts[place[a:b]].tobytes() for a, b in zip(edges, edges[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.full(len(held) + 1, part)),
-                    pa.array([*(h[1] for h in held), None], pa.int64()),
-                    pa.array([*out, np.concatenate(totals).astype(np.int64).tobytes()], pa.binary()),
-                ],
-                ["part", "chunk", "counts"],
-            )
-
-        for batch in batches:
-            for row in zip(*(batch.column(c) for c in ("part", "chunk", "words", "seen")), strict=True):
-                if held and held[0][0] != row[0].as_py():
-                    yield from flush()
-                    held = []
-                held.append((row[0].as_py(), row[1].as_py(), np.frombuffer(row[2].as_py(), np.uint64), np.frombuffer(row[3].as_py(), np.uint32)))
-        if held:
-            yield from flush()
-
-    return (
-        chunks.select("chunk", "words", "seen")
-        .mapInArrow(spread, "part bigint, chunk bigint, words binary, seen binary")
-        .repartition("part").sortWithinPartitions("part")
-        .mapInArrow(count, "part bigint, chunk bigint, counts binary")
-    )
-
-
 @dataclass
 class Model:
     """Start, step and class probabilities of the states (classes by states)."""
@@ -260,7 +200,7 @@ def score_documents(
     empty result; other columns are ignored.
     """
     chunks = publish(spark, encode(docs, F.coalesce(train, F.lit(False))), "encoded_chunks")
-    counted = publish(spark, count_words(chunks), "word_counts")
+    counted = publish(spark, count_keys(chunks), "word_counts")
     totals = [np.frombuffer(r.counts, np.int64).reshape(2, -1) for r in counted.filter("chunk is null").orderBy("part").collect()]
     every = np.concatenate(totals, 1) if totals else np.zeros((2, 1 << CLASS_BITS), np.int64)
     n_train, n_words = int(every[0].sum()), int(every[1].sum())

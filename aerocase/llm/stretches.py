@@ -15,10 +15,12 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocase.llm import texts
+from aerocase.llm.key_counts import count_keys
 from aerocase.session import publish
 
 #: A marker with more different stretches than this is resolved window by window,
@@ -142,31 +144,51 @@ def _contents(docs: DataFrame, wanted: DataFrame, units: Units, window: int) ->
     )
 
 
-def _by_window(stretches: DataFrame, window: int) -> DataFrame:
-    """Repeated windows of crowded markers: every window is counted by its whole content."""
+def _by_window(spark: SparkSession, stretches: DataFrame, window: int) -> DataFrame:
+    """Repeated windows of crowded markers: every window is counted by its whole content.
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Windows are counted as packed lists of keys, so a crowd of stretches makes few rows and
+    spreads over all tasks.
+    """
+    names = "chunk bigint, marker array<bigint>, content array<bigint>, n array<int>, place binary, words binary, seen binary"
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for k in range(0, batch.num_rows, 2000):
                 part = batch.slice(k, 2000)
                 n = part.column("n").to_numpy().astype(np.int64)
                 codes, edges = texts.text_bytes(part.column("units"))
-                hashes = texts.Spans(codes.view(np.uint64)).every(window)
                 row = np.repeat(np.arange(len(n)), n)
                 offset = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+                keys = texts.Spans(codes.view(np.uint64)).every(window)[edges[row] // 8 + offset]
+                keys = texts.mix(keys + part.column("marker").to_numpy().view(np.uint64)[row])
+                words, place = np.unique(keys, return_inverse=True)
+                seen = np.bincount(place, part.column("copies").to_numpy()[row]).astype(np.uint32)
+                lists = [pa.array([part.column(c).to_numpy()]) for c in ("marker", "content", "n")]
+                packed = [pa.array([x.tobytes()]) for x in (place.astype(np.uint32), words, seen)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(c).take(pa.array(row)) for c in ("marker", "content", "copies")]
-                    + [pa.array(offset.astype(np.int32)), pa.array(hashes[edges[row] // 8 + offset].view(np.int64))],
-                    ["marker", "content", "copies", "offset", "window"],
+                    [pa.array([number]), *lists, *packed], ["chunk", "marker", "content", "n", "place", "words", "seen"]
                 )
+                number += 1
 
-    windows = stretches.mapInArrow(run, "marker bigint, content bigint, copies bigint, offset int, window bigint")
-    again = windows.groupBy("marker", "window").agg(F.sum("copies").alias("total")).filter("total > 1")
-    return (
-        windows.join(again, ["marker", "window"])
-        .groupBy("marker", "content")
-        .agg(F.flatten(F.collect_list(F.array("offset", "offset"))).alias("repeats"))
-    )
+    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                again = np.concatenate([np.frombuffer(c["counts"], np.int64) for c in row["counted"]]) > 1
+                again = again[np.frombuffer(row["place"], np.uint32)]
+                n = np.array(row["n"])
+                flags = np.zeros((len(n), n.max()), bool)
+                flags[np.arange(n.max()) < n[:, None]] = again
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(row["marker"]), pa.array(row["content"]), pa.array(ranges(flags), pa.list_(pa.int32()))],
+                    ["marker", "content", "repeats"],
+                )
+
+    chunks = publish(spark, stretches.mapInArrow(pack, names), "crowded_stretches")
+    lists = count_keys(chunks).filter("chunk is not null").groupBy("chunk")
+    lists = lists.agg(F.sort_array(F.collect_list(F.struct("part", "counts"))).alias("counted"))
+    return chunks.join(lists, "chunk").mapInArrow(unpack, "marker bigint, content bigint, repeats array<int>")
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
@@ -241,9 +263,8 @@ def repeated_windows(
         .sortWithinPartitions("marker")
         .mapInArrow(run, "marker bigint, content bigint, repeats array<int>")
     )
-    crowded = mixed.join(crowd, "marker", "left_semi")
-    crowded = crowded.select("marker", "content").join(_by_window(crowded, window), ["marker", "content"], "left")
-    answers = grouped.unionByName(crowded.withColumn("repeats", F.coalesce("repeats", F.array().cast("array<int>"))))
+    crowded = _by_window(spark, mixed.join(crowd, "marker", "left_semi"), window)
+    answers = grouped.unionByName(crowded)
     pairs = F.transform(
         F.sequence(F.lit(0), F.size("repeats") - 2, F.lit(2)),
         lambda k: F.struct(
