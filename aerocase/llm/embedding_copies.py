@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerocase.llm.stretches import whole_groups
+from aerocase.llm import blocks
 from aerocase.operators.components import connected_groups
 from aerocase.session import publish
 
@@ -29,8 +29,6 @@ COSINE = 0.93
 NEIGHBOURS = 24
 #: Chance to miss a pair that lies right at the threshold; closer pairs are missed less often.
 MISSED = 0.005
-#: Vectors of a group that are compared with each other in one block.
-BLOCK = 64
 _BITS = 62
 
 
@@ -48,30 +46,6 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return values / np.sqrt((values**2).sum(1, keepdims=True))
 
 
-def _alike(table: pa.Table | pa.RecordBatch, keys: tuple[str, ...]) -> np.ndarray:
-    """Edges of runs of rows that agree in all ``keys``."""
-    new = np.zeros(table.num_rows - 1, bool)
-    for key in keys:
-        values = table.column(key).to_numpy()
-        new |= values[1:] != values[:-1]
-    return np.concatenate(([0], np.flatnonzero(new) + 1, [table.num_rows]))
-
-
-def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Smallest index that each of ``n`` indexes reaches over the links a-b."""
-    root = np.arange(n)
-    while True:
-        low = np.minimum(root[a], root[b])
-        before = root.copy()
-        np.minimum.at(root, root[a], low)
-        np.minimum.at(root, root[b], low)
-        np.minimum.at(root, a, low)
-        np.minimum.at(root, b, low)
-        root = root[root]
-        if (root == before).all():
-            return root
-
-
 def link_embeddings(
     spark: SparkSession, vectors: DataFrame, cosine: float = COSINE, neighbours: int = NEIGHBOURS, missed: float = MISSED
 ) -> DataFrame:
@@ -116,7 +90,7 @@ def link_embeddings(
 
     def near(table: pa.Table) -> Iterator[pa.RecordBatch]:
         table = table.combine_chunks()
-        edges = _alike(table, ("round", "label", "size")) if table.num_rows else [0]
+        edges = blocks.runs(table, ("round", "label", "size")) if table.num_rows else [0]
         for a, b in zip(edges, edges[1:]):
             part = table.slice(a, b - a).combine_chunks()
             unit = _matrix(part.column("embedding").chunk(0))
@@ -128,7 +102,7 @@ def link_embeddings(
             if not left or not sum(map(len, left)):
                 continue
             # a forest with the same groups stands for all pairs found here
-            root = _roots(len(unit), np.concatenate(left), np.concatenate(right))
+            root = blocks.roots(len(unit), np.concatenate(left), np.concatenate(right))
             tied = np.flatnonzero(root != np.arange(len(root)))
             node = part.column("node").chunk(0)
             yield pa.RecordBatch.from_arrays([node.take(pa.array(tied)), node.take(pa.array(root[tied]))], ["a", "b"])
@@ -140,38 +114,21 @@ def link_embeddings(
     groups = publish(spark, connected_groups(spark, links.distinct()), "vector_groups")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "cell", 1):
-            table = table.combine_chunks()
-            edges = _alike(table, ("cell", "root_print", "low", "high"))
-            for a, b in zip(edges, edges[1:]):
-                part = table.slice(a, b - a).combine_chunks()
-                unit = _matrix(part.column("embedding").chunk(0))
-                block, low, high = (part.column(c).to_numpy() for c in ("block", "low", "high"))
-                first, second = np.flatnonzero(block == low[0]), np.flatnonzero(block == high[0])
-                near = np.einsum("ik,jk->ij", unit[first], unit[second]) >= cosine
-                n = np.zeros(len(unit), np.int64)
-                if low[0] == high[0]:
-                    np.fill_diagonal(near, False)
-                    n[first] = near.sum(1)
-                else:
-                    n[first], n[second] = near.sum(1), near.sum(0)
-                yield pa.RecordBatch.from_arrays([part.column("node").chunk(0), pa.array(n)], ["node", "n"])
-
-    sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.min("id.vec_id").alias("component_id"))
-    placed = groups.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-    cells = (
-        placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-        .select(
-            F.col("id").alias("node"), F.xxhash64("root").alias("root_print"), "block",
-            F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        )
-        .join(usable.select("node", "embedding"), "node")
-        .withColumn("cell", F.xxhash64("root_print", "low", "high"))
-    )
-    counts = (
-        cells.repartition("cell").sortWithinPartitions("cell", "root_print", "low", "high")
-        .mapInArrow(count, f"node {node}, n bigint").groupBy("node").agg(F.sum("n").alias("n_links"))
-    )
+        for part, first, second in blocks.each_cell(batches):
+            unit = _matrix(part.column("embedding").chunk(0))
+            near = np.einsum("ik,jk->ij", unit[first], unit[second]) >= cosine
+            n = np.zeros(len(unit), np.int64)
+            if np.array_equal(first, second):
+                np.fill_diagonal(near, False)
+                n[first] = near.sum(1)
+            else:
+                n[first], n[second] = near.sum(1), near.sum(0)
+            yield pa.RecordBatch.from_arrays([part.column("node").chunk(0), pa.array(n)], ["node", "n"])
+
+    lowest = groups.groupBy("root").agg(F.min("id.vec_id").alias("component_id"))
+    placed = groups.join(lowest, "root")
+    cells = blocks.cells(groups.withColumnRenamed("id", "node"), "root", "node", []).join(usable.select("node", "embedding"), "node")
+    counts = blocks.sorted_cells(cells).mapInArrow(count, f"node {node}, n bigint").groupBy("node").agg(F.sum("n").alias("n_links"))
     found = placed.select(F.col("id").alias("node"), "component_id").join(counts, "node")
     return (
         vectors.select("node").join(found, "node", "left")

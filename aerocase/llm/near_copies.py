@@ -6,9 +6,10 @@ at least ``MATCHES`` coordinates, so they meet in a list even if each is posted
 its rarest values (the prefix) and the common ones are skipped. Collisions are then counted
 on whole signatures, and similarity is confirmed on full shingle sets.
 
-Documents with equal sets stand as one. Links are only needed to group documents, so pairs
-that are grouped already are not compared again: first every document meets the most typical
-document of its lists, then only pairs from different groups are left to compare.
+Documents with equal sets stand as one. Pairs are never written out, since a large group of
+copies has too many. Candidates are first gathered into families: every document meets the most
+typical one of its lists, then members of different families that share a list are compared by
+signature. All pairs of a family are then compared on full sets, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -20,15 +21,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerocase.llm import texts
+from aerocase.llm import blocks, texts
 from aerocase.operators.components import connected_groups
 from aerocase.session import publish
 
 #: Signature coordinates.
-COORDINATES = 48
-#: Least agreeing coordinates of a candidate pair. At similarity 0.8 a pair agrees in 38 of
-#: 48 on average; fewer than 22 has a chance under one in ten million.
-MATCHES = 22
+COORDINATES = 64
+#: Least agreeing coordinates of a candidate pair. At similarity 0.8 a pair agrees in 51 of
+#: 64 on average; fewer than 34 has a chance under one in a million.
+MATCHES = 34
 SIMILARITY = 80
 
 _SEEDS = np.random.default_rng(7).integers(0, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -103,7 +104,8 @@ def _postings(sets: DataFrame, matches: int) -> DataFrame:
             )
 
     every = sets.select("set", "signature").mapInArrow(run, "set bigint, value bigint")
-    often = every.groupBy("value").agg(F.count("*").alias("n")).filter("n > 1")
+    # published on its own, so that the join below can split a value with very many sets
+    often = publish(sets.sparkSession, every.groupBy("value").agg(F.count("*").alias("n")).filter("n > 1"), "shared_values")
     listed = every.join(often, "value").groupBy("set").agg(
         F.sort_array(F.collect_list(F.struct("n", "value"))).alias("values")
     )
@@ -129,8 +131,36 @@ def _agreeing(a: Column, b: Column) -> Column:
     return count(a, b)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, similarity: int) -> DataFrame:
-    """Pairs ``a``, ``b`` whose full shingle sets are similar enough."""
+def _forest(part: pa.Table, node: str, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    """Links with the same groups as all pairs a-b of a cell, one for each member at most."""
+    root = blocks.roots(part.num_rows, a, b)
+    tied = np.flatnonzero(root != np.arange(len(root)))
+    ids = part.column(node).to_numpy()
+    return pa.RecordBatch.from_arrays([pa.array(ids[tied]), pa.array(ids[root[tied]])], ["a", "b"])
+
+
+def _across_families(postings: DataFrame, families: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between families whose members share a list and agree enough."""
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, first, second in blocks.each_cell(batches):
+            family = part.column("family").to_numpy()
+            if (family == family[0]).all():
+                continue
+            lows = texts.text_bytes(part.column("signature").chunk(0))[0].view(np.uint32).reshape(-1, COORDINATES)
+            near = (lows[first, None] == lows[None, second]).sum(2) >= MATCHES
+            i, j = np.nonzero(near & (family[first, None] != family[second]))
+            yield _forest(part, "set", first[i], second[j])
+
+    placed = postings.join(families, F.col("set") == F.col("id"), "left").select("value", "set", F.coalesce("root", "set").alias("family"))
+    several = placed.groupBy("value").agg(F.min("family").alias("low"), F.max("family").alias("high")).filter("low != high")
+    several = publish(sets.sparkSession, several.select("value"), "divided_values")
+    found = blocks.cells(placed.join(several, "value"), "value", "set", ["family"]).join(sets.select("set", "signature"), "set")
+    return blocks.sorted_cells(found).mapInArrow(compare, "a bigint, b bigint")
+
+
+def _confirmed(families: DataFrame, docs: DataFrame, sets: DataFrame, width: int, similarity: int) -> DataFrame:
+    """Links within families by full shingle sets."""
 
     def full(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts.slices(batches):
@@ -139,23 +169,28 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, s
             )
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            good = []
-            for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-                both = np.sort(np.concatenate((x, y)), kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
-                good.append(100 * common >= similarity * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
-
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    kept = (
-        docs.select("row", "text").join(sets.join(ids, "set").select("row", "set"), "row")
-        .select("set", "text").mapInArrow(full, "set bigint, shingles binary")
-    )
-    kept = publish(docs.sparkSession, kept, "shingle_sets")
-    x, y = (kept.select(F.col("set").alias(s), F.col("shingles").alias(c)) for s, c in (("a", "x"), ("b", "y")))
-    return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint")
+        for part, first, second in blocks.each_cell(batches):
+            values, edges = texts.text_bytes(part.column("shingles").chunk(0))
+            size = np.diff(edges) // 8
+            values, owner = np.unique(values.view(np.uint64), return_inverse=True)[1], np.repeat(np.arange(len(size)), size)
+            order = np.argsort(values, kind="stable")
+            values, owner = values[order], owner[order]
+            common = np.zeros((len(first), len(second)), np.float32)
+            # which sets hold a shingle, as a table of bounded width at a time
+            wide = min(1 << 14, int(values[-1]) + 1)
+            for a in range(0, int(values[-1]) + 1, wide):
+                here = slice(*np.searchsorted(values, (a, a + wide)))
+                held = np.zeros((len(size), wide), np.float32)
+                held[owner[here], values[here] - a] = 1
+                common += held[first] @ held[second].T
+            both = size[first, None] + size[second] - common
+            i, j = np.nonzero(100 * common >= similarity * both)
+            yield _forest(part, "set", first[i], second[j])
+
+    wanted = sets.join(families, F.col("set") == F.col("id")).select("row", "set")
+    kept = docs.select("row", "text").join(wanted, "row").select("set", "text").mapInArrow(full, "set bigint, shingles binary")
+    found = blocks.cells(families.withColumnRenamed("id", "set"), "root", "set", []).join(kept.dropDuplicates(["set"]), "set")
+    return blocks.sorted_cells(found).mapInArrow(compare, "a bigint, b bigint")
 
 
 def group_near_copies(spark: SparkSession, docs: DataFrame, width: int = 5, similarity: int = SIMILARITY) -> DataFrame:
@@ -187,23 +222,16 @@ def group_near_copies(spark: SparkSession, docs: DataFrame, width: int = 5, simi
     def candidates(pairs: DataFrame) -> DataFrame:
         x, y = (prints.select(F.col("set").alias(s), F.col("signature").alias(c)) for s, c in (("a", "x"), ("b", "y")))
         pairs = pairs.join(x, "a").join(y, "b").withColumn("agree", _agreeing(F.col("x"), F.col("y")))
-        return pairs.filter(F.col("agree") >= MATCHES).select("a", "b", "agree")
+        return pairs.filter(F.col("agree") >= MATCHES).select("a", "b")
 
-    # first every set meets the most typical set of its lists; the best such pair is compared
-    hubs = postings.groupBy("value").agg(F.max_by("set", F.struct("typical", "set")).alias("b"))
+    # every set meets the most typical set of its lists
+    hubs = publish(spark, postings.groupBy("value").agg(F.max_by("set", F.struct("typical", "set")).alias("b")), "typical_sets")
     met = postings.join(hubs, "value").select(F.col("set").alias("a"), "b").filter("a != b").distinct()
-    best = candidates(met).groupBy("a").agg(F.max_by("b", F.struct("agree", "b")).alias("b"))
-    best = publish(spark, best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "typical_pairs")
-    links = publish(spark, _confirmed(best, docs, sets, width, similarity), "near_copy_links")
-    groups = connected_groups(spark, links)
-    # then the pairs of every list that lie in different groups
-    placed = postings.join(groups, F.col("set") == F.col("id"), "left").select("value", "set", F.coalesce("root", "set").alias("root"))
-    several = placed.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
-    placed = placed.join(several.select("value"), "value")
-    other = placed.select("value", F.col("set").alias("b"), F.col("root").alias("other"))
-    apart = placed.join(other, "value").filter("set < b and root != other").select(F.col("set").alias("a"), "b").distinct()
-    apart = publish(spark, candidates(apart).select("a", "b").join(best, ["a", "b"], "left_anti"), "other_pairs")
-    links = links.unionAll(_confirmed(apart, docs, sets, width, similarity))
+    links = publish(spark, candidates(met), "family_links")
+    families = connected_groups(spark, links)
+    links = links.unionAll(_across_families(postings, families, sets))
+    families = publish(spark, connected_groups(spark, links), "families")
+    links = _confirmed(families, docs, sets, width, similarity)
 
     groups = connected_groups(spark, links)
     named = sets.join(groups, F.col("set") == F.col("id"), "left").select("n_shingles", "p", "q", "row", F.coalesce("root", "set").alias("root"))

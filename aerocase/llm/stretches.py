@@ -235,7 +235,8 @@ def repeated_windows(
     structs ``first`` and ``last`` (windows by their start).
     """
     found = _stretches(docs, units, window, gram)
-    again = found.groupBy("marker").agg(F.count("*").alias("total")).filter("total > 1")
+    # published on its own, so that the join below can split a marker with very many stretches
+    again = publish(spark, found.groupBy("marker").agg(F.count("*").alias("total")).filter("total > 1"), "repeated_markers")
     shared = publish(spark, found.join(again.select("marker"), "marker"), "shared_stretches")
     kinds = shared.groupBy("marker", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("row", "first", "n", "at")).alias("one")
