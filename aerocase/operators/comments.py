@@ -24,8 +24,6 @@ COMMENT_CODES = ["Parts", "Technical", "Customer Support"]
 CODE_COLUMNS = {"Parts": "parts", "Technical": "technical", "Customer Support": "customer_support"}
 
 _WS = r"[\s\u00A0\uFEFF\u2007\u202F]"
-# Above this many users, mentions are resolved by a join instead of inline.
-MAX_INLINE_USERS = 1000
 
 
 def strip_ws(c: Column) -> Column:
@@ -115,39 +113,31 @@ def pack_comment_logs(comments: DataFrame, layout: str = "case", owner: str = "d
 
 
 def resolve_mentions(df: DataFrame, users: DataFrame, body: str = "body", user_id: str = "user_id",
-                     name: str = "name", max_inline: int = MAX_INLINE_USERS,
-                     keys=("dossier_id", "pos")) -> DataFrame:
-    """Replace every known user id in ``body`` with the user's name; unknown text stays.
-
-    A directory of at most ``max_inline`` users (counted first) is inlined
-    into the projection as a literal dictionary. A larger directory is joined
-    instead: bodies are split into word and separator pieces and every piece
-    equal to a user id is replaced, which covers ids made of word characters.
-    The pieces are put back together by ``keys``, which identify a row of
-    ``df``, so a recomputed stage rebuilds the same bodies.
+                     name: str = "name", keys=("dossier_id", "pos")) -> DataFrame:
+    """Replace every occurrence of a known user id in ``body`` with the user's name.
+
+    Ids are found wherever they stand, also inside words, in a directory of any size: pieces
+    as long as ids are (ids have few different lengths) are cut from each body and joined with
+    the directory. A user without a name keeps the id. ``keys`` identify a row of ``df``. Where
+    ids overlap, the smaller id is replaced first.
     """
-    directory = users.where(F.col(user_id).isNotNull()).select(user_id, name)
-    if directory.limit(max_inline + 1).count() <= max_inline:
-        pairs = directory.orderBy(user_id).collect()
-        pairs = [(r[0], r[1]) for r in pairs if r[0] != ""]
-        if not pairs:
-            return df
-        lit_dict = F.array(*[F.struct(F.lit(u).alias("u"), F.lit(n).cast("string").alias("n")) for u, n in pairs])
-        resolved = F.aggregate(
-            lit_dict, F.col(body), lambda acc, x: F.replace(acc, x["u"], F.coalesce(x["n"], x["u"]))
-        )
-        return df.withColumn(body, resolved)
-    keys = list(keys)
-    pieces = df.select(
-        *keys, F.posexplode(F.split(F.col(body), r"(?<=\W)|(?=\W)")).alias("_i", "_piece")
-    )
-    named = pieces.join(
-        directory.select(F.col(user_id).alias("_piece"), F.col(name).alias("_name")), "_piece", "left"
-    )
-    rebuilt = named.groupBy(*keys).agg(
-        F.array_join(ordered_texts(F.col("_i"), F.coalesce("_name", "_piece")), "").alias("_body")
+    known = users.where((F.col(user_id) != "") & F.col(name).isNotNull()).select(
+        F.col(user_id).alias("_id"), F.col(name).alias("_name")
     )
-    return df.join(rebuilt, keys, "left").withColumn(body, F.coalesce("_body", F.col(body))).drop("_body")
+    lengths = sorted(r[0] for r in known.select(F.length("_id")).distinct().collect())
+    if not lengths:
+        return df
+    keys = list(keys)
+
+    def cut(size):
+        starts = F.sequence(F.lit(1), F.length(body) - size + 1)
+        pieces = F.transform(starts, lambda at: F.substring(F.col(body), at, F.lit(size)))
+        return F.when(F.length(body) >= size, pieces).otherwise(F.array().cast("array<string>"))
+
+    pieces = df.select(*keys, F.explode(F.array_distinct(F.concat(*[cut(n) for n in lengths]))).alias("_id"))
+    found = pieces.join(known, "_id").groupBy(*keys).agg(F.array_sort(F.collect_set(F.struct("_id", "_name"))).alias("_found"))
+    resolved = F.aggregate("_found", F.col(body), lambda text, user: F.replace(text, user["_id"], user["_name"]))
+    return df.join(found, keys, "left").withColumn(body, F.coalesce(resolved, body)).select(df.columns)
 
 
 # -- views ----------------------------------------------------------------------------

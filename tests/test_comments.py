@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from aerocase.operators import comments as cm
 
 # Made-up comment logs for the test; user ids and bodies are invented.
@@ -66,15 +68,25 @@ def test_team_feed_bodies_keep_separators(spark):
     assert got == [(0, "a %* b")]
 
 
-def test_large_directory_join_matches_inline_resolution(spark):
+@pytest.mark.parametrize("others", [0, 5000])
+def test_mentions_resolve_alike_in_any_directory(spark, others):
     # Made-up users and comment bodies for the test.
-    users = spark.createDataFrame([("u1000001", "Ann Lee"), ("u1000002", None), ("u1000003", "Bo Ma")],
-                                  "user_id string, name string")
+    users = [("u1000001", "Ann Lee"), ("u1000002", None), ("u1000003", "Bo Ma"), ("", "Nobody"), (None, "Nobody")]
+    users = spark.createDataFrame(users + [(f"v{i:07d}", "Other") for i in range(others)], "user_id string, name string")
     comments = spark.createDataFrame(
-        [("D1", 0, "cc @u1000001 and @u1000002."), ("D1", 1, None), ("D2", 0, "u1000003, u1000009")],
+        [("D1", 0, "cc @u1000001 and @u1000002."), ("D1", 1, None), ("D2", 0, "u1000003, u1000009"),
+         ("D2", 1, "ask xu1000001y now, u1000001"), ("D3", 0, "")],
         "dossier_id string, pos int, body string")
-    inline = cm.resolve_mentions(comments, users)
-    joined = cm.resolve_mentions(comments.repartition(3), users, max_inline=1)
-    expected = {("D1", 0, "cc @Ann Lee and @u1000002."), ("D1", 1, None), ("D2", 0, "Bo Ma, u1000009")}
-    assert {tuple(r) for r in inline.collect()} == expected
-    assert {tuple(r) for r in joined.collect()} == expected
+    expected = {("D1", 0, "cc @Ann Lee and @u1000002."), ("D1", 1, None), ("D2", 0, "Bo Ma, u1000009"),
+                ("D2", 1, "ask xAnn Leey now, Ann Lee"), ("D3", 0, "")}
+    assert {tuple(r) for r in cm.resolve_mentions(comments, users).collect()} == expected
+
+
+def test_times_of_team_comments(spark):
+    # Made-up comment items for the test: one instant in every accepted form.
+    times = ["2026-05-14T10:00:00.123Z", "2026-05-14T12:00:00+0200", "2026-05-14T12:00:00+02", "\t2026-05-14T10:00Z ",
+             "\u00a01778752800000\n", "2026-05-14T10:00:00", "2026-05-14", "2026-05-14T25:00", "soon"]
+    teams = spark.createDataFrame([("T1", [f"{t}%*D1%*u1%*Parts%*b" for t in times])], "team_id string, comments array<string>")
+    ten = 1778752800000
+    got = {r.pos: r.ts_ms for r in cm.unnest_team_comments(teams).collect()}
+    assert got == {0: ten + 123, 1: ten, 2: ten, 3: ten, 4: ten, 5: ten, 6: ten - 36_000_000}
