@@ -62,6 +62,11 @@ def _counter(c) -> Column:
     return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
 
 
+def _whole(value: Column) -> Column:
+    """Whole part, held within what the result's ``int`` column can show."""
+    return F.greatest(F.least(value, F.lit(2147483647.0)), F.lit(-2147483648.0)).cast("bigint")
+
+
 def limitation_used_percent(limitation, target_date, as_of_date, total_cycles, component_cycles,
                             total_hours, component_hours) -> Column:
     """Percent of a temporary repair's allowance already used; the worst term wins.
@@ -90,7 +95,8 @@ def limitation_used_percent(limitation, target_date, as_of_date, total_cycles, c
 
     def unit_days(term, unit, scale):
         n = term.substr(F.lit(1), F.instr(term, unit) - 1)
-        n_val = F.when(n.rlike(r"^[+]?[0-9]+$"), n.try_cast("bigint"))
+        # an allowance of more days than any calendar has uses up nothing
+        n_val = F.when(n.rlike(r"^[+]?[0-9]+$"), F.least(n.cast("double"), F.lit(1e12)).cast("bigint"))
         days = F.floor(n_val * F.lit(scale)) if isinstance(scale, float) else n_val * F.lit(scale)
         return F.instr(term, unit) > 0, days
 
@@ -104,16 +110,16 @@ def limitation_used_percent(limitation, target_date, as_of_date, total_cycles, c
         value = F.try_divide(days_passed.cast("double"), total.cast("double")) * 100
         return (
             F.when(bad | days_passed.isNull() | (total == 0), F.lit(-1))
-            .otherwise(value.cast("bigint"))
+            .otherwise(_whole(value))
         )
 
     def usage_value(term, total_c, comp_c):
         n = term.substr(F.lit(1), F.instr(term, "f") - 1)
-        n_val = F.when(n.rlike(r"^[+]?[0-9]+$"), n.try_cast("bigint"))
-        value = F.try_divide((total_c - comp_c).cast("double"), n_val.cast("double")) * 100
+        n_val = F.when(n.rlike(r"^[+]?[0-9]+$"), n.cast("double"))
+        value = F.try_divide(total_c.cast("double") - comp_c.cast("double"), n_val) * 100
         return (
             F.when(total_c.isNull() | comp_c.isNull() | n_val.isNull() | (n_val == 0), F.lit(-1))
-            .otherwise(value.cast("bigint"))
+            .otherwise(_whole(value))
         )
 
     def term_value(term):
@@ -135,23 +141,25 @@ def limitation_used_percent(limitation, target_date, as_of_date, total_cycles, c
     ).cast("int")
 
 
+#: Date, hours and minutes, seconds, fraction and offset of an ISO-8601 time.
+_ISO = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2})?(?:[.,](\d+))?)?(?:Z|([+-]\d{2}):?(\d{2})?)?$"
+
+
 def epoch_millis_of(text) -> Column:
     """Comment time field to epoch milliseconds, or NULL when unreadable.
 
-    Text containing ``-`` is ISO-8601 (``Z`` or an offset; none means UTC,
-    a bare date is midnight UTC); other text must be whole epoch milliseconds.
+    White space around it is ignored. Text containing ``-`` is ISO-8601 (``Z`` or an offset such
+    as ``+02:00``, ``+0200`` or ``+02``; none means UTC, a bare date is midnight, digits after the
+    milliseconds are cut); other text must be whole epoch milliseconds.
     """
-    t = F.trim(_col(text))
-    zoned = F.regexp_replace(t, "Z$", "+00:00")
-    has_offset = zoned.rlike(r"[+-][0-9]{2}:[0-9]{2}$")
-    with_offset = F.when(has_offset, zoned).otherwise(F.concat(zoned, F.lit("+00:00")))
-    iso = F.coalesce(
-        F.try_to_timestamp(with_offset, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")),
-        F.try_to_timestamp(with_offset, F.lit("yyyy-MM-dd'T'HH:mmXXX")),
-        F.try_to_timestamp(with_offset, F.lit("yyyy-MM-ddXXX")),
+    t = F.regexp_replace(_col(text), r"^[\s\u00A0\uFEFF\u2007\u202F]+|[\s\u00A0\uFEFF\u2007\u202F]+$", "")
+    part = lambda k, default: F.coalesce(F.nullif(F.regexp_extract(t, _ISO, k), F.lit("")), F.lit(default))
+    iso = F.concat(
+        part(1, ""), F.lit("T"), part(2, "00:00"), part(3, ":00"), F.lit("."), F.rpad(part(4, "0"), 3, "0"),
+        part(5, "+00"), F.lit(":"), part(6, "00"),
     )
     return (
-        F.when(t.contains("-"), F.unix_millis(iso))
+        F.when(t.contains("-"), F.unix_millis(F.try_to_timestamp(iso, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX"))))
         .when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
         .otherwise(F.lit(None).cast("bigint"))
     )

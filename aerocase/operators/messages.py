@@ -79,6 +79,8 @@ FACT_COLUMNS = [
     "to_company_name", "message_status", "message_title", "is_message_acknowledged", "age_hours",
     "permanent_request", "damage_report",
 ]
+DERIVED = {"message_id", "age_hours", "permanent_request", "damage_report"}
+FACT_INPUTS = [c for c in FACT_COLUMNS if c not in DERIVED]
 
 
 def build_message_facts(messages: DataFrame, as_of_us: int, order: str = "source_line") -> DataFrame:

@@ -98,7 +98,7 @@ def restore_saved_filters(reps: DataFrame, column: str = "saved_filter") -> Data
     f = F.col(column)
     lists = {name: F.coalesce(f[name], _empty()) for name in FILTER_LISTS}
     msn_numbers = F.transform(
-        lists["msn"], lambda x: F.nullif(F.regexp_extract(x, r"^\s*([+-]?[0-9]+)", 1), F.lit("")).try_cast("int")
+        lists["msn"], lambda x: F.nullif(F.regexp_extract(x, r"^([0-9]+)", 1), F.lit("")).try_cast("int")
     )
     return reps.select("user_id", *[c.alias(n) for n, c in lists.items()], msn_numbers.alias("msn_numbers"))
 

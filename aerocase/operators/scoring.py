@@ -587,7 +587,13 @@ def normalize_scoring_configs(flat: DataFrame, slots: int = LEGACY_SLOTS, tiers:
     renamed = F.transform(
         kept,
         lambda s: F.struct(
-            F.coalesce(F.try_element_at(names, s["key"]), s["key"]).alias("key"), s["is_span"].alias("is_span"),
+            F.coalesce(
+                F.try_element_at(names, s["key"]),
+                # the second aircraft id carries the name of the platform it comes from
+                F.when(s["key"].endswith("_AircraftID"), F.lit("fleet_aircraft_id")),
+                s["key"],
+            ).alias("key"),
+            s["is_span"].alias("is_span"),
             s["tiers"].alias("tiers"),
         ),
     )

@@ -14,8 +14,13 @@ from aerocase.plans.tables import CaseTables
 from aerocase.session import publish
 
 
-def _typed_messages(t: CaseTables) -> DataFrame:
-    return t.typed_messages.drop("_ingested_at", "_source_dataset", "_row_uid")
+def _typed_messages(t: CaseTables, *columns: str) -> DataFrame:
+    """Typed messages; with ``columns``, only these and what deduplication needs.
+
+    Deduplication packs each message into one value, so Spark cannot drop unused columns later.
+    """
+    every = t.typed_messages.drop("_ingested_at", "_source_dataset", "_row_uid")
+    return every.select("source_line", "message_id", *columns) if columns else every
 
 
 def _as_of_us(t: CaseTables) -> int:
@@ -31,14 +36,18 @@ def dedupe_messages(spark: SparkSession, root: str) -> DataFrame:
 def active_messages(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicated messages that are open or younger than 500 hours, with their age."""
     t = CaseTables(spark, root)
-    active = msg.active_messages(msg.dedupe_messages(_typed_messages(t)), _as_of_us(t))
+    active = msg.active_messages(
+        msg.dedupe_messages(_typed_messages(t, "dossier_id", "message_status", "creation_time")), _as_of_us(t)
+    )
     return active.select("message_id", "dossier_id", "message_status", "creation_time", "age_hours")
 
 
 def permanent_requests(spark: SparkSession, root: str) -> DataFrame:
     """External messages that request a permanent repair, from title keywords."""
     t = CaseTables(spark, root)
-    return msg.flag_permanent_requests(msg.dedupe_messages(_typed_messages(t))).select(
+    return msg.flag_permanent_requests(
+        msg.dedupe_messages(_typed_messages(t, "dossier_id", "message_title", "from_partner_type"))
+    ).select(
         "message_id", "dossier_id", "permanent_request"
     )
 
@@ -46,13 +55,13 @@ def permanent_requests(spark: SparkSession, root: str) -> DataFrame:
 def damage_reports(spark: SparkSession, root: str) -> DataFrame:
     """Messages whose title reports damage or a preliminary or initial report."""
     t = CaseTables(spark, root)
-    return msg.flag_damage_reports(msg.dedupe_messages(_typed_messages(t))).select(
+    return msg.flag_damage_reports(msg.dedupe_messages(_typed_messages(t, "dossier_id", "message_title"))).select(
         "message_id", "dossier_id", "damage_report"
     )
 
 
 def _facts(t: CaseTables) -> DataFrame:
-    return msg.build_message_facts(_typed_messages(t), _as_of_us(t))
+    return msg.build_message_facts(_typed_messages(t, *msg.FACT_INPUTS), _as_of_us(t))
 
 
 def message_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -107,7 +116,7 @@ def case_activity_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row per current case with its message, link and document counts."""
     t = CaseTables(spark, root)
     return rollups.case_activity_summary(
-        t.current, msg.dedupe_messages(_typed_messages(t)), t.table("link_feed"), _documents(t)
+        t.current, msg.dedupe_messages(_typed_messages(t, "dossier_id", "message_status")), t.table("link_feed"), _documents(t)
     )
 
 
