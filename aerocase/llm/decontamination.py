@@ -29,8 +29,12 @@ RANK = 64
 STEP, STEPS = 16, 3
 #: Least cosine of a candidate.
 COSINE = 0.5
+#: Share of an item's length that a passage's vector counts as having at least.
+SHORTEST = 0.6
 #: Least share of an item's words that a document holds in order, and of its answer's words.
 IN_ORDER, ANSWER = 0.7, 0.5
+#: Share of the benchmark's words above which a word only fills texts.
+FILLING = 0.002
 #: Items with fewer words are not searched: they occur by chance.
 LEAST_WORDS = 8
 #: Text bytes of the items that are searched together; a larger benchmark takes more passes.
@@ -39,10 +43,15 @@ BLOCK_BYTES = 200_000
 
 @dataclass
 class Items:
-    """Benchmark items of one block: ids, words as places in the sorted vocabulary, answers."""
+    """Benchmark items of one block: ids, words as places in the sorted vocabulary, answers.
+
+    ``telling`` marks the words that vectors are made of, not those that fill every text. It has
+    one more place, for words outside the vocabulary.
+    """
 
     ids: list
     vocabulary: np.ndarray
+    telling: np.ndarray
     words: list[np.ndarray]
     answers: list[np.ndarray]
 
@@ -57,7 +66,9 @@ class Items:
         kept = [k for k, w in enumerate(words) if len(w) >= LEAST_WORDS]
         vocabulary = np.unique(np.concatenate([words[k] for k in kept])) if kept else np.zeros(0, np.uint64)
         place = lambda w: np.searchsorted(vocabulary, w)
-        return cls([rows[k].item_id for k in kept], vocabulary, [place(words[k]) for k in kept], [np.unique(place(answers[k])) for k in kept])
+        counts = np.bincount(place(np.concatenate([words[k] for k in kept])), minlength=len(vocabulary)) if kept else np.zeros(0)
+        telling = np.append(counts <= max(3, FILLING * counts.sum()), False)
+        return cls([rows[k].item_id for k in kept], vocabulary, telling, [place(words[k]) for k in kept], [np.unique(place(answers[k])) for k in kept])
 
     def places(self, hashes: np.ndarray) -> np.ndarray:
         """Each word's place in the vocabulary, or -1."""
@@ -99,7 +110,7 @@ def latent_space(docs: DataFrame, items: Items, rank: int) -> np.ndarray | None:
             found = texts.words(part.column("text"), lower=True, gaps=texts.SIGNS)
             place = items.places(found.hashes)
             passage, first = _steps(found.edges, STEP * STEPS)
-            known = np.flatnonzero(place >= 0)
+            known = np.flatnonzero(items.telling[place])
             place, passage = place[known], passage[known]
             of_passage = _sums(test[place], passage, first[-1])
             order = np.argsort(place, kind="stable")
@@ -112,12 +123,13 @@ def latent_space(docs: DataFrame, items: Items, rank: int) -> np.ndarray | None:
     if found is None:
         return None
     rarity = np.log((found[0] + 2) / (found[1 : size + 1] + 1)) ** 2
+    rarity[~items.telling[:-1]] = 0
     corpus = rarity[:, None] * found[size + 1 :].reshape(size, rank)
-    test = test / rarity[:, None]
+    test = test / np.where(rarity, rarity, np.inf)[:, None]
     own = np.zeros((len(items.words), size))
     for k, words in enumerate(items.words):
         np.add.at(own[k], words, rarity[words])
-    own /= np.linalg.norm(own, axis=1, keepdims=True)
+    own /= np.maximum(np.linalg.norm(own, axis=1, keepdims=True), 1e-9)
     own = own.T @ (own @ test)
     # items and corpus weigh the same, so that the space tells items apart
     sketch = own / np.linalg.norm(own) + corpus / (np.linalg.norm(corpus) + 1e-9)
@@ -170,7 +182,8 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, rank:
 
 def _search(items: Items, words: np.ndarray, cosine: float):
     goal = np.stack([words[w].sum(0) for w in items.words])
-    length = np.linalg.norm(goal, axis=1)
+    length = np.maximum(np.linalg.norm(goal, axis=1), 1e-9)
+    least = SHORTEST * cosine * length.min()
     goal = (goal / length[:, None]).T
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,18 +191,20 @@ def _search(items: Items, words: np.ndarray, cosine: float):
             found = texts.words(batch.column("text"), lower=True, gaps=texts.SIGNS)
             place = items.places(found.hashes)
             step, first = _steps(found.edges, STEP)
-            known = np.flatnonzero(place >= 0)
+            known = np.flatnonzero(items.telling[place])
             part = _sums(words[place[known]], step[known], first[-1])
             passage = part.copy()
             last = np.repeat(first[1:], np.diff(first))
             for k in range(1, STEPS):
                 at = np.flatnonzero(np.arange(len(part)) + k < last)
                 passage[at] += part[at + k]
-            near = passage @ goal
+            size = np.linalg.norm(passage, axis=1)
+            some = np.flatnonzero(size >= least)
             # a passage with little in common with any item is not close to one, however short it is
-            near /= np.maximum(np.linalg.norm(passage, axis=1)[:, None], 0.6 * length)
+            near = passage[some] @ goal / np.maximum(size[some, None], SHORTEST * length)
             best: dict[tuple[int, int], tuple[float, float]] = {}
-            for at, item in zip(*np.nonzero(near >= cosine), strict=True):
+            for k, item in zip(*np.nonzero(near >= cosine), strict=True):
+                at = some[k]
                 row = int(np.searchsorted(first, at, side="right")) - 1
                 want = items.words[item]
                 start = found.edges[row] + (at - first[row]) * STEP
@@ -197,7 +212,7 @@ def _search(items: Items, words: np.ndarray, cosine: float):
                 share = in_order(want, text) / len(want)
                 if share >= IN_ORDER and np.isin(items.answers[item], text).mean() >= ANSWER:
                     key = (row, int(item))
-                    best[key] = max(best.get(key, (0.0, 0.0)), (share, float(near[at, item])))
+                    best[key] = max(best.get(key, (0.0, 0.0)), (share, float(near[k, item])))
             rows = pa.array([row for row, _ in best], pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row").take(rows), batch.column("doc_id").take(rows)]

@@ -21,6 +21,8 @@ SHARDS = 8
 SEED = 17
 #: Text bytes that a bucket holds on average.
 BUCKET_BYTES = 16 << 20
+#: Most buckets whose sizes are sent to every task; beyond that they are joined by a shuffle.
+BROADCAST_BUCKETS = 100_000
 
 
 def shard_of(doc_id: Column, shards: int, seed: int = SEED) -> Column:
@@ -63,5 +65,7 @@ def write_shards(spark: SparkSession, docs: DataFrame, shards: int = SHARDS, see
         .sortWithinPartitions("bucket", "doc_id", F.xxhash64("text"))
         .mapInArrow(shuffle, docs.schema.add("slot", "long"))
     )
-    placed = mixed.join(F.broadcast(sizes), "bucket").withColumn("slot", F.col("slot") + F.col("before")).drop("before")
+    if shards * buckets <= BROADCAST_BUCKETS:
+        sizes = F.broadcast(sizes)
+    placed = mixed.join(sizes, "bucket").withColumn("slot", F.col("slot") + F.col("before")).drop("before")
     return publish(spark, placed, "shards", partition_by=["shard"])
