@@ -9,10 +9,8 @@ snapshot.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aerocase.operators import entries as ent
-from aerocase.operators import ingest
 from aerocase.plans.reference_views import LABEL_RTS, TYPED_DOSSIERS, TYPED_MESSAGES
 from aerocase.plans.tables import CaseTables
 from aerocase.session import publish
