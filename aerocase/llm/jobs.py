@@ -59,8 +59,8 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document: counts and a digest of the open ones, and all spans."""
     found = secrets.find_secrets(scan_table(spark, folder, "documents").select("doc_id", "text"))
     listed = lambda c: F.array_join(F.transform(c, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("plain", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in secrets.KINDS]
-    return found.select("doc_id", *counts, F.sha2(listed("plain"), 256).alias("base_sha256"), listed("secrets").alias("spans"))
+    count = lambda kind: F.size(F.filter("plain", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, secrets.KINDS), F.sha2(listed("plain"), 256).alias("base_sha256"), listed("secrets").alias("spans"))
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
