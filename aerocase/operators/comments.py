@@ -287,7 +287,7 @@ def _append(old: Column, new: Column) -> Column:
 def append_comments(logs: DataFrame, posts: DataFrame, owner: str = "dossier_id") -> DataFrame:
     """Append posts (mentions resolved) to their cases' logs, in ``seq`` order.
 
-    Also stamps the latest post time of each code. Posts to unknown cases
+    Returns the whole logs and the latest post time of each code. Posts to unknown cases
     are dropped; the log of a case without posts is unchanged.
     """
     item = F.concat_ws(".", F.col("ts_ms").cast("string"), F.col("user_id"), F.col("code"), F.col("body"))
@@ -297,10 +297,7 @@ def append_comments(logs: DataFrame, posts: DataFrame, owner: str = "dossier_id"
           for code, col in CODE_COLUMNS.items()],
     )
     j = logs.join(per_case, owner, "left")
-    return j.select(
-        owner, _append(F.col("comments"), F.col("_new")).alias("comments"),
-        *[F.col(f"last_{col}") for col in CODE_COLUMNS.values()],
-    )
+    return j.withColumn("comments", _append(F.col("comments"), F.col("_new"))).drop("_new")
 
 
 def fan_out_linked_comments(logs: DataFrame, posts: DataFrame, owner: str = "dossier_id") -> DataFrame:
@@ -314,7 +311,7 @@ def fan_out_linked_comments(logs: DataFrame, posts: DataFrame, owner: str = "dos
         ordered_texts(F.struct("seq", "_tpos"), item).alias("_new")
     )
     j = logs.join(received, owner, "left")
-    return j.select(owner, _append(F.col("linked_comments"), F.col("_new")).alias("linked_comments"))
+    return j.withColumn("linked_comments", _append(F.col("linked_comments"), F.col("_new"))).drop("_new")
 
 
 def append_team_feed(teams: DataFrame, posts: DataFrame, case_airlines: DataFrame,
@@ -334,4 +331,4 @@ def append_team_feed(teams: DataFrame, posts: DataFrame, case_airlines: DataFram
     item = F.concat_ws("%*", F.col("ts_ms").cast("string"), F.col(owner), F.col("user_id"), F.col("code"), F.col("body"))
     per_team = routed.groupBy("team_id").agg(ordered_texts(F.col("seq"), item).alias("_new"))
     kept = F.filter(F.coalesce(F.col("comments"), F.array().cast("array<string>")), lambda x: x.isNotNull() & (x != ""))
-    return teams.join(per_team, "team_id", "left").select("team_id", _append(kept, F.col("_new")).alias("comments"))
+    return teams.join(per_team, "team_id", "left").withColumn("comments", _append(kept, F.col("_new"))).drop("_new")

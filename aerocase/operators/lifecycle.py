@@ -9,16 +9,21 @@ ESCALATION_TYPES = ["Customer", "Internal", "Parts"]
 
 
 def case_events(actions: DataFrame, edits: DataFrame) -> DataFrame:
-    """One event stream: rep actions and case edits as ``(dossier_id, at, seq, kind, ...)``."""
+    """One event stream: rep actions and case edits as ``(dossier_id, at, seq, kind, ...)``.
+
+    An edit that raises escalations gives a further row for each; ``logged`` marks the rows
+    that stand for one entry of a log.
+    """
     a = actions.where(F.col("dossier_id").isNotNull()).select(
         "dossier_id", F.col("action_time").alias("at"), "seq", "kind", "escalation_type",
-        F.lit(None).cast("string").alias("tr_status"),
+        F.lit(None).cast("string").alias("tr_status"), F.lit(True).alias("logged"),
     )
     e = edits.where(F.col("dossier_id").isNotNull())
     edit_rows = e.select(
         "dossier_id", F.col("edited_at").alias("at"), "seq", F.lit("edit").alias("kind"),
         F.lit(None).cast("string").alias("escalation_type"),
         F.when(F.col("tr_status").isNotNull() & (F.col("tr_status") != "None"), F.col("tr_status")).alias("tr_status"),
+        F.lit(True).alias("logged"),
     )
     raises = e.select(
         "dossier_id", F.col("edited_at").alias("at"), "seq", F.lit("escalate").alias("kind"),
@@ -32,7 +37,7 @@ def case_events(actions: DataFrame, edits: DataFrame) -> DataFrame:
                 lambda x: x.isNotNull(),
             )
         ).alias("escalation_type"),
-        F.lit(None).cast("string").alias("tr_status"),
+        F.lit(None).cast("string").alias("tr_status"), F.lit(False).alias("logged"),
     )
     return a.unionByName(edit_rows).unionByName(raises)
 
@@ -43,8 +48,8 @@ def case_lifecycle_state(events: DataFrame) -> DataFrame:
     The request status is the last one an edit set; an escalation type is
     open when its last event raised it (not closed or undone). States:
     ``completed`` (status Completed), ``escalated`` (an escalation open),
-    ``awaiting_customer`` (status At Customer), ``in_work`` (any activity)
-    or ``new``. Every fact is a ``max_by`` over the event order, which
+    ``awaiting_customer`` (status At Customer) or ``in_work`` (any other
+    activity). ``events`` counts log entries. Every fact is a ``max_by`` over the event order, which
     aggregates partially, so a very active case never sits in one task.
     """
     order = F.struct("at", "seq")
@@ -61,7 +66,7 @@ def case_lifecycle_state(events: DataFrame) -> DataFrame:
     ]
     facts = events.groupBy("dossier_id").agg(
         F.max_by("tr_status", F.when(F.col("tr_status").isNotNull(), order)).alias("request_status"),
-        F.count(F.lit(1)).alias("events"),
+        F.count_if("logged").alias("events"),
         F.max("at").alias("last_event_at"),
         *esc_aggs,
     )
@@ -70,8 +75,7 @@ def case_lifecycle_state(events: DataFrame) -> DataFrame:
         F.when(F.col("request_status") == "Completed", F.lit("completed"))
         .when(open_count > 0, F.lit("escalated"))
         .when(F.col("request_status") == "At Customer", F.lit("awaiting_customer"))
-        .when(F.col("events") > 0, F.lit("in_work"))
-        .otherwise(F.lit("new"))
+        .otherwise(F.lit("in_work"))
     )
     return facts.select(
         "dossier_id", state.alias("lifecycle_state"), "request_status", open_count.alias("open_escalations"),

@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerocase.operators import entries as ent
+from aerocase.operators import ingest
 from aerocase.plans.reference_views import LABEL_RTS, TYPED_DOSSIERS, TYPED_MESSAGES
 from aerocase.plans.tables import CaseTables
 from aerocase.session import publish
+from aerocase.sources import layouts
 
 
 def ingest_dossier_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -34,6 +36,21 @@ def ingest_link_feed(spark: SparkSession, root: str) -> DataFrame:
     return publish(spark, t.typed_links, "bronze_dossier_links")
 
 
+def ingest_dossier_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """Type the dossier metadata export into its bronze table."""
+    t = CaseTables(spark, root)
+    typed = ingest.ingest_dossier_metadata(t.feed("metadata_feed", layouts.DOSSIER_METADATA))
+    return publish(spark, typed, "bronze_dossier_metadata")
+
+
+def dossier_interruptions(spark: SparkSession, root: str) -> DataFrame:
+    """Publish interruption, post-treatment and company facts of the dossiers; return the interruptions."""
+    parts = ingest.split_dossier_metadata(ingest_dossier_metadata(spark, root))
+    publish(spark, parts["post_treatments"], "dossier_post_treatments")
+    publish(spark, parts["companies"], "requestor_companies")
+    return publish(spark, parts["interruptions"], "dossier_interruptions")
+
+
 def current_dossiers(spark: SparkSession, root: str) -> DataFrame:
     """Merge every dossier export into one current row per dossier.
 

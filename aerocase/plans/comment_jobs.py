@@ -124,20 +124,23 @@ def _posts(t: CaseTables) -> DataFrame:
 def append_case_comments(spark: SparkSession, root: str) -> DataFrame:
     """Publish the next case log snapshot with posted comments appended."""
     t = CaseTables(spark, root)
-    return publish(spark, cm.append_comments(_logs(t), _posts(t)), "case_logs")
+    logs = publish(spark, cm.append_comments(_logs(t), _posts(t)), "case_logs")
+    return logs.select("dossier_id", "comments", "last_parts", "last_technical", "last_customer_support")
 
 
 def fan_out_linked_comments(spark: SparkSession, root: str) -> DataFrame:
     """Publish the next case log snapshot with linked posts copied to their targets."""
     t = CaseTables(spark, root)
-    return publish(spark, cm.fan_out_linked_comments(_logs(t), _posts(t)), "case_linked_logs")
+    logs = publish(spark, cm.fan_out_linked_comments(_logs(t), _posts(t)), "case_logs")
+    return logs.select("dossier_id", "linked_comments")
 
 
 def append_team_feed(spark: SparkSession, root: str) -> DataFrame:
     """Publish the next team snapshot with each post copied to its airline's team feed."""
     t = CaseTables(spark, root)
     airlines = alias_operator_codes(t.current).select("dossier_id", "operator_code_icao")
-    return publish(spark, cm.append_team_feed(t.table("teams"), _posts(t), airlines), "team_feeds")
+    teams = publish(spark, cm.append_team_feed(t.table("teams"), _posts(t), airlines), "teams")
+    return teams.select("team_id", "comments")
 
 
 # Valid case comments, one row per item, in DuckDB SQL.

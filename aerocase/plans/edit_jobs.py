@@ -84,11 +84,14 @@ def escalation_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clear_escalations(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the escalation log after close and undo requests, and the reset entries."""
+    """Publish the escalation log after close and undo requests, and the escalated entries reset."""
     t = CaseTables(spark, root)
     requests = ed.escalation_requests(t.table("user_actions"))
     log = publish(spark, ed.clear_escalations(t.table("escalation_log"), requests), "escalation_log")
-    publish(spark, ed.reset_escalations(t.entries(with_aircraft_rts=False), requests), "case_entries")
+    entries = t.entries()
+    raised = ed.raise_escalations(entries, _edits(t, entries))
+    raised = raised.drop(*[c for c in raised.columns if c.startswith("_raised_")])
+    publish(spark, ed.reset_escalations(raised, requests), "case_entries")
     return log
 
 
@@ -106,8 +109,7 @@ def delete_cases(spark: SparkSession, root: str) -> DataFrame:
     """Publish the next entries snapshot without cancelled cases."""
     t = CaseTables(spark, root)
     keys = t.current.where(F.col("dossier_status") == "CANCELLED").select("dossier_id")
-    out = ed.delete_cases(t.current.select("dossier_id", "dossier_status"), keys)
-    return publish(spark, out, "case_entries")
+    return publish(spark, ed.delete_cases(t.entries(), keys), "case_entries").select("dossier_id", "dossier_status")
 
 
 def _queue(t: CaseTables) -> DataFrame:
@@ -184,8 +186,7 @@ def replay_staged_actions(spark: SparkSession, root: str) -> DataFrame:
     )
     posts = cm.resolve_mentions(cm.comment_posts(queued_comments), users, keys=("seq",))
     logs = cm.append_comments(t.table("case_logs"), posts)
-    linked = cm.fan_out_linked_comments(t.table("case_logs"), posts)
-    publish(spark, logs.join(linked, "dossier_id"), "case_logs")
+    publish(spark, cm.fan_out_linked_comments(logs, posts), "case_logs")
     entries = t.entries()
     queued_edits = t.table("case_edits").join(queue.where(F.col("kind") == "edit").select("seq"), "seq", "left_semi")
     out, teams, new_log = _full_action(t, entries, ed.edits_of_entries(entries, queued_edits))

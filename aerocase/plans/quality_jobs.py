@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,15 +79,27 @@ def legacy_dossier_layout(spark: SparkSession, root: str) -> DataFrame:
     return ingest.to_legacy_layout(ingest.to_legacy_layout(typed))
 
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = f"{shared_dir(spark)}/streams/{name}-{uuid.uuid4().hex}"
+def legacy_message_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the message and approval tables in the legacy layout; return the messages."""
+    t = CaseTables(spark, root)
+    approvals = ingest.to_legacy_layout(t.table("approval_feed"), ingest.LEGACY_APPROVAL_NAMES, {})
+    publish(spark, approvals, "legacy_approvals")
+    messages = ingest.to_legacy_layout(
+        t.typed_messages, ingest.LEGACY_MESSAGE_NAMES, ingest.LEGACY_MESSAGE_TIMES, key="message_id"
+    )
+    return publish(spark, messages, "legacy_messages")
+
+
+def _stream_dirs(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
+    """Table and checkpoint of the stream that follows ``root``: the same in every run, so it resumes."""
+    base = f"{shared_dir(spark)}/streams/{name}-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
     return f"{base}/table", f"{base}/checkpoint"
 
 
 def stream_dossier_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Stream the dossier exports of a folder into a current table; return the table."""
     CaseTables(spark, root)
-    table, checkpoint = _stream_dirs(spark, "current_dossiers")
+    table, checkpoint = _stream_dirs(spark, "current_dossiers", root)
     q = upserts.stream_dossier_upsert(spark, root, table, checkpoint)
     q.awaitTermination()
     return upserts.read_current(spark, table)
@@ -96,7 +108,7 @@ def stream_dossier_upsert(spark: SparkSession, root: str) -> DataFrame:
 def stream_message_dedupe(spark: SparkSession, root: str) -> DataFrame:
     """Stream the message exports of a folder into a deduplicated message table."""
     CaseTables(spark, root)
-    table, checkpoint = _stream_dirs(spark, "messages")
+    table, checkpoint = _stream_dirs(spark, "messages", root)
     q = upserts.stream_message_dedupe(spark, root, table, checkpoint)
     q.awaitTermination()
     return upserts.read_current(spark, table)

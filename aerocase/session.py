@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,14 +49,31 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def committed(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the complete tables written under ``folder``, sorted."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path(folder)):
+        return []
+    found = [status.getPath() for status in fs.listStatus(path(folder))]
+    return sorted(p.getName() for p in found if fs.exists(path(p, "_SUCCESS")))
+
+
+def read_published(spark: SparkSession, name: str) -> DataFrame | None:
+    """The newest complete snapshot of table ``name``, or None before the first."""
+    folder = f"{shared_dir(spark)}/tables/{name}"
+    snapshots = committed(spark, folder)
+    return spark.read.parquet(f"{folder}/{snapshots[-1]}") if snapshots else None
+
+
 def publish(spark: SparkSession, df: DataFrame, name: str, partition_by=None) -> DataFrame:
     """Write ``df`` as a new snapshot of table ``name`` and return it re-read.
 
-    Each run writes a fresh folder, so a snapshot is never overwritten while
-    a reader still scans it; re-reading cuts the lineage, so downstream work
+    Each run writes a fresh folder named by its time, so ``read_published`` finds the newest
+    and a snapshot is never overwritten while a reader still scans it; re-reading cuts the lineage, so downstream work
     survives lost executors without recomputing the whole plan.
     """
-    path = f"{shared_dir(spark)}/tables/{name}/snapshot-{uuid.uuid4().hex}"
+    path = f"{shared_dir(spark)}/tables/{name}/snapshot-{time.time_ns():020d}-{uuid.uuid4().hex}"
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

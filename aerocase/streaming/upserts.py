@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocase.operators import ingest
+from aerocase.session import committed
 from aerocase.sources import layouts
 from aerocase.sources.scan import layout_schema
 
@@ -25,18 +26,9 @@ _VERSION = re.compile(r"^v=(\d+)$")
 
 
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Versions written under ``table``, through the Hadoop file system of the session."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(table)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for status in fs.listStatus(hpath):
-        m = _VERSION.match(status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
+    """Versions written under ``table``."""
+    found = map(_VERSION.match, committed(spark, table))
+    return sorted(int(m.group(1)) for m in found if m)
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame | None:
