@@ -2,7 +2,7 @@
 
 Every text is the first layer of a worklist. A layer is scanned for secrets, and whatever it
 holds in URL, backslash, base64 or compressed form is decoded into further layers, until none
-is new. A layer remembers where each of its characters stands in the original text, so a
+is new at its place. A layer remembers where each of its characters stands in the original text, so a
 secret found deep inside is reported as the span that encodes it.
 """
 
@@ -48,6 +48,11 @@ class Layer:
     starts: np.ndarray
     ends: np.ndarray
 
+    @property
+    def key(self) -> tuple[str, int, int]:
+        """The text and the original span it was decoded from: the same text can be hidden at several places."""
+        return self.text, int(self.starts[0]), int(self.ends[-1])
+
 
 def scan(text: str) -> list[tuple[int, int, int]]:
     """Secrets that stand in ``text`` as they are: start, kind (its place in KINDS), end."""
@@ -148,14 +153,14 @@ def find(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, in
     plain = scan(text)
     if not _ESCAPED.search(text) and not _BASE64.search(text):
         return plain, plain
-    every, seen = set(plain), {text}
     place = np.arange(len(text))
     work = [Layer(text, place, place + 1)]
+    every, seen = set(plain), {work[0].key}
     while work:
         layer = work.pop()
         for inner in (_unescaped(layer), *_unpacked(layer)):
-            if inner and inner.text not in seen:
-                seen.add(inner.text)
+            if inner and inner.key not in seen:
+                seen.add(inner.key)
                 every |= {(int(inner.starts[a]), kind, int(inner.ends[b - 1])) for a, kind, b in scan(inner.text)}
                 work.append(inner)
     return plain, sorted(every)
