@@ -212,8 +212,9 @@ def group_near_copies(spark: SparkSession, docs: DataFrame, width: int = 5, simi
         spark,
         scanned.filter("n_shingles > 0")
         .groupBy("n_shingles", "p", "q")
-        .agg(F.min_by(F.struct("row", "signature"), F.struct("doc_id", "row")).alias("one"))
-        .select("n_shingles", "p", "q", "one.*", F.monotonically_increasing_id().alias("set")),
+        # the smallest id apart from the row that stands for the set, whose id can be null
+        .agg(F.min_by(F.struct("row", "signature"), F.struct("doc_id", "row")).alias("one"), F.min("doc_id").alias("lowest"))
+        .select("n_shingles", "p", "q", "one.*", "lowest", F.monotonically_increasing_id().alias("set")),
         "shingle_set_list",
     )
     postings = publish(spark, _postings(sets, MATCHES), "signature_postings")
@@ -234,8 +235,8 @@ def group_near_copies(spark: SparkSession, docs: DataFrame, width: int = 5, simi
     links = _confirmed(families, docs, sets, width, similarity)
 
     groups = connected_groups(spark, links)
-    named = sets.join(groups, F.col("set") == F.col("id"), "left").select("n_shingles", "p", "q", "row", F.coalesce("root", "set").alias("root"))
-    lowest = named.groupBy("root").agg(F.min("row.id").alias("component_id"))
+    named = sets.join(groups, F.col("set") == F.col("id"), "left").select("n_shingles", "p", "q", "lowest", F.coalesce("root", "set").alias("root"))
+    lowest = named.groupBy("root").agg(F.min("lowest").alias("component_id"))
     named = named.join(lowest, "root").select(F.struct("n_shingles", "p", "q").alias("alike"), "component_id")
     return (
         scanned.withColumn("alike", alike)

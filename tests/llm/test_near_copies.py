@@ -55,5 +55,14 @@ def test_groups_match_all_pairs(spark, width):
     assert all(x.kept == (x.doc_id == x.component_id) for x in got)
 
 
+def test_copies_without_id(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = [(None, text), (7, text), (4, text.upper()), (None, text + " more"), (9, text + " more"), (None, "alone"), (None, None)]
+    got = group_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((x.doc_id or 0, x.n_shingles, x.component_id or 0, x.kept) for x in got) == [
+        (0, 0, 0, True), (0, 1, 0, True), (0, 36, 4, False), (0, 37, 4, False), (4, 36, 4, True), (7, 36, 4, False), (9, 37, 4, False)
+    ]
+
+
 def test_empty_table(spark):
     assert group_near_copies(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
