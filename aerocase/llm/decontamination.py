@@ -37,6 +37,8 @@ IN_ORDER, ANSWER = 0.7, 0.5
 FILLING = 0.002
 #: Items with fewer words are not searched: they occur by chance.
 LEAST_WORDS = 8
+#: Distinct words of an item, its rarest, that always tell, however often the benchmark has them.
+LEAST_TELLING = 8
 #: Text bytes of the items that are searched together; a larger benchmark takes more passes.
 BLOCK_BYTES = 200_000
 
@@ -45,15 +47,19 @@ BLOCK_BYTES = 200_000
 class Items:
     """Benchmark items of one block: ids, words as places in the sorted vocabulary, answers.
 
-    ``telling`` marks the words that vectors are made of, not those that fill every text. It has
-    one more place, for words outside the vocabulary.
+    Items with the same words and answer stand as one with several ids. ``pieces`` are the words
+    that an item is searched by; those of item k begin at
+    ``first[k]``. ``telling`` marks the words that vectors are made of, not those that fill every
+    text. It has one more place, for words outside the vocabulary.
     """
 
-    ids: list
+    ids: list[list]
     vocabulary: np.ndarray
     telling: np.ndarray
     words: list[np.ndarray]
     answers: list[np.ndarray]
+    pieces: list[np.ndarray]
+    first: np.ndarray
 
     @classmethod
     def read(cls, rows: list) -> Items:
@@ -62,13 +68,23 @@ class Items:
             return [found.hashes[a:b] for a, b in zip(found.edges, found.edges[1:])]
 
         last = [([p for p in re.split(r"[.?!\n]+", r.text or "") if p.strip()] or [""])[-1] for r in rows]
-        words, answers = split([r.text for r in rows]), split(last)
-        kept = [k for k, w in enumerate(words) if len(w) >= LEAST_WORDS]
-        vocabulary = np.unique(np.concatenate([words[k] for k in kept])) if kept else np.zeros(0, np.uint64)
-        place = lambda w: np.searchsorted(vocabulary, w)
-        counts = np.bincount(place(np.concatenate([words[k] for k in kept])), minlength=len(vocabulary)) if kept else np.zeros(0)
+        distinct: dict[tuple[bytes, bytes], tuple[np.ndarray, np.ndarray, list]] = {}
+        for row, words, answer in zip(rows, split([r.text for r in rows]), split(last), strict=True):
+            distinct.setdefault((words.tobytes(), answer.tobytes()), (words, answer, []))[2].append(row.item_id)
+        kept = [k for k in distinct.values() if len(k[0]) >= LEAST_WORDS]
+        every = np.concatenate([k[0] for k in kept]) if kept else np.zeros(0, np.uint64)
+        vocabulary, counts = np.unique(every, return_counts=True)
         telling = np.append(counts <= max(3, FILLING * counts.sum()), False)
-        return cls([rows[k].item_id for k in kept], vocabulary, telling, [place(words[k]) for k in kept], [np.unique(place(answers[k])) for k in kept])
+        words = [np.searchsorted(vocabulary, k[0]) for k in kept]
+        pieces, first = [], []
+        for item in words:
+            first.append(len(pieces))
+            pieces.append(item)
+        for piece in pieces:
+            own = np.unique(piece)
+            telling[own[counts[own] <= np.sort(counts[own])[:LEAST_TELLING][-1]]] = True
+        answers = [np.unique(np.searchsorted(vocabulary, k[1])) for k in kept]
+        return cls([k[2] for k in kept], vocabulary, telling, words, answers, pieces, np.array(first, np.int64))
 
     def places(self, hashes: np.ndarray) -> np.ndarray:
         """Each word's place in the vocabulary, or -1."""
@@ -126,8 +142,8 @@ def latent_space(docs: DataFrame, items: Items, rank: int) -> np.ndarray | None:
     rarity[~items.telling[:-1]] = 0
     corpus = rarity[:, None] * found[size + 1 :].reshape(size, rank)
     test = test / np.where(rarity, rarity, np.inf)[:, None]
-    own = np.zeros((len(items.words), size))
-    for k, words in enumerate(items.words):
+    own = np.zeros((len(items.pieces), size))
+    for k, words in enumerate(items.pieces):
         np.add.at(own[k], words, rarity[words])
     own /= np.maximum(np.linalg.norm(own, axis=1, keepdims=True), 1e-9)
     own = own.T @ (own @ test)
@@ -168,7 +184,7 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, rank:
     blocks = -(-size // BLOCK_BYTES)
     kind = "row struct<id: bigint, print: bigint>, doc_id bigint, item_id bigint, cosine double, in_order double"
     every = [spark.createDataFrame([], kind)]
-    items_by_block = benchmark.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(max(blocks, 1))))
+    items_by_block = benchmark.withColumn("block", F.pmod(F.xxhash64("text"), F.lit(max(blocks, 1))))
     for block in range(blocks):
         items = Items.read(items_by_block.filter(F.col("block") == block).select("item_id", "text").collect())
         words = latent_space(docs, items, rank) if items.ids else None
@@ -180,8 +196,20 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, rank:
     return out
 
 
+def _found(batch: pa.RecordBatch, best: dict[tuple[int, int], tuple[float, float]], ids: list[list]) -> pa.RecordBatch:
+    """A row for each id of the items in ``best``: (row, item) to the share in order and the cosine."""
+    every = [(row, one, *best[row, item]) for row, item in best for one in ids[item]]
+    row, one, share, near = zip(*every, strict=True) if every else ((), (), (), ())
+    rows = pa.array(row, pa.int64())
+    return pa.RecordBatch.from_arrays(
+        [batch.column("row").take(rows), batch.column("doc_id").take(rows)]
+        + [pa.array(one, pa.int64()), pa.array(near, pa.float64()), pa.array(share, pa.float64())],
+        ["row", "doc_id", "item_id", "cosine", "in_order"],
+    )
+
+
 def _search(items: Items, words: np.ndarray, cosine: float):
-    goal = np.stack([words[w].sum(0) for w in items.words])
+    goal = np.stack([words[w].sum(0) for w in items.pieces])
     length = np.maximum(np.linalg.norm(goal, axis=1), 1e-9)
     least = SHORTEST * cosine * length.min()
     goal = (goal / length[:, None]).T
@@ -202,6 +230,7 @@ def _search(items: Items, words: np.ndarray, cosine: float):
             some = np.flatnonzero(size >= least)
             # a passage with little in common with any item is not close to one, however short it is
             near = passage[some] @ goal / np.maximum(size[some, None], SHORTEST * length)
+            near = np.maximum.reduceat(near, items.first, axis=1)
             best: dict[tuple[int, int], tuple[float, float]] = {}
             for k, item in zip(*np.nonzero(near >= cosine), strict=True):
                 at = some[k]
@@ -213,12 +242,6 @@ def _search(items: Items, words: np.ndarray, cosine: float):
                 if share >= IN_ORDER and np.isin(items.answers[item], text).mean() >= ANSWER:
                     key = (row, int(item))
                     best[key] = max(best.get(key, (0.0, 0.0)), (share, float(near[k, item])))
-            rows = pa.array([row for row, _ in best], pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row").take(rows), batch.column("doc_id").take(rows)]
-                + [pa.array([items.ids[k] for _, k in best], pa.int64())]
-                + [pa.array([v[k] for v in best.values()], pa.float64()) for k in (1, 0)],
-                ["row", "doc_id", "item_id", "cosine", "in_order"],
-            )
+            yield _found(batch, best, items.ids)
 
     return run

@@ -43,3 +43,20 @@ def test_reworded_and_odd_rows(spark, medium):
     assert len(planted & got) >= 0.9 * len(planted)
     assert dc.find_leaks(spark, made.limit(0), items).count() == 0
     assert dc.find_leaks(spark, made, items.limit(0)).count() == 0
+
+
+def leaks(spark, docs, items):
+    docs, items = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    return sorted((x.doc_id, x.item_id) for x in dc.find_leaks(spark, docs, items).collect())
+
+
+def some_words(seed, n, kinds=5000):
+    r = random.Random(seed)
+    return " ".join(f"w{r.randrange(kinds)}" for _ in range(n))
+
+
+def test_repeated_items(spark):
+    text = some_words(1, 30)
+    items = [(k, text) for k in range(5)] + [(5 + k, f"{some_words(2, 30)} v{k}") for k in range(5)] + [(10, some_words(3, 40))]
+    docs = [(1, f"{some_words(4, 60)} {text}"), (2, f"{some_words(2, 30)} v3"), (3, some_words(5, 90))]
+    assert leaks(spark, docs, items) == [(1, k) for k in range(5)] + [(2, 5 + k) for k in range(5)]
