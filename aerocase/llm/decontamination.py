@@ -6,6 +6,8 @@ dozen dimensions for them: one pass over the corpus multiplies its passage matri
 matrix (each task sums its share), and the small rest is solved at once. In a second pass every
 passage is compared with all items in this space. Candidates must then hold most of the item's
 words in order (longest common subsequence) and the words of its answer, its last sentence.
+An item longer than a passage is also searched by its pieces, and the words of the whole item
+are then checked.
 """
 
 from __future__ import annotations
@@ -48,7 +50,7 @@ class Items:
     """Benchmark items of one block: ids, words as places in the sorted vocabulary, answers.
 
     Items with the same words and answer stand as one with several ids. ``pieces`` are the words
-    that an item is searched by; those of item k begin at
+    of each item and, if it is longer than a passage, of its parts; those of item k begin at
     ``first[k]``. ``telling`` marks the words that vectors are made of, not those that fill every
     text. It has one more place, for words outside the vocabulary.
     """
@@ -79,7 +81,8 @@ class Items:
         pieces, first = [], []
         for item in words:
             first.append(len(pieces))
-            pieces.append(item)
+            parts = -(-len(item) // (STEP * STEPS))
+            pieces += [item, *(np.array_split(item, parts) if parts > 1 else [])]
         for piece in pieces:
             own = np.unique(piece)
             telling[own[counts[own] <= np.sort(counts[own])[:LEAST_TELLING][-1]]] = True

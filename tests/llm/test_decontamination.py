@@ -55,6 +55,12 @@ def some_words(seed, n, kinds=5000):
     return " ".join(f"w{r.randrange(kinds)}" for _ in range(n))
 
 
+def test_long_items(spark):
+    items = [(k, some_words(k, n)) for k, n in enumerate((30, 300, 1500))]
+    docs = [(k, f"{some_words(50 + k, 100)} {text} {some_words(90 + k, 70)}") for k, text in items]
+    assert leaks(spark, docs + [(9, some_words(99, 2000))], items) == [(0, 0), (1, 1), (2, 2)]
+
+
 def test_repeated_items(spark):
     text = some_words(1, 30)
     items = [(k, text) for k in range(5)] + [(5 + k, f"{some_words(2, 30)} v{k}") for k in range(5)] + [(10, some_words(3, 40))]
