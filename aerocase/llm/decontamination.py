@@ -7,7 +7,7 @@ matrix (each task sums its share), and the small rest is solved at once. In a se
 passage is compared with all items in this space. Candidates must then hold most of the item's
 words in order (longest common subsequence) and the words of its answer, its last sentence.
 An item longer than a passage is also searched by its pieces, and the words of the whole item
-are then checked.
+are then checked. Very short items have too few words for this and are searched word for word.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ SHORTEST = 0.6
 IN_ORDER, ANSWER = 0.7, 0.5
 #: Share of the benchmark's words above which a word only fills texts.
 FILLING = 0.002
-#: Items with fewer words are not searched: they occur by chance.
+#: Items with fewer words must occur word for word.
 LEAST_WORDS = 8
 #: Distinct words of an item, its rarest, that always tell, however often the benchmark has them.
 LEAST_TELLING = 8
@@ -52,7 +52,8 @@ class Items:
     Items with the same words and answer stand as one with several ids. ``pieces`` are the words
     of each item and, if it is longer than a passage, of its parts; those of item k begin at
     ``first[k]``. ``telling`` marks the words that vectors are made of, not those that fill every
-    text. It has one more place, for words outside the vocabulary.
+    text. It has one more place, for words outside the vocabulary. ``short`` has the word hashes
+    and ids of items that are too short for a vector.
     """
 
     ids: list[list]
@@ -62,6 +63,7 @@ class Items:
     answers: list[np.ndarray]
     pieces: list[np.ndarray]
     first: np.ndarray
+    short: list[tuple[np.ndarray, list]]
 
     @classmethod
     def read(cls, rows: list) -> Items:
@@ -74,6 +76,7 @@ class Items:
         for row, words, answer in zip(rows, split([r.text for r in rows]), split(last), strict=True):
             distinct.setdefault((words.tobytes(), answer.tobytes()), (words, answer, []))[2].append(row.item_id)
         kept = [k for k in distinct.values() if len(k[0]) >= LEAST_WORDS]
+        short = [(words, ids) for words, _, ids in distinct.values() if 0 < len(words) < LEAST_WORDS]
         every = np.concatenate([k[0] for k in kept]) if kept else np.zeros(0, np.uint64)
         vocabulary, counts = np.unique(every, return_counts=True)
         telling = np.append(counts <= max(3, FILLING * counts.sum()), False)
@@ -87,7 +90,7 @@ class Items:
             own = np.unique(piece)
             telling[own[counts[own] <= np.sort(counts[own])[:LEAST_TELLING][-1]]] = True
         answers = [np.unique(np.searchsorted(vocabulary, k[1])) for k in kept]
-        return cls([k[2] for k in kept], vocabulary, telling, words, answers, pieces, np.array(first, np.int64))
+        return cls([k[2] for k in kept], vocabulary, telling, words, answers, pieces, np.array(first, np.int64), short)
 
     def places(self, hashes: np.ndarray) -> np.ndarray:
         """Each word's place in the vocabulary, or -1."""
@@ -178,9 +181,10 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, rank:
     ``item_id``, ``cosine`` and ``in_order`` (share of the item's words found in order). Documents
     without one are absent.
 
-    Null and empty texts hold nothing; repeated rows are reported each; items that are null or
-    have fewer than ``LEAST_WORDS`` words are not searched. An empty table on either side gives
-    an empty result. Other columns are ignored.
+    Null and empty texts hold nothing; repeated rows are reported each; items without words are
+    not searched. Items with fewer than ``LEAST_WORDS`` words are found only word for word, in
+    any text that has them. An empty table on either side gives an empty result. Other columns
+    are ignored.
     """
     docs = texts.corpus(docs)
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -188,11 +192,15 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, rank:
     kind = "row struct<id: bigint, print: bigint>, doc_id bigint, item_id bigint, cosine double, in_order double"
     every = [spark.createDataFrame([], kind)]
     items_by_block = benchmark.withColumn("block", F.pmod(F.xxhash64("text"), F.lit(max(blocks, 1))))
+    short = []
     for block in range(blocks):
         items = Items.read(items_by_block.filter(F.col("block") == block).select("item_id", "text").collect())
+        short += items.short
         words = latent_space(docs, items, rank) if items.ids else None
         if words is not None:
             every.append(publish(spark, docs.mapInArrow(_search(items, words, cosine), kind), "leaks"))
+    if short:
+        every.append(publish(spark, docs.mapInArrow(_search_short(short), kind), "short_leaks"))
     out = every[-1]
     for part in every[:-1]:
         out = out.unionAll(part)
@@ -211,6 +219,30 @@ def _found(batch: pa.RecordBatch, best: dict[tuple[int, int], tuple[float, float
     )
 
 
+def _search_short(short: list[tuple[np.ndarray, list]]):
+    """Search for items by the exact sequence of all their words."""
+    ids = [one for _, one in short]
+    by_length = {}
+    for n in {len(words) for words, _ in short}:
+        items = np.array([k for k, (words, _) in enumerate(short) if len(words) == n])
+        by_length[n] = items, np.array([texts.Spans(short[k][0]).every(n)[0] for k in items])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in texts.slices(batches):
+            found = texts.words(batch.column("text"), lower=True, gaps=texts.SIGNS)
+            spans, best = texts.Spans(found.hashes), {}
+            for n, (items, wanted) in by_length.items():
+                here = spans.every(n)
+                at = np.flatnonzero(np.isin(here, wanted))
+                row = np.searchsorted(found.edges, at, side="right") - 1
+                inside = at + n <= found.edges[row + 1]
+                for k, value in set(zip(row[inside].tolist(), here[at[inside]].tolist(), strict=True)):
+                    best |= {(k, int(item)): (1.0, 1.0) for item in items[wanted == np.uint64(value)]}
+            yield _found(batch, best, ids)
+
+    return run
+
+
 def _search(items: Items, words: np.ndarray, cosine: float):
     goal = np.stack([words[w].sum(0) for w in items.pieces])
     length = np.maximum(np.linalg.norm(goal, axis=1), 1e-9)

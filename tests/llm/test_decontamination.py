@@ -66,3 +66,9 @@ def test_repeated_items(spark):
     items = [(k, text) for k in range(5)] + [(5 + k, f"{some_words(2, 30)} v{k}") for k in range(5)] + [(10, some_words(3, 40))]
     docs = [(1, f"{some_words(4, 60)} {text}"), (2, f"{some_words(2, 30)} v3"), (3, some_words(5, 90))]
     assert leaks(spark, docs, items) == [(1, k) for k in range(5)] + [(2, 5 + k) for k in range(5)]
+
+
+def test_short_items(spark):
+    items = [(1, "Who wrote Faust?"), (2, "who wrote faust"), (3, "Name the seven seas."), (4, "?"), (5, None), (6, some_words(3, 40))]
+    docs = [(1, "So: who wrote\nFaust? Goethe."), (2, "who then wrote faust"), (3, "name the seven"), (4, "seas"), (5, None), (6, "Name the seven seas")]
+    assert leaks(spark, docs, items) == [(1, 1), (1, 2), (6, 3)]
