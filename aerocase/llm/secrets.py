@@ -14,6 +14,7 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +33,16 @@ _PATTERNS = (
     (re.compile(r"[0-9a-f]{32,}"), 0, 32),
 )
 
-#: Most bytes that one compressed piece may unfold to, which bounds a task's memory.
+#: Unfolded bytes that are read at once, which bounds a task's memory. Longer data is read in
+#: pieces; each begins with the last eighth of the one before.
 UNFOLDED_BYTES = 1 << 26
+#: Characters of a line from which on wrapped base64 is expected to go on in the next line.
+WRAPPED = 60
 
 _ESCAPED = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 _UNIT = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_NEXT_LINE = re.compile(r"[ \t]*\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2})")
 
 
 @dataclass
@@ -115,37 +120,111 @@ def _unescaped(layer: Layer) -> Layer | None:
     return Layer("".join(parts), np.concatenate(starts), np.concatenate(ends))
 
 
-def _unfolded(data: bytes) -> bytes | None:
-    """Decompressed gzip or zlib data; None for anything else."""
-    if data[:2] != b"\x1f\x8b" and not (data[:1] == b"\x78" and len(data) > 1 and int.from_bytes(data[:2], "big") % 31 == 0):
-        return None
+def _packed(data: bytes) -> bool:
+    """Whether data begins like gzip or zlib data."""
+    return data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 1 and int.from_bytes(data[:2], "big") % 31 == 0)
+
+
+def _inflated(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """Decompressed data, in pieces; it ends where the data is damaged."""
+    unpack = zlib.decompressobj(47)
     try:
-        return zlib.decompressobj(47).decompress(data, UNFOLDED_BYTES)
+        for chunk in chunks:
+            while chunk or unpack.unconsumed_tail:
+                if piece := unpack.decompress(chunk, UNFOLDED_BYTES):
+                    yield piece
+                chunk = unpack.unconsumed_tail
+                if unpack.eof:  # more compressed data can follow
+                    chunk, unpack = unpack.unused_data, zlib.decompressobj(47)
+        if rest := unpack.flush():
+            yield rest
     except zlib.error:
-        return None
+        return
+
+
+def _unfolded(data: bytes) -> Iterator[bytes]:
+    """All that compressed data holds, however often it was compressed, in overlapping pieces."""
+    chunks, first, seen = iter([data]), data, set()
+    while _packed(first) and first not in seen:
+        seen.add(first)
+        chunks = _inflated(chain([first], chunks) if len(seen) > 1 else [data])
+        first = next(chunks, b"")
+    held = b""
+    for chunk in chain([first], chunks):
+        held += chunk
+        if len(held) >= UNFOLDED_BYTES:
+            yield held
+            held = held[-(UNFOLDED_BYTES // 8) :]
+    yield held
+
+
+def _whole_characters(data: bytes) -> bytes:
+    """A piece of UTF-8 data without the parts of characters at its ends."""
+    start = next((k for k in range(min(4, len(data))) if data[k] & 0xC0 != 0x80), 0)
+    last = next((k for k in range(1, min(4, len(data)) + 1) if data[-k] & 0xC0 != 0x80), 1)
+    need = 1 if data[-last] < 0xC0 else 2 if data[-last] < 0xE0 else 3 if data[-last] < 0xF0 else 4
+    return data[start : len(data) - last if need > last else len(data)]
+
+
+def _decoded(layer: Layer, lines: list[tuple[int, int]]) -> list[Layer]:
+    """The text, compressed or not, that lines of base64 hold together; none if it is not text."""
+    run = "".join(layer.text[a:b] for a, b in lines).rstrip("=").replace("-", "+").replace("_", "/")
+    if len(run) % 4 == 1:
+        return []
+    try:
+        data = base64.b64decode(run + "=" * (-len(run) % 4))
+    except binascii.Error:
+        return []
+    if _packed(data):
+        start, end = layer.starts[lines[0][0]], layer.ends[lines[-1][1] - 1]
+        found = [read[0] for piece in _unfolded(data) if piece and (read := _characters(_whole_characters(piece)))]
+        return [Layer(text, np.full(len(text), start), np.full(len(text), end)) for text in found]
+    if not (read := _characters(data)):
+        return []
+    text, edge = read  # byte k begins in character 4k/3 of the run
+    place = np.concatenate([np.arange(a, b) for a, b in lines])
+    lo, hi = place[edge[:-1] * 4 // 3], place[np.minimum(-(-edge[1:] * 4 // 3), len(place)) - 1]
+    return [Layer(text, layer.starts[lo], layer.ends[hi])]
+
+
+def _lines(text: str, first: tuple[int, int]) -> list[tuple[int, int]]:
+    """Base64 lines that can go on from the run ``first``: of one length, the last may be shorter."""
+    lines, width = [first], 0
+    while text[lines[-1][1] - 1] != "=" and (m := _NEXT_LINE.match(text, lines[-1][1])):
+        size = m.end(1) - m.start(1)
+        if width and size > width:
+            break
+        short = size < (width or first[1] - first[0])
+        # a short word within a line of prose is no base64
+        alone = m.end() == len(text) or text[m.end()] in "\r\n"
+        if short and not (alone or size >= 16 or m[1][-1] == "=" or first[1] - first[0] >= WRAPPED):
+            break
+        lines.append(m.span(1))
+        width = size
+        if short:
+            break
+    return lines
 
 
 def _unpacked(layer: Layer) -> Iterator[Layer]:
-    """A layer for each base64 run that holds text, compressed or not."""
-    for m in _BASE64.finditer(layer.text):
-        run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(run) % 4 == 1:
-            continue
-        try:
-            data = base64.b64decode(run + "=" * (-len(run) % 4))
-        except binascii.Error:
-            continue
-        plain = data
-        while (more := _unfolded(plain)) is not None and more != plain:
-            plain = more
-        if not (read := _characters(plain)):
-            continue
-        text, edge = read
-        if plain is data:  # byte k begins in character 4k/3 of the run
-            lo, hi = m.start() + edge[:-1] * 4 // 3, m.start() + -(-edge[1:] * 4 // 3)
-        else:
-            lo, hi = np.full(len(text), m.start()), np.full(len(text), m.end())
-        yield Layer(text, layer.starts[lo], layer.ends[np.minimum(hi, m.end()) - 1])
+    """A layer for each base64 run that holds text, on one line or wrapped."""
+    at = 0
+    while m := _BASE64.search(layer.text, at):
+        lines = _lines(layer.text, m.span())
+        alone = [_decoded(layer, [line]) for line in lines if line[1] - line[0] >= 16]
+        at = lines[-1][1]
+        if len(lines) > 1:
+            # lines that each begin with a secret are a list of them
+            listed = len(alone) == len(lines) and all(a and (s := scan(a[0].text)) and s[0][0] == 0 for a in alone)
+            for some in () if listed else (lines, lines[:-1]):
+                if len(some) > 1 and (whole := _decoded(layer, some)):
+                    alone, at = [whole], some[-1][1]
+                    break
+            else:
+                if not listed and lines[1][1] - lines[1][0] > m.end() - m.start():
+                    alone, at = alone[:1], m.end()  # the first run is no part of the lines after it
+        for found in alone:
+            yield from found
 
 
 def find(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
