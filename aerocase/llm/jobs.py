@@ -5,10 +5,13 @@ The settings here are those for production: whole tables, whole texts.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocase.llm import (
+    centroid_clusters,
     decontamination,
     embedding_copies,
     language_model,
@@ -95,3 +98,13 @@ def score_language(spark: SparkSession, folder: str) -> DataFrame:
     """Log probabilities of all documents, learnt from four folds out of five."""
     scores = language_model.score_documents(spark, scan_table(spark, folder, "documents"), fold() != 1)
     return scores.select("doc_id", (fold() == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's nearest of eight centroids, with the squared distances summed over clusters and overall."""
+    found = centroid_clusters.cluster(spark, scan_table(spark, folder, "embeddings"))
+    inertia = {r["cluster"]: r["inertia"] for r in found.vectors.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    digest = lambda centroid: hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest()
+    rows = [(k, inertia.get(k, 0), sum(inertia.values()), digest(c)) for k, c in enumerate(found.centroids.tolist())]
+    clusters = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.vectors.join(clusters, "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
