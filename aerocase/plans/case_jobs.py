@@ -8,14 +8,18 @@ snapshot.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerocase.operators import entries as ent
 from aerocase.operators import ingest
 from aerocase.plans.reference_views import LABEL_RTS, TYPED_DOSSIERS, TYPED_MESSAGES
-from aerocase.plans.tables import CaseTables
-from aerocase.session import publish
+from aerocase.plans.tables import LINEAGE, CaseTables
+from aerocase.session import publish, shared_dir
 from aerocase.sources import layouts
+from aerocase.sources.part_table import merge_rows, read_parts, write_parts
 
 
 def ingest_dossier_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -51,14 +55,61 @@ def dossier_interruptions(spark: SparkSession, root: str) -> DataFrame:
     return publish(spark, parts["interruptions"], "dossier_interruptions")
 
 
-def current_dossiers(spark: SparkSession, root: str) -> DataFrame:
-    """Merge every dossier export into one current row per dossier.
+def case_table(t: CaseTables) -> str:
+    """Where the stored current table that follows the exports of a folder lies."""
+    return f"{shared_dir(t.spark)}/tables/case_table/{hashlib.sha256(t.root.encode()).hexdigest()[:16]}"
+
+
+def current_dossiers(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge the dossier export into the stored current table and return its cases as they are now.
 
-    The merge is order-free (latest update time, then fingerprint), so a
-    rerun over the same exports publishes the same table.
+    ``table`` is the stored table's folder; exports in other folders can be merged into the same
+    one. The merge is order-free (latest update time, then fingerprint) and writes only buckets
+    with a changed case, so a rerun over the same export writes nothing.
     """
     t = CaseTables(spark, root)
-    return t.current_dossiers
+    table = table or case_table(t)
+    typed = t.typed_dossiers.drop("_ingested_at", "_source_dataset")
+    merge_rows(spark, table, typed, "dossier_id", ingest.snapshot_rank())
+    stored = read_parts(spark, table)
+    if stored is None:
+        return t.current_dossiers
+    counts = t.typed_dossiers.groupBy(F.col("dossier_id").alias("id")).agg(F.count("*").cast("int").alias("snapshots"))
+    return stored.drop("_row_uid").join(counts, F.col("dossier_id").eqNullSafe(F.col("id"))).drop("id")
+
+
+def merge_case_export(spark: SparkSession, export: DataFrame, table: str) -> DataFrame:
+    """Merge typed dossier rows into the current table stored at ``table``; return what became of each case.
+
+    ``change`` is ``inserted``, ``updated`` or ``unchanged``; an updated case names its changed columns in
+    table order. Cases that the export does not name stay as they are.
+    """
+    columns = [c for c in export.columns if c not in LINEAGE]
+    merged = merge_rows(spark, table, export.drop("_ingested_at", "_source_dataset"), "dossier_id", ingest.snapshot_rank())
+    after = merged.changed.select(F.col("dossier_id").alias("id"), F.struct(*columns).alias("new"))
+    before = after.limit(0).withColumnRenamed("new", "old")
+    if merged.before is not None:
+        before = merged.before.select(F.col("dossier_id").alias("id"), F.struct(*columns).alias("old"))
+    same = lambda a, b: F.col(f"{a}.id").eqNullSafe(F.col(f"{b}.id"))
+    differs = F.array_compact(F.array(*[F.when(~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")), c) for c in columns]))
+    differences = (
+        after.alias("a").join(before.alias("b"), same("a", "b"), "left")
+        .select("a.id", F.when(F.col("old").isNotNull(), differs).alias("columns"), F.col("new.update_time").alias("new_time"), F.lit(True).alias("won"))
+    )
+    times = before.select("id", F.col("old.update_time").alias("old_time"))
+    updated = F.size("columns") > 0
+    return (
+        export.select(F.col("dossier_id").alias("id")).distinct().alias("e")
+        .join(differences.alias("d"), same("e", "d"), "left")
+        .join(times.alias("t"), same("e", "t"), "left")
+        .select(
+            F.col("e.id").alias("dossier_id"),
+            F.when(F.col("won") & F.col("columns").isNull(), "inserted").when(updated, "updated").otherwise("unchanged").alias("change"),
+            F.when(updated, F.col("columns")).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
+            F.col("old_time").alias("old_update_time"),
+            F.when(F.col("won"), F.col("new_time")).otherwise(F.col("old_time")).alias("new_update_time"),
+        )
+    )
 
 
 def partitioned_case_write(spark: SparkSession, root: str) -> DataFrame:
@@ -74,6 +125,13 @@ def partitioned_case_write(spark: SparkSession, root: str) -> DataFrame:
     return back.select(*cols)
 
 
+def refresh_program(spark: SparkSession, cases: DataFrame, program: str, table: str) -> DataFrame:
+    """Store the cases of one aircraft program anew in ``table``; the files of other programs stay as they are."""
+    code = F.col("aircraft_program_code")
+    write_parts(spark, table, cases.filter(code == program), code)
+    return read_parts(spark, table)
+
+
 def rts_from_labels(spark: SparkSession, root: str) -> DataFrame:
     """Return-to-service date mined from every current case's label."""
     t = CaseTables(spark, root)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from aerocase.operators import entries as ent
 from aerocase.operators import ingest
-from aerocase.session import prepare, publish
+from aerocase.session import prepare, publish_once
 from aerocase.sources import layouts
 from aerocase.sources.scan import scan_parquet_feed, scan_table, spread_scan
 
@@ -88,11 +88,11 @@ class CaseTables:
     def current_dossiers(self) -> DataFrame:
         """One row per dossier: the latest snapshot, with its snapshot count.
 
-        Published once per run to the shared folder and re-read, so the
-        jobs that use it several times scan a compact table instead of
-        re-typing and re-merging the whole export each time.
+        Published to the shared folder and re-read. Jobs scan this compact table
+        instead of typing and merging the whole export each time; it is built
+        anew only when the export's files have changed.
         """
-        return publish(self.spark, self.current_dossiers_plan, "current_dossiers")
+        return publish_once(self.spark, self.current_dossiers_plan, "current_dossiers", f"{self.root}/dossier_feed.parquet")
 
     @cached_property
     def current(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
@@ -49,14 +50,23 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def _listed(spark: SparkSession, folder: str) -> list:
+    """Status of everything in ``folder``, in any store that Spark reads; nothing if it does not exist."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return list(fs.listStatus(path)) if fs.exists(path) else []
+
+
+def folder_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders in ``folder``."""
+    return [status.getPath().getName() for status in _listed(spark, folder) if status.isDirectory()]
+
+
 def committed(spark: SparkSession, folder: str) -> list[str]:
     """Names of the complete tables written under ``folder``, sorted."""
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    fs = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path(folder)):
-        return []
-    found = [status.getPath() for status in fs.listStatus(path(folder))]
-    return sorted(p.getName() for p in found if fs.exists(path(p, "_SUCCESS")))
+    fs = spark._jvm.org.apache.hadoop.fs.Path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    success = lambda name: spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}/_SUCCESS")
+    return sorted(name for name in folder_names(spark, folder) if fs.exists(success(name)))
 
 
 def read_published(spark: SparkSession, name: str) -> DataFrame | None:
@@ -66,6 +76,17 @@ def read_published(spark: SparkSession, name: str) -> DataFrame | None:
     return spark.read.parquet(f"{folder}/{snapshots[-1]}") if snapshots else None
 
 
+def publish_once(spark: SparkSession, df: DataFrame, name: str, source: str) -> DataFrame:
+    """Like ``publish``, but the last snapshot is read again while the files of ``source`` are the same.
+
+    ``df`` must depend on the Parquet table ``source`` (a file or a folder) alone.
+    """
+    files = sorted(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}" for f in _listed(spark, source))
+    state = hashlib.sha256("\n".join([df.schema.json(), *files]).encode()).hexdigest()[:24]
+    earlier = read_published(spark, f"{name}/{state}")
+    return publish(spark, df, f"{name}/{state}") if earlier is None else earlier
+
+
 def publish(spark: SparkSession, df: DataFrame, name: str, partition_by=None) -> DataFrame:
     """Write ``df`` as a new snapshot of table ``name`` and return it re-read.
 

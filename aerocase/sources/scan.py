@@ -1,4 +1,4 @@
-"""Scans of exports and stored tables, and snapshot writes."""
+"""Scans of exports and stored tables."""
 
 from __future__ import annotations
 
@@ -61,14 +61,6 @@ def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def write_snapshot(df: DataFrame, path: str, partition_by=None) -> None:
-    """Replace the table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def spread_scan(df: DataFrame, parallelism: int) -> DataFrame:
     """``df`` spread over at least ``parallelism`` partitions when its scan has fewer.
 

@@ -1,73 +1,36 @@
-"""Incremental current tables from exports that keep arriving as files.
-
-An export folder is read as a stream. Each micro-batch is typed, then a
-streaming aggregation keeps, per key, the best row seen so far (its state
-lives in the checkpoint, so a restart resumes exactly where it stopped).
-In update mode only keys whose best row changed reach the sink, which
-merges them into the current table: the previous version minus those keys,
-plus their new rows, written as version ``<batch id>``. Re-running a batch
-after a failure rewrites the same version from the same inputs, so no row
-is lost or doubled.
+"""Current tables kept up to date from exports that keep arriving as files.
+
+An export folder is read as a stream, and each micro-batch is merged into a table stored in hash
+buckets, of which only changed ones are written. The merge keeps the best row of each key in
+whatever order rows come, so no state is held between batches, and a batch that is run again after
+a failure changes nothing. The checkpoint remembers which files were read.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocase.operators import ingest
-from aerocase.session import committed
 from aerocase.sources import layouts
+from aerocase.sources.part_table import merge_rows, read_parts
 from aerocase.sources.scan import layout_schema
 
-_VERSION = re.compile(r"^v=(\d+)$")
-
-
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Versions written under ``table``."""
-    found = map(_VERSION.match, committed(spark, table))
-    return sorted(int(m.group(1)) for m in found if m)
-
 
 def read_current(spark: SparkSession, table: str) -> DataFrame | None:
-    """The latest committed version of a current table, or None before the first."""
-    versions = committed_versions(spark, table)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table}/v={versions[-1]}")
+    """The current table as of the last complete merge, or None before the first."""
+    stored = read_parts(spark, table)
+    return None if stored is None else stored.drop("_row_uid")
 
 
-def _merge_into(table: str, key: str, columns: list[str]):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        earlier = [v for v in committed_versions(spark, table) if v < batch_id]
-        changed = batch.select(*columns)
-        if earlier:
-            previous = spark.read.parquet(f"{table}/v={earlier[-1]}")
-            merged = previous.join(changed.select(key), key, "left_anti").unionByName(changed)
-        else:
-            merged = changed
-        merged.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
-
-    return merge
-
-
-def _best_per_key(typed: DataFrame, key: str, rank: Column) -> DataFrame:
-    others = [c for c in typed.columns if c != key]
-    return typed.groupBy(key).agg(F.max_by(F.struct(*others), rank).alias("_best")).select(key, "_best.*")
+def start_upsert(stream: DataFrame, key: str, rank: Column, table: str, checkpoint: str,
+                 available_now: bool = True, trigger_interval: str | None = None):
+    """Start merging ``stream`` into ``table``, the best row per key; returns the running query."""
 
+    def merge(batch: DataFrame, _: int) -> None:
+        merge_rows(batch.sparkSession, table, batch, key, rank)
 
-def start_upsert(stream: DataFrame, key: str, rank: Column, table: str, checkpoint: str,
-                 columns: list[str], available_now: bool = True, trigger_interval: str | None = None):
-    """Start the keep-best-per-key stream into ``table``; returns the running query."""
-    best = _best_per_key(stream, key, rank)
-    writer = (
-        best.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_merge_into(table, key, columns))
-    )
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif trigger_interval:
@@ -75,23 +38,24 @@ def start_upsert(stream: DataFrame, key: str, rank: Column, table: str, checkpoi
     return writer.start()
 
 
-def dossier_export_stream(spark: SparkSession, folder: str, pattern: str = "dossier_feed*.parquet",
-                          files_per_batch: int | None = None) -> DataFrame:
-    """Typed dossier rows of the export files arriving in ``folder``."""
-    reader = spark.readStream.schema(layout_schema(layouts.DOSSIER_INDEX)).option("pathGlobFilter", pattern)
+def _export_stream(spark: SparkSession, folder: str, layout, pattern: str, files_per_batch: int | None) -> DataFrame:
+    reader = spark.readStream.schema(layout_schema(layout)).option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    typed = ingest.type_feed(reader.parquet(folder), layouts.DOSSIER_INDEX)
-    return typed.withColumn("_row_uid", ingest.ty.row_fingerprint([c for c in typed.columns]))
+    return ingest.type_feed(reader.parquet(folder), layout)
+
+
+def dossier_export_stream(spark: SparkSession, folder: str, pattern: str = "dossier_feed*.parquet",
+                          files_per_batch: int | None = None) -> DataFrame:
+    """Typed dossier rows of the export files arriving in ``folder``, with their fingerprint."""
+    typed = _export_stream(spark, folder, layouts.DOSSIER_INDEX, pattern, files_per_batch)
+    return typed.withColumn("_row_uid", ingest.ty.row_fingerprint(typed.columns))
 
 
 def message_export_stream(spark: SparkSession, folder: str, pattern: str = "message_feed*.parquet",
                           files_per_batch: int | None = None) -> DataFrame:
     """Typed message rows of the export files arriving in ``folder``."""
-    reader = spark.readStream.schema(layout_schema(layouts.MESSAGES)).option("pathGlobFilter", pattern)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return ingest.type_feed(reader.parquet(folder), layouts.MESSAGES)
+    return _export_stream(spark, folder, layouts.MESSAGES, pattern, files_per_batch)
 
 
 def stream_dossier_upsert(spark: SparkSession, folder: str, table: str, checkpoint: str,
@@ -102,9 +66,7 @@ def stream_dossier_upsert(spark: SparkSession, folder: str, table: str, checkpoi
     fingerprint; late, older snapshots never replace a newer one.
     """
     typed = dossier_export_stream(spark, folder, files_per_batch=files_per_batch)
-    rank = F.struct(F.col("update_time").isNotNull(), F.col("update_time"), F.col("_row_uid"))
-    columns = ingest.typed_schema(layouts.DOSSIER_INDEX).fieldNames()
-    return start_upsert(typed, "dossier_id", rank, table, checkpoint, columns, available_now)
+    return start_upsert(typed, "dossier_id", ingest.snapshot_rank(), table, checkpoint, available_now)
 
 
 def stream_message_dedupe(spark: SparkSession, folder: str, table: str, checkpoint: str,
@@ -115,9 +77,5 @@ def stream_message_dedupe(spark: SparkSession, folder: str, table: str, checkpoi
     the smallest export line.
     """
     typed = message_export_stream(spark, folder, files_per_batch=files_per_batch)
-    rank = F.struct(
-        F.col("last_update_time").isNotNull(), F.col("last_update_time"), -F.col("source_line")
-    )
-    columns = ingest.typed_schema(layouts.MESSAGES).fieldNames()
-    return start_upsert(typed.where(F.col("message_id").isNotNull()), "message_id", rank, table, checkpoint,
-                        columns, available_now)
+    rank = F.struct(F.col("last_update_time").isNotNull(), F.col("last_update_time"), -F.col("source_line"))
+    return start_upsert(typed.where(F.col("message_id").isNotNull()), "message_id", rank, table, checkpoint, available_now)

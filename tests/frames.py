@@ -12,7 +12,7 @@ import pandas as pd
 
 FEED_TABLES = [
     "dossier_feed", "message_feed", "link_feed", "approval_feed", "attachment_feed", "case_logs", "reps",
-    "teams", "scoring_configs", "case_edits", "escalation_log", "user_actions",
+    "teams", "scoring_configs", "case_edits", "escalation_log", "user_actions", "metadata_feed",
 ]
 
 

@@ -11,6 +11,7 @@ from aerocase.plans import (
     comment_jobs,
     digest_jobs,
     edit_jobs,
+    follow_up_jobs,
     message_jobs,
     people_jobs,
     quality_jobs,
@@ -22,6 +23,13 @@ from tests.frames import diff, duckdb_over, duckdb_rows, spark_rows
 OPEN_COLUMNS = {"_ingested_at"}
 
 CASES = [
+    (follow_up_jobs.answer_chains, follow_up_jobs.ANSWER_CHAINS_SQL),
+    (follow_up_jobs.daily_backlog, follow_up_jobs.DAILY_BACKLOG_SQL),
+    (follow_up_jobs.dangling_references, follow_up_jobs.DANGLING_REFERENCES_SQL),
+    (follow_up_jobs.visibility_audit, follow_up_jobs.VISIBILITY_AUDIT_SQL),
+    (follow_up_jobs.similar_solved_cases, follow_up_jobs.SIMILAR_SOLVED_CASES_SQL),
+    (follow_up_jobs.team_worklists, follow_up_jobs.TEAM_WORKLISTS_SQL),
+    (follow_up_jobs.stream_team_activity, follow_up_jobs.STREAM_TEAM_ACTIVITY_SQL),
     (case_jobs.aircraft_rts_per_case, case_jobs.AIRCRAFT_RTS_PER_CASE_SQL),
     (case_jobs.case_state_flags, case_jobs.CASE_STATE_FLAGS_SQL),
     (case_jobs.current_dossiers, case_jobs.CURRENT_DOSSIERS_SQL),
@@ -148,6 +156,11 @@ def test_statement_ignores_the_session_clock(spark, medium, job, sql):
 
 # Statements most exposed to NULLs, repeats and repeated keys, also run on the odd tables when they are present.
 ODD_CASES = [
+    (follow_up_jobs.answer_chains, follow_up_jobs.ANSWER_CHAINS_SQL),
+    (follow_up_jobs.daily_backlog, follow_up_jobs.DAILY_BACKLOG_SQL),
+    (follow_up_jobs.dangling_references, follow_up_jobs.DANGLING_REFERENCES_SQL),
+    (follow_up_jobs.visibility_audit, follow_up_jobs.VISIBILITY_AUDIT_SQL),
+    (follow_up_jobs.similar_solved_cases, follow_up_jobs.SIMILAR_SOLVED_CASES_SQL),
     (case_jobs.ingest_dossier_feed, case_jobs.INGEST_DOSSIER_FEED_SQL),
     (case_jobs.current_dossiers, case_jobs.CURRENT_DOSSIERS_SQL),
     (message_jobs.dedupe_messages, message_jobs.DEDUPE_MESSAGES_SQL),
