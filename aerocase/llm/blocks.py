@@ -19,13 +19,13 @@ from aerocase.llm.stretches import whole_groups
 BLOCK = 64
 
 
-def cells(members: DataFrame, group: str, node: str, keep: list[str]) -> DataFrame:
+def cells(members: DataFrame, group: str, node: str, keep: list[str], block: int = BLOCK) -> DataFrame:
     """Each member once for every cell that its block takes part in.
 
-    Adds ``cell``, the cell's group (hashed) and two blocks ``low`` and ``high``, and the
-    member's own ``block``. The result is dealt out and sorted by cell.
+    A member of a group of n is copied n / ``block`` times. Adds ``cell``, the cell's group (hashed)
+    and two blocks ``low`` and ``high``, and the member's own ``block``.
     """
-    sizes = members.groupBy(group).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    sizes = members.groupBy(group).agg(F.ceil(F.count("*") / block).alias("blocks"))
     return (
         members.join(sizes, group)
         .withColumn("block", F.pmod(F.xxhash64(node), "blocks"))

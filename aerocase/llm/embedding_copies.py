@@ -3,8 +3,9 @@
 Each pass hashes a vector to the signs of random projections and sorts all vectors by these
 bits, read as one number. Similar vectors share leading bits in some passes and then stand
 close together, so only a window of neighbours is compared. Verified pairs of all passes are
-united into groups. The number of passes follows from the size of the largest label, so that
-a pair at the threshold is met with the same chance in any table.
+united into groups. Vectors are hashed by their difference from their label's mean, so that a label whose
+vectors point the same way spreads over the codes too. The number of passes follows from the label's
+size and spread: a pair at the threshold is met with about the same chance in any label.
 
 Links are then counted within each group, where every pair is compared once, in blocks of
 bounded size.
@@ -12,7 +13,6 @@ bounded size.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -26,17 +26,24 @@ from aerocase.session import publish
 
 COSINE = 0.93
 #: Neighbours after each vector that it is compared with in one pass.
-NEIGHBOURS = 24
+NEIGHBOURS = 256
 #: Chance to miss a pair that lies right at the threshold; closer pairs are missed less often.
-MISSED = 0.005
+MISSED = 0.002
+#: Vectors compared with all others of their group at a time, when links are counted.
+BLOCK = 2048
 _BITS = 62
 
 
-def passes(largest: int, cosine: float = COSINE, neighbours: int = NEIGHBOURS, missed: float = MISSED) -> int:
-    """Passes needed if ``largest`` vectors share a label."""
-    bits = max(1.0, math.log2(max(largest, 2) / neighbours) + 1)
-    met = (1 - math.acos(cosine) / math.pi) ** bits
-    return max(2, math.ceil(math.log(missed) / math.log(1 - met)))
+def passes(count: np.ndarray, spread: np.ndarray, cosine: float = COSINE, neighbours: int = NEIGHBOURS, missed: float = MISSED) -> np.ndarray:
+    """Passes for labels of ``count`` vectors whose mean squared distance from the label's mean is ``spread``.
+
+    A pair at the threshold has a smaller cosine once the mean is taken away. Below 0.3, nearly all
+    pairs of the label are links; as each vector then has many, groups are found with fewer passes.
+    """
+    bits = np.maximum(1.0, np.log2(np.maximum(count, 2) / neighbours) + 1)
+    apart = np.clip(1 - (1 - cosine) / np.maximum(spread, 1e-9), 0.3, cosine)
+    met = (1 - np.arccos(apart) / np.pi) ** bits
+    return np.where(count <= neighbours, 1, np.maximum(2, np.ceil(np.log(missed) / np.log1p(-met)))).astype(np.int64)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -46,6 +53,27 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return values / np.sqrt((values**2).sum(1, keepdims=True))
 
 
+def _centres(vectors: DataFrame) -> DataFrame:
+    """Number and mean of the unit vectors of every label and length."""
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in ("label", "size")], 1)
+            for key in np.unique(keys, axis=0) if batch.num_rows else ():
+                unit = _matrix(batch.column("embedding").filter(pa.array((keys == key).all(1))))
+                columns = [[int(key[0])], [int(key[1])], [len(unit)], [unit.sum(0).tolist()]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.float64())))],
+                    ["label", "size", "n", "total"],
+                )
+
+    parts = vectors.select("label", "size", "embedding").mapInArrow(add, "label bigint, size int, n bigint, total array<double>")
+    each = parts.select("label", "size", "n", F.posexplode("total").alias("k", "x")).groupBy("label", "size", "k")
+    each = each.agg(F.sum("n").alias("n"), F.sum("x").alias("x")).withColumn("x", F.col("x") / F.col("n"))
+    listed = F.array_sort(F.collect_list(F.struct("k", "x")))
+    return each.groupBy("label", "size").agg(F.max("n").alias("count"), listed["x"].alias("centre"))
+
+
 def link_embeddings(
     spark: SparkSession, vectors: DataFrame, cosine: float = COSINE, neighbours: int = NEIGHBOURS, missed: float = MISSED
 ) -> DataFrame:
@@ -67,19 +95,22 @@ def link_embeddings(
         F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
     ).dropDuplicates(["node"]).withColumn("size", F.size("embedding"))
     usable = publish(spark, usable.withColumn("label", F.xxhash64("label")), "vectors")
-    largest = usable.groupBy("label", "size").count().agg(F.max("count")).first()[0] or 0
-    rounds = passes(largest, cosine, neighbours, missed)
+    usable = usable.join(_centres(usable), ["label", "size"])
 
     def project(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for size in np.unique(batch.column("size").to_numpy()).tolist():
                 part = batch.filter(pa.array(batch.column("size").to_numpy() == size))
-                unit = _matrix(part.column("embedding"))
-                for k in range(rounds):
+                centre = part.column("centre").flatten().to_numpy().reshape(-1, size)
+                rest = _matrix(part.column("embedding")) - centre
+                rounds = passes(part.column("count").to_numpy(), 1 - (centre**2).sum(1), cosine, neighbours, missed)
+                part = part.select(["label", "node", "embedding", "size"])
+                for k in range(rounds.max()):
                     planes = np.random.default_rng([k, size]).standard_normal((size, _BITS))
-                    code = ((unit @ planes > 0) * (1 << np.arange(_BITS)[::-1])).sum(1)
-                    more = [pa.array(np.full(len(code), k, np.int32)), pa.array(code)]
-                    yield pa.RecordBatch.from_arrays([*part.columns, *more], [*part.schema.names, "round", "code"])
+                    some = np.flatnonzero(rounds > k)
+                    code = ((rest[some] @ planes > 0) * (1 << np.arange(_BITS)[::-1])).sum(1)
+                    columns = [*part.take(pa.array(some)).columns, pa.array(np.full(len(code), k, np.int32)), pa.array(code)]
+                    yield pa.RecordBatch.from_arrays(columns, [*part.schema.names, "round", "code"])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -95,10 +126,11 @@ def link_embeddings(
             part = table.slice(a, b - a).combine_chunks()
             unit = _matrix(part.column("embedding").chunk(0))
             left, right = [], []
-            for k in range(1, min(neighbours + 1, len(unit))):
-                hit = np.flatnonzero(np.einsum("ij,ij->i", unit[:-k], unit[k:]) >= cosine)
-                left.append(hit)
-                right.append(hit + k)
+            for k in range(0, len(unit), neighbours):
+                i, j = np.nonzero(unit[k : k + neighbours] @ unit[k : k + 2 * neighbours].T >= cosine)
+                ahead = (j > i) & (j <= i + neighbours)
+                left.append(i[ahead] + k)
+                right.append(j[ahead] + k)
             if not left or not sum(map(len, left)):
                 continue
             # a forest with the same groups stands for all pairs found here
@@ -127,7 +159,7 @@ def link_embeddings(
 
     lowest = groups.groupBy("root").agg(F.min("id.vec_id").alias("component_id"))
     placed = groups.join(lowest, "root")
-    cells = blocks.cells(groups.withColumnRenamed("id", "node"), "root", "node", []).join(usable.select("node", "embedding"), "node")
+    cells = blocks.cells(groups.withColumnRenamed("id", "node"), "root", "node", [], BLOCK).join(usable.select("node", "embedding"), "node")
     counts = blocks.sorted_cells(cells).mapInArrow(count, f"node {node}, n bigint").groupBy("node").agg(F.sum("n").alias("n_links"))
     found = placed.select(F.col("id").alias("node"), "component_id").join(counts, "node")
     return (

@@ -177,7 +177,8 @@ def train_model(chunks: DataFrame, share: np.ndarray, states: int = STATES, pass
     noise[states * (states + 1) :] = (share[:, None] * random.gamma(2.0, size=(len(share), states)) * 1e6).ravel()
     model = Model.estimate(noise, share, states)
     some = chunks.filter(F.exists("train", lambda t: t))
-    for row in some.orderBy("chunk").select("train", "size", "tokens", "words").limit(1).collect():
+    first = some.agg(F.min("chunk")).first()[0]  # one number from each task, and then one chunk from one task
+    for row in some.filter(F.col("chunk") == first).select("train", "size", "tokens", "words").collect() if first is not None else ():
         for _ in range(FIRST_PASSES):
             model = Model.estimate(model.expected(*_kinds(row.asDict(), True)), share, states)
         for _ in range(passes):

@@ -32,6 +32,9 @@ END = 0
 #: Pieces that are ranked in one group.
 RANKED_TOGETHER = 500_000
 
+#: Shares of short pieces that are held back from exact fills, tried in turn; 1 leaves all pieces to best fit.
+HELD_BACK = (0, 0.05, 0.2, 0.4, 0.7, 1)
+
 #: How the vocabulary's tokenizer cuts text before merging bytes.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -47,6 +50,22 @@ def encoder(folder: str):
     return tiktoken.Encoding("byte_bpe_50k", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=2)
+def _patient_encoder(folder: str):
+    """The same tokenizer by another library: slower, but it takes runs of white space of any length."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
+
+def token_ids(text: str, folder: str) -> list[int]:
+    """Token ids of a text of any kind and length."""
+    try:
+        return encoder(folder).encode(text, allowed_special="all")
+    except ValueError:  # a run of white space too long for the pattern's stack
+        return _patient_encoder(folder).encode(text, add_special_tokens=False).ids
+
+
 def pieces(docs: DataFrame, folder: str, length: int = LENGTH) -> DataFrame:
     """Pieces of at most ``length`` tokens of every document, with their token ids.
 
@@ -54,11 +73,10 @@ def pieces(docs: DataFrame, folder: str, length: int = LENGTH) -> DataFrame:
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(folder).encode
         for batch in texts.slices(batches):
             row, piece, start, size, crc = [], [], [], [], []
             for k, text in enumerate(batch.column("text").to_pylist()):
-                ids = np.array([*encode(text or "", allowed_special="all"), END], "<u4")
+                ids = np.array([*token_ids(text or "", folder), END], "<u4")
                 edges = [0, *range(len(ids) % length or length, len(ids) + 1, length)] if len(ids) > length else [0, len(ids)]
                 for n, (a, b) in enumerate(zip(edges, edges[1:])):
                     row.append(k)
@@ -120,16 +138,9 @@ def _best_fit(left: np.ndarray, length: int) -> list[tuple[tuple[int, ...], int]
     return [x for same in room.values() for x in same]
 
 
-def plan(counts: dict[int, int], length: int = LENGTH) -> list[tuple[tuple[int, ...], int]]:
-    """Combinations of lengths and how many sequences use each; ``counts`` is the histogram.
-
-    Where long pieces are so many that exact fills waste the short ones, best fit alone needs
-    fewer sequences; then its plan is taken.
-    """
-    every = np.zeros(length + 1, np.int64)
-    for size, n in counts.items():
-        every[size] = n
-    free, left, done = every.copy(), np.zeros_like(every), []
+def _exact_fills(free: np.ndarray, length: int) -> tuple[list[tuple[tuple[int, ...], int]], np.ndarray]:
+    """Sequences filled to the last token, longest pieces first, and what no combination completes."""
+    free, left, done = free.copy(), np.zeros_like(free), []
     if free[length]:
         done.append(((length,), int(free[length])))
     for size in range(length - 1, 0, -1):
@@ -145,8 +156,32 @@ def plan(counts: dict[int, int], length: int = LENGTH) -> list[tuple[tuple[int,
             for p in parts:
                 free[p] -= times
             done.append((parts, times))
-    done += _best_fit(left, length)
-    return min(done, _best_fit(every, length), key=lambda p: sum(times for _, times in p))
+    return done, left
+
+
+def plan(counts: dict[int, int], length: int = LENGTH) -> list[tuple[tuple[int, ...], int]]:
+    """Combinations of lengths and how many sequences use each; ``counts`` is the histogram.
+
+    Exact fills may use up the short pieces that best fit needs to close the rest. So a share of
+    the shortest eighth of lengths is held back for it: the smallest share that needs the fewest
+    sequences. Only where even the largest needs more than best fit alone is all packed by that.
+    """
+    every = np.zeros(length + 1, np.int64)
+    for size, n in counts.items():
+        every[size] = n
+    least = -(-int(every @ np.arange(length + 1)) // length)
+    best, fewest = None, None
+    for share in HELD_BACK:
+        held = np.ceil(every * share).astype(np.int64)
+        held[max(1, length // 8) + 1 :] = 0
+        done, left = _exact_fills(every - held, length) if share < 1 else ([], every)
+        found = done + _best_fit(left + held * (share < 1), length)
+        needed = sum(times for _, times in found)
+        if fewest is None or needed < fewest:
+            best, fewest = found, needed
+        if fewest == least:
+            break
+    return best
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str | None = None, length: int = LENGTH) -> DataFrame:

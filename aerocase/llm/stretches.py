@@ -137,8 +137,9 @@ def _contents(docs: DataFrame, wanted: DataFrame, units: Units, window: int) ->
     lists = wanted.groupBy("row").agg(
         F.collect_list(F.struct("marker", "content", "copies", "first", "n", "at")).alias("wanted")
     )
+    # rows that repeat an id and a text are one here, however many there are
     return (
-        docs.join(lists, "row")
+        docs.select("row", "text").join(lists, "row").dropDuplicates(["row"])
         .select("text", "wanted")
         .mapInArrow(run, "marker bigint, content bigint, copies bigint, n int, at int, units binary")
     )
@@ -278,7 +279,7 @@ def repeated_windows(
         .withColumn("repeats", F.coalesce("repeats", F.array(F.lit(0), F.col("n") - 1)))
         .filter(F.size("repeats") > 0)
         .groupBy("row")
-        .agg(F.flatten(F.collect_list(pairs)).alias("repeats"))
+        .agg(F.flatten(F.collect_set(pairs)).alias("repeats"))  # a set, as repeated rows bring the same pairs
     )
 
 

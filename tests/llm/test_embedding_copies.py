@@ -1,6 +1,7 @@
 """Embedding links against all pairs of each label."""
 
 import numpy as np
+import pytest
 
 from aerocase.llm import embedding_copies
 
@@ -33,6 +34,25 @@ def test_links_match_all_pairs(spark):
     assert (got.kept == (got.vec_id == got.component_id)).all()
 
 
+@pytest.mark.parametrize("together", [0, 0.7, 0.8, 0.85])
+def test_pairs_in_a_label_that_points_one_way(spark, together):
+    r = np.random.default_rng(6)
+    away = r.standard_normal((5000, 64))
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    x = np.sqrt(1 - together) * away
+    x[:, 0] += np.sqrt(together)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    side = r.standard_normal(x.shape)
+    side -= (side * x).sum(1, keepdims=True) * x
+    near = 0.933 * x + np.sqrt(1 - 0.933**2) * side / np.linalg.norm(side, axis=1, keepdims=True)
+    unit = np.concatenate([x, near])
+    rows = [(i, v, 1) for i, v in enumerate(unit.tolist())]
+    got = embedding_copies.link_embeddings(spark, spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).toPandas()
+    links = (unit @ unit.T >= 0.93).sum() - len(unit)
+    assert links >= 10_000
+    assert 0.99 * links <= got.n_links.sum() <= links + 2
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [

@@ -20,6 +20,25 @@ def test_ids_match_the_tokenizer_file():
         assert mine == other.encode(text, add_special_tokens=False).ids, text
 
 
+def test_long_runs_of_white_space_are_encoded():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    other = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    for text in (" " * 2_000_000, "x" + "\t" * 1_000_000 + "y"):
+        assert packing.token_ids(text, folder) == other.encode(text, add_special_tokens=False).ids
+
+
+def test_most_sequences_are_exact_fills():
+    r = random.Random(3)
+    sizes = [min(2048, int(r.lognormvariate(5.5, 1.2)) + 1) for _ in range(20_000)]
+    counts = {k: sizes.count(k) for k in set(sizes)}
+    found = packing.plan(counts)
+    full = sum(times for parts, times in found if sum(parts) == 2048)
+    bins = sum(times for _, times in found)
+    assert bins <= -(-sum(sizes) // 2048) + 1 and full > 0.9 * bins
+
+
 def test_plan_uses_every_piece_and_is_tight():
     r = random.Random(2)
     for counts in ({5: 3}, {}, {10: 7, 1: 1}, {6: 5, 5: 2, 4: 3, 3: 1, 1: 2}, {r.randint(1, 200): r.randint(1, 50) for _ in range(150)}):

@@ -73,3 +73,16 @@ def test_repeated_rows_and_null_ids(spark):
     assert sorted((r.doc_id or 0, r.n_removed, r.kept) for r in rows) == [(0, 12, "other"), (1, 12, ""), (1, 12, ""), (2, 0, "a b c")]
     assert drop_repeated_passages(spark, docs.limit(0)).count() == 0
     assert drop_repeated_bytes(spark, docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("drop", [drop_repeated_passages, drop_repeated_bytes])
+def test_thousands_of_rows_without_an_id(spark, drop):
+    text = " ".join(f"word{i}" for i in range(60))
+    docs = spark.range(6000).selectExpr("cast(null as long) doc_id", f"'{text}' text").union(
+        spark.createDataFrame([(1, text + " and more of it"), (2, "start " + text)], "doc_id long, text string")
+    )
+    column = "n_words" if drop is drop_repeated_passages else "n_bytes"
+    rows = drop(spark, docs).groupBy("doc_id", column, "n_removed").count().collect()
+    size = 60 if column == "n_words" else len(text)
+    extra = {1: 4, 2: 1} if column == "n_words" else {1: 15, 2: 6}
+    assert {(r.doc_id, r[1], r.n_removed, r["count"]) for r in rows} == {(None, size, size, 6000), *((k, size + x, size, 1) for k, x in extra.items())}
