@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import binascii
+import hashlib
 import re
 import zlib
 from collections.abc import Iterable, Iterator
@@ -35,10 +36,14 @@ _PATTERNS = (
 
 #: Unfolded bytes that are read at once, which bounds a task's memory. Longer data is read in
 #: pieces; each begins with the last eighth of the one before.
-UNFOLDED_BYTES = 1 << 26
+UNFOLDED_BYTES = 1 << 24
 #: Characters of a line from which on wrapped base64 is expected to go on in the next line.
 WRAPPED = 60
 
+#: Readable bytes in a row for which data that is no text is searched all the same.
+_READABLE = re.compile(rb"[\t\n\r\x20-\x7e]{12}")
+#: Bytes that are rare in text: control characters other than white space.
+_STRANGE = bytes([*range(9), *range(14, 32), 127])
 _ESCAPED = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 _UNIT = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
@@ -54,9 +59,9 @@ class Layer:
     ends: np.ndarray
 
     @property
-    def key(self) -> tuple[str, int, int]:
-        """The text and the original span it was decoded from: the same text can be hidden at several places."""
-        return self.text, int(self.starts[0]), int(self.ends[-1])
+    def key(self) -> tuple[bytes, int, int]:
+        """The text (hashed) and the original span it was decoded from: the same text can be hidden at several places."""
+        return hashlib.blake2b(self.text.encode("utf-8", "surrogatepass"), digest_size=16).digest(), int(self.starts[0]), int(self.ends[-1])
 
 
 def scan(text: str) -> list[tuple[int, int, int]]:
@@ -69,20 +74,41 @@ def scan(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _text(data: bytes) -> tuple[str, int] | None:
+    """Decoded text and the bytes of a character, 0 where they differ (UTF-8); None if there is nothing to read.
+
+    Data is read as UTF-8 or UTF-16. Other data that holds some readable characters in a row is
+    read byte by byte, so that a secret in Latin-1 text or between binary fields is seen.
+    """
+    codes = np.frombuffer(data, np.uint8)
+    if len(data) > 3 and len(data) % 2 == 0:
+        for order, empty in (("le", codes[1::2]), ("be", codes[::2])):
+            if np.count_nonzero(empty) < 0.6 * len(empty):
+                text = data.decode(f"utf-16-{order}", "replace")
+                if 2 * len(text) == len(data):
+                    return text, 2
+    if data and len(data.translate(None, _STRANGE)) >= 0.95 * len(data):
+        try:
+            return data.decode(), 0
+        except UnicodeDecodeError:
+            pass
+    return (data.decode("latin-1"), 1) if _READABLE.search(data) else None
+
+
 def _characters(data: bytes) -> tuple[str, np.ndarray] | None:
-    """UTF-8 text and each character's first byte (and the end); None if it is not text."""
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    if not text or sum(c.isprintable() or c.isspace() for c in text) < 0.95 * len(text):
+    """Decoded text and each character's first byte (and the end); None if there is nothing to read."""
+    if not (read := _text(data)):
         return None
-    codes = np.frombuffer(data, np.uint8)
-    return text, np.append(np.flatnonzero((codes & 0xC0) != 0x80), len(data))
+    text, width = read
+    if width:
+        return text, np.arange(0, len(data) + 1, width)
+    return text, np.append(np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80), len(data))
 
 
 def _unescaped(layer: Layer) -> Layer | None:
-    """The layer with all URL and backslash escapes replaced by what they stand for."""
+    """The layer with all URL and backslash escapes replaced by what they stand for; None without any."""
+    if "%" not in layer.text and "\\" not in layer.text:
+        return None
     parts, starts, ends, at = [], [], [], 0
 
     def put(text, lo, hi):
@@ -166,25 +192,31 @@ def _whole_characters(data: bytes) -> bytes:
     return data[start : len(data) - last if need > last else len(data)]
 
 
-def _decoded(layer: Layer, lines: list[tuple[int, int]]) -> list[Layer]:
-    """The text, compressed or not, that lines of base64 hold together; none if it is not text."""
+def _decoded(layer: Layer, lines: list[tuple[int, int]]) -> tuple[Layer, Iterator[Layer]] | None:
+    """The text, compressed or not, that lines of base64 hold together; None if they hold none.
+
+    Unfolded data can be long, so only its first piece is read here; the others follow when asked for.
+    """
     run = "".join(layer.text[a:b] for a, b in lines).rstrip("=").replace("-", "+").replace("_", "/")
     if len(run) % 4 == 1:
-        return []
+        return None
     try:
         data = base64.b64decode(run + "=" * (-len(run) % 4))
     except binascii.Error:
-        return []
+        return None
     if _packed(data):
         start, end = layer.starts[lines[0][0]], layer.ends[lines[-1][1] - 1]
-        found = [read[0] for piece in _unfolded(data) if piece and (read := _characters(_whole_characters(piece)))]
-        return [Layer(text, np.full(len(text), start), np.full(len(text), end)) for text in found]
+        read = (_text(_whole_characters(piece)) for piece in _unfolded(data) if piece)
+        # one place stands for all characters of a piece
+        pieces = (Layer(r[0], np.broadcast_to(start, len(r[0])), np.broadcast_to(end, len(r[0]))) for r in read if r)
+        first = next(pieces, None)
+        return first and (first, pieces)
     if not (read := _characters(data)):
-        return []
+        return None
     text, edge = read  # byte k begins in character 4k/3 of the run
     place = np.concatenate([np.arange(a, b) for a, b in lines])
     lo, hi = place[edge[:-1] * 4 // 3], place[np.minimum(-(-edge[1:] * 4 // 3), len(place)) - 1]
-    return [Layer(text, layer.starts[lo], layer.ends[hi])]
+    return Layer(text, layer.starts[lo], layer.ends[hi]), iter(())
 
 
 def _lines(text: str, first: tuple[int, int]) -> list[tuple[int, int]]:
@@ -223,8 +255,9 @@ def _unpacked(layer: Layer) -> Iterator[Layer]:
             else:
                 if not listed and lines[1][1] - lines[1][0] > m.end() - m.start():
                     alone, at = alone[:1], m.end()  # the first run is no part of the lines after it
-        for found in alone:
-            yield from found
+        for found in filter(None, alone):
+            yield found[0]
+            yield from found[1]
 
 
 def find(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
@@ -233,15 +266,17 @@ def find(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, in
     if not _ESCAPED.search(text) and not _BASE64.search(text):
         return plain, plain
     place = np.arange(len(text))
-    work = [Layer(text, place, place + 1)]
-    every, seen = set(plain), {work[0].key}
-    while work:
-        layer = work.pop()
-        for inner in (_unescaped(layer), *_unpacked(layer)):
-            if inner and inner.key not in seen:
-                seen.add(inner.key)
-                every |= {(int(inner.starts[a]), kind, int(inner.ends[b - 1])) for a, kind, b in scan(inner.text)}
-                work.append(inner)
+    first = Layer(text, place, place + 1)
+    inside = lambda layer: chain(filter(None, [_unescaped(layer)]), _unpacked(layer))
+    every, seen, work = set(plain), {first.key}, [inside(first)]
+    while work:  # each layer's own layers come before the next one beside it, so few are held at once
+        inner = next(work[-1], None)
+        if inner is None:
+            work.pop()
+        elif inner.text and inner.key not in seen:
+            seen.add(inner.key)
+            every |= {(int(inner.starts[a]), kind, int(inner.ends[b - 1])) for a, kind, b in scan(inner.text)}
+            work.append(inside(inner))
     return plain, sorted(every)
 
 
