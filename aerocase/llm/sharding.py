@@ -49,7 +49,7 @@ def write_shards(spark: SparkSession, docs: DataFrame, shards: int = SHARDS, see
     docs = docs.withColumn("shard", shard).withColumn("bucket", bucket.cast("bigint"))
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     sizes = docs.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
-    sizes = sizes.select("bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    sizes = sizes.select("bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before"))
 
     def shuffle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "bucket", 1):
@@ -67,5 +67,5 @@ def write_shards(spark: SparkSession, docs: DataFrame, shards: int = SHARDS, see
     )
     if shards * buckets <= BROADCAST_BUCKETS:
         sizes = F.broadcast(sizes)
-    placed = mixed.join(sizes, "bucket").withColumn("slot", F.col("slot") + F.col("before")).drop("before")
+    placed = mixed.join(sizes, "bucket").withColumn("slot", F.col("slot") + F.col("_before")).drop("_before")
     return publish(spark, placed, "shards", partition_by=["shard"])

@@ -6,8 +6,8 @@ from aerocase.llm import sharding
 
 
 def test_shards(spark):
-    rows = [(i, f"text {i % 90}", "x", 7) for i in range(3000)] + [(None, None, None, None), (5, "again", "x", 1), (5, "again", "x", 1)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, shard string, slot int")
+    rows = [(i, f"text {i % 90}", "x", 7, i) for i in range(3000)] + [(None, None, None, None, 0), (5, "again", "x", 1, 0), (5, "again", "x", 1, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, shard string, slot int, before long")
     one, two = (sharding.write_shards(spark, docs, 8, bucket_bytes=500).toPandas() for _ in range(2))
     key = ["shard", "slot"]
     assert one.sort_values(key).doc_id.fillna(-1).tolist() == two.sort_values(key).doc_id.fillna(-1).tolist()
