@@ -19,6 +19,10 @@ from aerocase.session import publish
 from aerocase.sources.scan import scan_table
 
 
+#: Column that tells documents apart within a stage.
+NAME = "_document"
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     labels = scan_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
@@ -27,15 +31,14 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    kept = near_copies.group_near_copies(spark, docs).filter("kept").select("row").distinct()
-    named = docs.withColumn("row", texts.identity())
-    return named.join(kept, "row", "left_semi").dropDuplicates(["row"]).select(docs.columns)
+    kept = near_copies.group_near_copies(spark, docs).filter("kept").select(F.col("row").alias(NAME)).distinct()
+    return docs.withColumn(NAME, texts.identity()).join(kept, NAME, "left_semi").dropDuplicates([NAME]).drop(NAME)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = decontamination.find_leaks(spark, docs, scan_table(spark, folder, "benchmark")).select("row").distinct()
-    return docs.withColumn("row", texts.identity()).join(leaks, "row", "left_anti").select(docs.columns)
+    leaks = decontamination.find_leaks(spark, docs, scan_table(spark, folder, "benchmark")).select(F.col("row").alias(NAME)).distinct()
+    return docs.withColumn(NAME, texts.identity()).join(leaks, NAME, "left_anti").drop(NAME)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
