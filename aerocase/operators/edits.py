@@ -59,10 +59,9 @@ def clear_placeholders(entries: DataFrame) -> DataFrame:
 
 
 def close_confirmed_cases(entries: DataFrame) -> DataFrame:
-    """Workflow status becomes ``CLSD`` where the back office closed the case."""
-    return entries.withColumn(
-        "status", F.when(F.col("closed_by_back_office"), F.lit("CLSD")).otherwise(F.col("status"))
-    )
+    """Workflow status becomes ``CLSD`` where the back office closed the case; entries without one start at NULL."""
+    status = F.col("status") if "status" in entries.columns else F.lit(None).cast("string")
+    return entries.withColumn("status", F.when(F.col("closed_by_back_office"), F.lit("CLSD")).otherwise(status))
 
 
 def ordered_ids(order: Column, ids: Column) -> Column:

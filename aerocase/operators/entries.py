@@ -17,15 +17,18 @@ DEFAULT_OPERATOR_ALIASES = {"USA": "AAL"}
 LATEST_ACTION_CANDIDATES = ["creation_time", "update_time", "submit_time", "closure_time"]
 
 
+def alias_operator_code(code: Column, aliases: dict | None = None) -> Column:
+    """A legacy airline code (exact match) as its current code."""
+    recoded = code
+    for old, new in (DEFAULT_OPERATOR_ALIASES if aliases is None else aliases).items():
+        recoded = F.when(code == F.lit(old), F.lit(new)).otherwise(recoded)
+    return recoded
+
+
 def alias_operator_codes(df: DataFrame, aliases: dict | None = None,
                          column: str = "operator_code_icao") -> DataFrame:
-    """Recode legacy airline codes (exact match) to their current code."""
-    aliases = DEFAULT_OPERATOR_ALIASES if aliases is None else aliases
-    c = F.col(column)
-    expr = c
-    for old, new in aliases.items():
-        expr = F.when(c == F.lit(old), F.lit(new)).otherwise(expr)
-    return df.withColumn(column, expr)
+    """Recode legacy airline codes to their current code."""
+    return df.withColumn(column, alias_operator_code(F.col(column), aliases))
 
 
 def extract_rts_dates(dossiers: DataFrame, as_of_year: int, label: str = "dossier_label",
@@ -135,7 +138,8 @@ def coerce_case_numbers(dossiers: DataFrame) -> DataFrame:
     """The case counters as the entry table stores them: whole numbers and serial text.
 
     Flight hours and cycles of the aircraft and the component become ``int``,
-    truncated toward zero (a value beyond the ``int`` range becomes NULL);
+    truncated toward zero (a value beyond the ``int`` range becomes NULL).
+    The full ATA code becomes the number of its digits (``32-11`` is 3211);
     the ATA chapter and the serial list are typed as integers already.
     ``msn_text`` is the serial list with each serial as text, for readers
     that filter on text.
@@ -144,6 +148,7 @@ def coerce_case_numbers(dossiers: DataFrame) -> DataFrame:
         {
             **{c: F.col(c).try_cast("double").try_cast("int") for c in CASE_COUNTERS},
             "ata_chapter": F.col("ata_chapter").try_cast("int"),
+            "ata": F.regexp_replace(F.trim("ata"), r"(?<=\d)[-. ](?=\d)", "").try_cast("int"),
             "msn_text": F.transform(F.col("aircraft_msn"), lambda x: x.cast("string")),
         }
     )
@@ -152,10 +157,11 @@ def coerce_case_numbers(dossiers: DataFrame) -> DataFrame:
 def build_entries(current: DataFrame, as_of_year: int, aliases: dict | None = None) -> DataFrame:
     """The case entry table: one enriched, scoring-ready row per current dossier.
 
-    Adds the aliased airline, mined RTS, program tags, back-office flags, the
-    latest action, aircraft RTS, whole-number counters, the rep-editable
-    request date and the workflow fields at their defaults: no status, focal
-    or escalation, score and bump 0, empty comment logs.
+    Has 72 columns: the 42 of the typed export (times are UTC, so their offsets
+    are dropped) and 30 more. These are the case number as ``int``, mined RTS,
+    program tags, back-office flags, the latest action, aircraft RTS, serials as
+    text, the rep-editable request date and the workflow fields at their defaults:
+    no status, focal or escalation, score and bump 0, empty comment logs.
     """
     e = alias_operator_codes(current, aliases)
     e = extract_rts_dates(e, as_of_year)
@@ -163,14 +169,15 @@ def build_entries(current: DataFrame, as_of_year: int, aliases: dict | None = No
     e = flag_case_state(e)
     e = latest_case_action(e)
     e = coerce_case_numbers(attach_aircraft_rts(e, rts_by_aircraft(e)))
+    e = e.drop("latest_action_source", *[c for c in e.columns if c.endswith("_time_tz")])
     empty_log = F.array(F.lit("")).cast("array<string>")
     return e.withColumns(
         {
+            "case_number": F.col("dossier_id").try_cast("int"),
             "new_request_date": F.to_date("message_soonest_requested_answer_time"),
             "aircraft_status": F.lit(None).cast("string"),
             "focal": F.lit(None).cast("string"),
             "tr_status": F.lit(None).cast("string"),
-            "status": F.lit(None).cast("string"),
             "is_favorite": F.lit(False),
             "leadership_flag": F.lit(False),
             "customer_escalation": F.lit(False),
@@ -184,9 +191,6 @@ def build_entries(current: DataFrame, as_of_year: int, aliases: dict | None = No
             "parts_escalated_by": F.lit(None).cast("string"),
             "comments": empty_log,
             "linked_comments": empty_log,
-            "last_parts": F.lit(None).cast("timestamp"),
-            "last_technical": F.lit(None).cast("timestamp"),
-            "last_customer_support": F.lit(None).cast("timestamp"),
             "bump": F.lit(0),
             "score": F.lit(0),
         }

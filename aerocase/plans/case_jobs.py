@@ -17,9 +17,10 @@ from aerocase.operators import entries as ent
 from aerocase.operators import ingest
 from aerocase.plans.reference_views import LABEL_RTS, TYPED_DOSSIERS, TYPED_MESSAGES
 from aerocase.plans.tables import LINEAGE, CaseTables
-from aerocase.session import publish, shared_dir
+from aerocase.session import prepare, publish, shared_dir
 from aerocase.sources import layouts
 from aerocase.sources.part_table import merge_rows, read_parts, write_parts
+from aerocase.sources.scan import BAD_ROW, scan_csv_feed
 
 
 def ingest_dossier_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -47,6 +48,16 @@ def ingest_dossier_metadata(spark: SparkSession, root: str) -> DataFrame:
     return publish(spark, typed, "bronze_dossier_metadata")
 
 
+def ingest_metadata_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Type a CSV export of the dossier metadata into its bronze table; rows that do not parse go to ``bad_csv_rows``."""
+    columns = layouts.raw_columns(layouts.DOSSIER_METADATA)
+    # written once: a CSV scan finds bad rows only when it reads all columns
+    raw = publish(prepare(spark), scan_csv_feed(spark, path, columns), "raw_dossier_metadata")
+    publish(spark, raw.filter(F.col(BAD_ROW).isNotNull()).select(BAD_ROW), "bad_csv_rows")
+    good = raw.filter(F.col(BAD_ROW).isNull()).drop(BAD_ROW)
+    return publish(spark, ingest.ingest_dossier_metadata(good), "bronze_dossier_metadata")
+
+
 def dossier_interruptions(spark: SparkSession, root: str) -> DataFrame:
     """Publish interruption, post-treatment and company facts of the dossiers; return the interruptions."""
     parts = ingest.split_dossier_metadata(ingest_dossier_metadata(spark, root))
@@ -188,15 +199,12 @@ def build_case_entries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def close_confirmed_cases(spark: SparkSession, root: str) -> DataFrame:
-    """Set the workflow status of back-office-closed cases to CLSD and publish entries."""
+    """Set the workflow status of back-office-closed cases to CLSD and publish the whole entries."""
     from aerocase.operators import edits
 
     t = CaseTables(spark, root)
-    entries = ent.build_entries(t.current, t.as_of.year)
-    out = edits.close_confirmed_cases(entries).select(
-        "dossier_id", "dossier_status", "closed_by_back_office", "status"
-    )
-    return publish(spark, out, "case_entries_closed")
+    entries = publish(spark, edits.close_confirmed_cases(ent.build_entries(t.current, t.as_of.year)), "case_entries")
+    return entries.select("dossier_id", "dossier_status", "closed_by_back_office", "status")
 
 
 def hash_sample(spark: SparkSession, root: str) -> DataFrame:

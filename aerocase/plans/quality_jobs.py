@@ -12,11 +12,13 @@ from aerocase.operators import ingest
 from aerocase.operators import lifecycle as lc
 from aerocase.operators import quality as qa
 from aerocase.operators import reconcile as rc
-from aerocase.operators.entries import alias_operator_codes
+from aerocase.operators.entries import alias_operator_code
+from aerocase.plans import case_jobs
 from aerocase.plans.reference_views import SNAPSHOT_DIFF, TYPED_DOSSIERS, TYPED_MESSAGES
 from aerocase.plans.tables import CaseTables
 from aerocase.session import publish, shared_dir
 from aerocase.sources import layouts
+from aerocase.sources.part_table import read_parts
 from aerocase.streaming import upserts
 
 KEY = "dossier_internal_id"
@@ -27,9 +29,25 @@ def snapshot_diff(t: CaseTables, cutoff=None) -> DataFrame:
     typed = t.typed_dossiers.drop("_ingested_at", "_source_dataset").where(F.col(KEY).isNotNull())
     if cutoff is not None:
         typed = typed.where(F.col("update_time") <= F.lit(cutoff).cast("timestamp"))
-    first = ingest.earliest_snapshot(typed, key=KEY)
-    latest = alias_operator_codes(ingest.latest_snapshot(typed, key=KEY, count_as=None))
-    return rc.table_diff(first, latest, KEY, rc.dossier_snapshot_fields())
+    fields = rc.dossier_snapshot_fields()
+    pairs = ingest.first_and_latest(typed, KEY, sorted({f.left for f in fields}))
+    airline = alias_operator_code(F.col("latest.operator_code_icao"))
+    pairs = pairs.withColumn("latest", F.col("latest").withField("operator_code_icao", airline))
+    return rc.paired_diff(pairs, KEY, "first", "latest", fields)
+
+
+def case_table_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Check the stored current table, kept up to date by merges, against a full rebuild from the exports.
+
+    Publishes every value that differs; without any, the two are compared by digests alone.
+    """
+    t = CaseTables(spark, root)
+    case_jobs.current_dossiers(spark, root)
+    stored = read_parts(spark, case_jobs.case_table(t))
+    if stored is None:
+        stored = t.current
+    fields = rc.dossier_snapshot_fields()
+    return publish(spark, rc.table_diff(stored, t.current, "dossier_id", fields).filter("not matches"), "case_table_drift")
 
 
 def reconcile_dossier_snapshots(spark: SparkSession, root: str) -> DataFrame:

@@ -23,28 +23,25 @@ def layout_schema(layout) -> T.StructType:
     return text_schema(raw_columns(layout), typed)
 
 
+#: Column of a CSV scan that holds the text of rows that do not parse.
+BAD_ROW = "_bad_row"
+
+
 def scan_csv_feed(spark: SparkSession, path: str, columns=None, multiline: bool = True) -> DataFrame:
     """Read a header CSV export with every value as text.
 
-    Quoted fields may span lines and escape quotes by doubling them. With
-    ``columns`` the result has exactly those columns, matched by name: missing
-    ones are NULL, extra ones dropped. ``multiline`` makes each file one task;
+    Quoted fields may span lines and escape quotes by doubling them; spaces are kept and empty
+    fields are NULL. With ``columns`` the result has exactly those columns, matched by name: missing
+    ones are NULL, extra ones dropped. A row with more or fewer fields than the header is kept whole in
+    ``_bad_row``, which is NULL for all others. ``multiline`` makes each file one task;
     turn it off for exports without embedded newlines so large files split.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("multiLine", multiline)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .csv(path)
-    )
-    if columns is None:
-        return df
-    have = set(df.columns)
-    return df.select(
-        *[(F.col(c) if c in have else F.lit(None)).cast("string").alias(c) for c in columns]
-    )
+    reader = spark.read.option("header", True).option("multiLine", multiline).option("quote", '"').option("escape", '"')
+    reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    names = reader.option("inferSchema", False).csv(path).columns
+    df = reader.option("columnNameOfCorruptRecord", BAD_ROW).schema(text_schema([*names, BAD_ROW])).csv(path)
+    columns = names if columns is None else columns
+    return df.select(*[(F.col(c) if c in names else F.lit(None)).cast("string").alias(c) for c in columns], BAD_ROW)
 
 
 def scan_parquet_feed(spark: SparkSession, path: str, layout) -> DataFrame:
