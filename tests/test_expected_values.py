@@ -193,13 +193,14 @@ def test_amber_allowance_from_open_cases(spark):
 
 def test_case_counters_truncate_to_whole_numbers(spark):
     df = spark.createDataFrame(
-        [(1234.9, 7, -1.5, None, 32, [101, None])],
+        [(1234.9, 7, -1.5, None, 32, "32-11", [101, None])],
         "aircraft_flight_hours double, aircraft_flight_cycles int, component_flight_hours double, "
-        "component_flight_cycles int, ata_chapter int, aircraft_msn array<int>")
-    big = spark.createDataFrame([(3e10, None, None, None, None, [])], df.schema)
+        "component_flight_cycles int, ata_chapter int, ata string, aircraft_msn array<int>")
+    big = spark.createDataFrame([(3e10, None, None, None, None, "n/a", [])], df.schema)
     rows = ent.coerce_case_numbers(df.unionByName(big)).collect()
     assert (rows[0].aircraft_flight_hours, rows[0].component_flight_hours, rows[0].msn_text) == (1234, -1, ["101", None])
     assert rows[1].aircraft_flight_hours is None and rows[1].msn_text == []
+    assert [r.ata for r in rows] == [3211, None]
 
 
 def test_team_digest_html(spark):
