@@ -71,11 +71,15 @@ def operator_scorecard(operators: DataFrame, entries: DataFrame, codes: DataFram
     )
 
 
-def operator_flag_lookup(df: DataFrame, codes_col: str, flags_col: str, code_col: str,
-                         out: str = "flag") -> DataFrame:
-    """Per row, the flag at the first position of its code in two parallel arrays."""
-    pos = F.array_position(F.col(codes_col), F.col(code_col))
-    return df.withColumn(out, F.when(pos > 0, F.try_element_at(F.col(flags_col), pos.cast("int"))))
+def operator_flag_lookup(df: DataFrame, lists: DataFrame, code: str, out: str = "flag") -> DataFrame:
+    """Per row, the flag at the first position of its ``code`` in two parallel lists.
+
+    ``lists`` has one row with ``codes`` and ``flags``. The lists become a table of first positions,
+    so that each row finds its flag by an ordinary join instead of a search.
+    """
+    each = lists.select(F.posexplode(F.arrays_zip("codes", "flags")).alias("at", "pair"))
+    first = each.groupBy(F.col("pair.codes").alias("_code")).agg(F.min_by("pair.flags", "at").alias(out))
+    return df.join(first, F.col(code) == F.col("_code"), "left").drop("_code")
 
 
 def case_activity_summary(current: DataFrame, messages: DataFrame, links: DataFrame,

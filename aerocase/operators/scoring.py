@@ -420,13 +420,14 @@ def round_half_up(c: Column) -> Column:
 
 
 def score_entries(entries: DataFrame, slots, as_of_ms: int, bump: str = "bump",
-                  out: str = "score", population: DataFrame | None = None) -> DataFrame:
+                  out: str = "score", population: DataFrame | None = None, bounds: dict | None = None) -> DataFrame:
     """Priority of every entry under ``slots``: rounded weighted sum plus bump.
 
-    Span slots take their bounds from ``population`` (default: ``entries``).
-    With no slots the score is the bump; a NULL bump counts as 0.
+    Span slots take their bounds from ``population`` (default: ``entries``), or from
+    ``bounds`` if they are known already. With no slots the score is the bump; a NULL bump counts as 0.
     """
-    bounds = population_bounds(entries if population is None else population, slots, as_of_ms)
+    if bounds is None:
+        bounds = population_bounds(entries if population is None else population, slots, as_of_ms)
     resolved = resolve_slots(slots, bounds)
     b = F.coalesce(F.col(bump).cast("int"), F.lit(0))
     if not resolved:
@@ -492,13 +493,12 @@ def latest_bumps(edits: DataFrame) -> DataFrame:
     )
 
 
-def bump_and_rescore(scored: DataFrame, bumps: DataFrame, slots, as_of_ms: int) -> DataFrame:
+def bump_and_rescore(scored: DataFrame, bumps: DataFrame, slots, as_of_ms: int, bounds: dict) -> DataFrame:
     """Replace the bump of the listed entries and rescore only them.
 
-    Span bounds still come from the whole population, so a rescored entry
-    is comparable with the untouched ones, which keep their stored score.
+    ``bounds`` are those of the whole population that ``scored`` was scored with, so a rescored
+    entry is comparable with the untouched ones, which keep their stored score.
     """
-    bounds = population_bounds(scored, slots, as_of_ms)
     resolved = resolve_slots(slots, bounds)
     j = scored.join(bumps, "dossier_id", "left")
     bumped = F.col("_new_bump").isNotNull()

@@ -132,4 +132,4 @@ def operator_flag_lookup(spark: SparkSession, root: str) -> DataFrame:
     lists = t.table("teams").agg(F.array_sort(F.collect_list(team)).alias("teams"))
     lists = lists.select(F.col("teams.code").alias("codes"), F.col("teams.flag").alias("flags"))
     cases = t.current.select("dossier_id", F.col("operator_code_icao").alias("icao"))
-    return look_up_flag(cases.join(lists), "codes", "flags", "icao").select("dossier_id", "icao", "flag")
+    return look_up_flag(cases, lists, "icao").select("dossier_id", "icao", "flag")

@@ -201,8 +201,9 @@ def bump_and_rescore(spark: SparkSession, root: str) -> DataFrame:
     t = CaseTables(spark, root)
     slots = sc.fetch_config(t.table("scoring_configs")) or []
     entries = t.entries(with_aircraft_rts=any(s.key == "MSN RTS" for s in slots))
-    scored = sc.score_entries(entries, slots, t.as_of_ms)
-    out = sc.bump_and_rescore(scored, sc.latest_bumps(t.table("case_edits")), slots, t.as_of_ms)
+    bounds = sc.population_bounds(entries, slots, t.as_of_ms)
+    scored = sc.score_entries(entries, slots, t.as_of_ms, bounds=bounds)
+    out = sc.bump_and_rescore(scored, sc.latest_bumps(t.table("case_edits")), slots, t.as_of_ms, bounds)
     return out.select("dossier_id", F.col("bump").cast("int").alias("bump"), F.col("score").cast("int").alias("score"),
                       "bumped")
 
