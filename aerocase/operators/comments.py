@@ -14,6 +14,8 @@ text when it contains ``-``.
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,30 +113,64 @@ def pack_comment_logs(comments: DataFrame, layout: str = "case", owner: str = "d
 
 # -- mentions ---------------------------------------------------------------------
 
+#: Characters of all user ids, and of the longest one, up to which one pattern looks for them all.
+PATTERN_CHARS, PATTERN_DEPTH = 200_000, 100
+
+
+def any_of(words: list[str]) -> str:
+    """A pattern for any of some words of one length, given sorted; words share the pattern of what they begin with.
+
+    The work at a place of the text depends on the length of the words, not on their number.
+    """
+    if not words[0]:
+        return ""
+    branches = [
+        (first if first.isalnum() else "\\" + first) + any_of([w[1:] for w in same])
+        for first, same in groupby(words, key=lambda w: w[0])
+    ]
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
+
+
+def _id_pieces(known: DataFrame, body: str) -> Column | None:
+    """The pieces of ``body`` that can be user ids, or None if there are no users.
+
+    A directory of moderate size becomes one pattern for each length of its ids, which finds just the
+    ids. For a larger one, every piece as long as an id is returned.
+    """
+    lengths = known.groupBy(F.length("_id").alias("size")).agg(F.count("*").alias("ids")).collect()
+    if not lengths:
+        return None
+    sizes = sorted(r["size"] for r in lengths)
+    if sum(r["size"] * r["ids"] for r in lengths) <= PATTERN_CHARS and sizes[-1] <= PATTERN_DEPTH:
+        ids = sorted({r[0] for r in known.select("_id").collect()})
+        # looking ahead takes no text, so ids that overlap are found too
+        patterns = [f"(?=({any_of([i for i in ids if len(i) == n])}))" for n in sorted({len(i) for i in ids})]
+        return F.concat(*[F.regexp_extract_all(body, F.lit(p), F.lit(1)) for p in patterns])
+
+    def cut(size):
+        starts = F.sequence(F.lit(1), F.length(body) - size + 1)
+        pieces = F.transform(starts, lambda at: F.substring(F.col(body), at, F.lit(size)))
+        return F.when(F.length(body) >= size, pieces).otherwise(F.array().cast("array<string>"))
+
+    return F.concat(*[cut(n) for n in sizes])
+
 
 def resolve_mentions(df: DataFrame, users: DataFrame, body: str = "body", user_id: str = "user_id",
                      name: str = "name", keys=("dossier_id", "pos")) -> DataFrame:
     """Replace every occurrence of a known user id in ``body`` with the user's name.
 
-    Ids are found wherever they stand, also inside words, in a directory of any size: pieces
-    as long as ids are (ids have few different lengths) are cut from each body and joined with
-    the directory. A user without a name keeps the id. ``keys`` identify a row of ``df``. Where
-    ids overlap, the smaller id is replaced first.
+    Ids are found wherever they stand, also inside words, in a directory of any size. A user without
+    a name keeps the id. ``keys`` identify a row of ``df``. Where ids overlap, the smaller id is
+    replaced first.
     """
     known = users.where((F.col(user_id) != "") & F.col(name).isNotNull()).select(
         F.col(user_id).alias("_id"), F.col(name).alias("_name")
     )
-    lengths = sorted(r[0] for r in known.select(F.length("_id")).distinct().collect())
-    if not lengths:
+    pieces = _id_pieces(known, body)
+    if pieces is None:
         return df
     keys = list(keys)
-
-    def cut(size):
-        starts = F.sequence(F.lit(1), F.length(body) - size + 1)
-        pieces = F.transform(starts, lambda at: F.substring(F.col(body), at, F.lit(size)))
-        return F.when(F.length(body) >= size, pieces).otherwise(F.array().cast("array<string>"))
-
-    pieces = df.select(*keys, F.explode(F.array_distinct(F.concat(*[cut(n) for n in lengths]))).alias("_id"))
+    pieces = df.select(*keys, F.explode(F.array_distinct(pieces)).alias("_id"))
     found = pieces.join(known, "_id").groupBy(*keys).agg(F.array_sort(F.collect_set(F.struct("_id", "_name"))).alias("_found"))
     resolved = F.aggregate("_found", F.col(body), lambda text, user: F.replace(text, user["_id"], user["_name"]))
     return df.join(found, keys, "left").withColumn(body, F.coalesce(resolved, body)).select(df.columns)
@@ -284,15 +320,19 @@ def _append(old: Column, new: Column) -> Column:
     return F.concat(F.coalesce(old, F.array().cast("array<string>")), F.coalesce(new, F.array().cast("array<string>")))
 
 
+def _own_item() -> Column:
+    """A post as an item of its case's log."""
+    return F.concat_ws(".", F.col("ts_ms").cast("string"), F.col("user_id"), F.col("code"), F.col("body"))
+
+
 def append_comments(logs: DataFrame, posts: DataFrame, owner: str = "dossier_id") -> DataFrame:
     """Append posts (mentions resolved) to their cases' logs, in ``seq`` order.
 
     Returns the whole logs and the latest post time of each code. Posts to unknown cases
     are dropped; the log of a case without posts is unchanged.
     """
-    item = F.concat_ws(".", F.col("ts_ms").cast("string"), F.col("user_id"), F.col("code"), F.col("body"))
     per_case = posts.groupBy(owner).agg(
-        ordered_texts(F.col("seq"), item).alias("_new"),
+        ordered_texts(F.col("seq"), _own_item()).alias("_new"),
         *[F.max(F.when(F.col("code") == code, F.col("action_time"))).alias(f"last_{col}")
           for code, col in CODE_COLUMNS.items()],
     )
@@ -300,20 +340,49 @@ def append_comments(logs: DataFrame, posts: DataFrame, owner: str = "dossier_id"
     return j.withColumn("comments", _append(F.col("comments"), F.col("_new"))).drop("_new")
 
 
-def fan_out_linked_comments(logs: DataFrame, posts: DataFrame, owner: str = "dossier_id") -> DataFrame:
-    """Append each linked post to the linked log of every target case it lists."""
+def _linked_items(posts: DataFrame, owner: str) -> DataFrame:
+    """One row per case that a linked post goes to: ``owner``, ``seq``, place in the list, item."""
     linked = posts.where(F.coalesce(F.col("is_linked"), F.lit(False)))
     targets = linked.select(
         "seq", F.col(owner).alias("_source"), "ts_ms", "body", F.posexplode("targets").alias("_tpos", "_target")
     ).withColumn("_target", F.trim("_target")).where(F.col("_target").isNotNull() & (F.col("_target") != ""))
     item = F.concat_ws(".", F.col("_source"), F.col("ts_ms").cast("string"), F.col("body"))
-    received = targets.groupBy(F.col("_target").alias(owner)).agg(
-        ordered_texts(F.struct("seq", "_tpos"), item).alias("_new")
+    return targets.select(F.col("_target").alias(owner), "seq", "_tpos", item.alias("_item"))
+
+
+def fan_out_linked_comments(logs: DataFrame, posts: DataFrame, owner: str = "dossier_id") -> DataFrame:
+    """Append each linked post to the linked log of every target case it lists."""
+    received = _linked_items(posts, owner).groupBy(owner).agg(
+        ordered_texts(F.struct("seq", "_tpos"), F.col("_item")).alias("_new")
     )
     j = logs.join(received, owner, "left")
     return j.withColumn("linked_comments", _append(F.col("linked_comments"), F.col("_new"))).drop("_new")
 
 
+def logs_with_new_posts(logs: DataFrame, posts: DataFrame, owner: str = "dossier_id") -> DataFrame:
+    """The logs that ``posts`` add something to, with it appended; posts that a log already has are left out.
+
+    ``posted_seq`` of a log is the ``seq`` of the last action in it (-1: none) and moves on with the
+    posts. Actions are queued in the order of ``seq``, so what comes later is larger.
+    """
+    own = posts.select(owner, "seq", F.lit(-1).alias("_tpos"), _own_item().alias("_item"))
+    due = own.unionByName(_linked_items(posts, owner)).join(logs.select(owner, "posted_seq"), owner)
+    due = due.where(F.col("seq") > F.col("posted_seq"))
+
+    def items(chosen: Column) -> Column:
+        return F.filter(ordered_texts(F.struct("seq", "_tpos"), F.when(chosen, F.col("_item"))), lambda x: x.isNotNull())
+
+    new = due.groupBy(owner).agg(
+        items(F.col("_tpos") < 0).alias("_own"), items(F.col("_tpos") >= 0).alias("_linked"), F.max("seq").alias("_last")
+    )
+    changed = logs.join(new, owner).withColumns({
+        "comments": _append(F.col("comments"), F.col("_own")),
+        "linked_comments": _append(F.col("linked_comments"), F.col("_linked")),
+        "posted_seq": F.col("_last"),
+    })
+    return changed.select(*logs.columns)
+
+
 def append_team_feed(teams: DataFrame, posts: DataFrame, case_airlines: DataFrame,
                      owner: str = "dossier_id") -> DataFrame:
     """Copy each post to the feed of the first team (by id) serving its case's airline.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from aerocase.operators import ingest
 from aerocase.operators import scoring as sc
 from aerocase.plans.reference_views import LABEL_RTS, SCORED_ENTRIES, TYPED_DOSSIERS
 from aerocase.plans.tables import CaseTables
-from aerocase.session import publish
+from aerocase.session import publish, shared_dir
+from aerocase.sources.part_table import best_per_key, merge_rows, read_parts
 
 EDIT_FIELDS = ["dossier_id", "aircraft_status", "focal", "tr_status", "new_request_date", "rts"]
 ESCALATION_COLUMNS = [
@@ -169,12 +172,36 @@ def rep_edit_full_action(spark: SparkSession, root: str) -> DataFrame:
     return publish(spark, out, "case_entries").select(*FULL_ACTION_COLUMNS)
 
 
+def log_table(t: CaseTables) -> str:
+    """Where the case logs that queued comments are posted to are stored."""
+    return f"{shared_dir(t.spark)}/tables/posted_case_logs/{hashlib.sha256(t.root.encode()).hexdigest()[:16]}"
+
+
+def post_once(spark: SparkSession, table: str, logs: DataFrame, posts: DataFrame) -> DataFrame:
+    """Post comments to the case logs stored at ``table``, each one once however often this runs; return the logs.
+
+    ``logs`` gives the cases that the table does not have yet; of a case that stands in it twice, one
+    row is taken. Each log is written together with the last action in it (``posted_seq``), so a run
+    that stops anywhere leaves either both or neither. Only buckets with a new comment are
+    written. Posts to unknown cases wait until the case is there and the posts are given again.
+    """
+    last = F.col("posted_seq")
+    fresh = best_per_key(logs.where(F.col("dossier_id").isNotNull()), "dossier_id", F.struct("comments", "linked_comments"))
+    merge_rows(spark, table, fresh.withColumn("posted_seq", F.lit(-1).cast("long")), "dossier_id", last)
+    stored = read_parts(spark, table)
+    if stored is None:
+        return fresh.withColumn("posted_seq", F.lit(-1).cast("long"))
+    merge_rows(spark, table, cm.logs_with_new_posts(stored, posts), "dossier_id", last)
+    return read_parts(spark, table)
+
+
 def replay_staged_actions(spark: SparkSession, root: str) -> DataFrame:
     """Apply queued comments, then queued field edits with their follow-ups.
 
-    Comments leave the queue once posted; queued edits stay. Publishes the
-    case logs, entries, teams, escalation log and the remaining queue, and
-    returns the next entries.
+    Comments leave the queue once posted; queued edits stay. Comments go to the
+    stored case logs, which know what they have, so a replay that stopped can be
+    run again. Publishes the entries, teams, escalation log and the remaining
+    queue, and returns the next entries.
     """
     t = CaseTables(spark, root)
     # The queue feeds the posted comments, the edits and the remaining queue; read it once.
@@ -185,8 +212,7 @@ def replay_staged_actions(spark: SparkSession, root: str) -> DataFrame:
         queue.where(F.col("kind") == "comment").select("seq"), "seq", "left_semi"
     )
     posts = cm.resolve_mentions(cm.comment_posts(queued_comments), users, keys=("seq",))
-    logs = cm.append_comments(t.table("case_logs"), posts)
-    publish(spark, cm.fan_out_linked_comments(logs, posts), "case_logs")
+    post_once(spark, log_table(t), t.table("case_logs"), posts)
     entries = t.entries()
     queued_edits = t.table("case_edits").join(queue.where(F.col("kind") == "edit").select("seq"), "seq", "left_semi")
     out, teams, new_log = _full_action(t, entries, ed.edits_of_entries(entries, queued_edits))

@@ -82,6 +82,18 @@ def test_mentions_resolve_alike_in_any_directory(spark, others):
     assert {tuple(r) for r in cm.resolve_mentions(comments, users).collect()} == expected
 
 
+def test_pattern_and_pieces_find_the_same_mentions(spark, monkeypatch):
+    # Made-up ids for the test: some begin or end with others, overlap or hold signs of patterns.
+    users = spark.createDataFrame([("ab", "1"), ("abc", "2"), ("bca", "3"), ("a.c", "4"), ("x|", "5"), ("\\d", "6"), ("é😀", "7"), ("ab", "8")],
+                                  "user_id string, name string")
+    texts = ["abca", "xabc", "a.c aXc", "x|x", "\\d 7", "é😀é", "ab\nabc", "nobody", "", None, "abab" * 5000]
+    comments = spark.createDataFrame([("D", i, x) for i, x in enumerate(texts)], "dossier_id string, pos int, body string")
+    by_pattern = {tuple(r) for r in cm.resolve_mentions(comments, users).collect()}
+    monkeypatch.setattr(cm, "PATTERN_CHARS", 0)
+    assert {tuple(r) for r in cm.resolve_mentions(comments, users).collect()} == by_pattern
+    assert {("D", 0, "1ca"), ("D", 2, "4 aXc"), ("D", 3, "5x"), ("D", 4, "6 7"), ("D", 5, "7é"), ("D", 7, "nobody")} <= by_pattern
+
+
 def test_times_of_team_comments(spark):
     # Made-up comment items for the test: one instant in every accepted form.
     times = ["2026-05-14T10:00:00.123Z", "2026-05-14T12:00:00+0200", "2026-05-14T12:00:00+02", "\t2026-05-14T10:00Z ",
