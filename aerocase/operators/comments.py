@@ -383,6 +383,17 @@ def logs_with_new_posts(logs: DataFrame, posts: DataFrame, owner: str = "dossier
     return changed.select(*logs.columns)
 
 
+def posts_by_team(posts: DataFrame, teams: DataFrame, case_airlines: DataFrame, owner: str = "dossier_id") -> DataFrame:
+    """Each post with the first team (by id) serving its case's airline."""
+    first_team = teams.where(F.col("operator_code").isNotNull()).groupBy("operator_code").agg(
+        F.min("team_id").alias("team_id")
+    )
+    return (
+        posts.join(case_airlines.select(owner, F.col("operator_code_icao").alias("operator_code")), owner)
+        .join(first_team, "operator_code")
+    )
+
+
 def append_team_feed(teams: DataFrame, posts: DataFrame, case_airlines: DataFrame,
                      owner: str = "dossier_id") -> DataFrame:
     """Copy each post to the feed of the first team (by id) serving its case's airline.
@@ -390,13 +401,7 @@ def append_team_feed(teams: DataFrame, posts: DataFrame, case_airlines: DataFram
     ``case_airlines`` maps ``dossier_id`` to ``operator_code_icao``. The
     old feed loses its empty items; posts follow in ``seq`` order.
     """
-    first_team = teams.where(F.col("operator_code").isNotNull()).groupBy("operator_code").agg(
-        F.min("team_id").alias("team_id")
-    )
-    routed = (
-        posts.join(case_airlines.select(owner, F.col("operator_code_icao").alias("operator_code")), owner)
-        .join(first_team, "operator_code")
-    )
+    routed = posts_by_team(posts, teams, case_airlines, owner)
     item = F.concat_ws("%*", F.col("ts_ms").cast("string"), F.col(owner), F.col("user_id"), F.col("code"), F.col("body"))
     per_team = routed.groupBy("team_id").agg(ordered_texts(F.col("seq"), item).alias("_new"))
     kept = F.filter(F.coalesce(F.col("comments"), F.array().cast("array<string>")), lambda x: x.isNotNull() & (x != ""))

@@ -50,7 +50,11 @@ def recent_team_comments(teams: DataFrame, as_of_ms: int) -> DataFrame:
     Groups are numbered in order of their first kept comment.
     """
     cutoff = as_of_ms - int(REPORT_WINDOW.total_seconds() * 1000)
-    rows = unnest_team_comments(teams).where(F.col("ts_ms") > cutoff)
+    return comment_groups(unnest_team_comments(teams).where(F.col("ts_ms") > cutoff))
+
+
+def comment_groups(rows: DataFrame) -> DataFrame:
+    """Lines of comments grouped by team and case, in the order of ``pos``."""
     line = F.concat(F.col("author"), F.lit(" ("), F.col("code"), F.lit("): "), F.col("body"))
     groups = rows.groupBy("team_id", "dossier_id").agg(
         F.min("pos").alias("_first"), ordered_texts(F.col("pos"), line).alias("lines")
@@ -68,9 +72,15 @@ def team_digests(teams: DataFrame, log: DataFrame, as_of, escape: bool = True,
     when the rep is unknown. User text is HTML-escaped unless ``escape`` is
     False.
     """
-    as_of_ms = int(as_of.timestamp() * 1000)
-    esc = html_escape if escape else (lambda c: c)
     recent = recent_escalations(team_escalations(teams, log), as_of)
+    groups = recent_team_comments(teams, int(as_of.timestamp() * 1000))
+    return render_digests(teams, recent, groups, escape, reps)
+
+
+def render_digests(teams: DataFrame, recent: DataFrame, groups: DataFrame, escape: bool = True,
+                   reps: DataFrame | None = None) -> DataFrame:
+    """Subject and body of every row of ``teams`` from its escalations and groups of comments."""
+    esc = html_escape if escape else (lambda c: c)
     if reps is not None:
         names = reps.where(F.col("user_id").isNotNull()).select("user_id", F.col("name").alias("_name"))
         recent = recent.join(names, "user_id", "left")
@@ -84,7 +94,6 @@ def team_digests(teams: DataFrame, log: DataFrame, as_of, escape: bool = True,
     esc_html = recent.groupBy("team_id").agg(
         F.array_join(ordered_texts(F.struct("raised_at", "escalation_id"), item), "").alias("_esc")
     )
-    groups = recent_team_comments(teams, as_of_ms)
     row_html = F.concat(
         F.lit("<tr><td><h2>"), esc(F.col("dossier_id")), F.lit("</h2><ul>"),
         F.array_join(F.transform("lines", lambda l: F.concat(F.lit("<li>"), esc(l), F.lit("</li>"))), ""),

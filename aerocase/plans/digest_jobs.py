@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aerocase.operators import digest as dg
+from aerocase.operators.entries import alias_operator_codes
 from aerocase.plans.people_jobs import REP_CLOCK
 from aerocase.plans.reference_views import COMMENT_LOGS
 from aerocase.plans.tables import CaseTables
+from aerocase.session import shared_dir
+from aerocase.streaming import digests
 
 
 def team_escalations(spark: SparkSession, root: str) -> DataFrame:
@@ -40,6 +45,21 @@ def watchlist_activity(spark: SparkSession, root: str) -> DataFrame:
     return dg.watchlist_activity(t.table("teams"), t.table("user_actions"), t.as_of)
 
 
+def stream_team_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's digest of every finished day, from the streams of escalations and comments; resumes where it stopped."""
+    t = CaseTables(spark, root, REP_CLOCK)
+    base = f"{shared_dir(spark)}/streams/team_digests-{hashlib.sha256(t.root.encode()).hexdigest()[:16]}"
+
+    def stream(name: str) -> DataFrame:
+        arriving = spark.readStream.schema(t.table(name).schema).option("pathGlobFilter", f"{name}*.parquet")
+        return arriving.parquet(t.root)
+
+    airlines = alias_operator_codes(t.current).select("dossier_id", "operator_code_icao")
+    digests.start_digests(stream("escalation_log"), stream("user_actions"), t.table("teams"), t.table("reps"), airlines,
+                          f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    return digests.read_digests(spark, f"{base}/table")
+
+
 # Escalations by team members in DuckDB SQL, to check the job against.
 TEAM_ESCALATIONS_SQL = """
 WITH members AS (SELECT DISTINCT team_id, unnest(members) AS user_id FROM teams)
