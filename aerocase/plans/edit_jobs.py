@@ -11,6 +11,7 @@ from aerocase.operators import comments as cm
 from aerocase.operators import edits as ed
 from aerocase.operators import ingest
 from aerocase.operators import scoring as sc
+from aerocase.operators import stored_scores
 from aerocase.plans.reference_views import LABEL_RTS, SCORED_ENTRIES, TYPED_DOSSIERS
 from aerocase.plans.tables import CaseTables
 from aerocase.session import publish, shared_dir
@@ -234,6 +235,23 @@ def bump_and_rescore(spark: SparkSession, root: str) -> DataFrame:
                       "bumped")
 
 
+def bump_stored_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Bumps of rep edits in the day's stored scores, which only rescore cases with a new one.
+
+    The first run of a day scores every case and stores the table.
+    """
+    t = CaseTables(spark, root)
+    table = f"{shared_dir(spark)}/tables/scores/{hashlib.sha256(t.root.encode()).hexdigest()[:16]}-{t.as_of_date}"
+    slots = sc.fetch_config(t.table("scoring_configs")) or []
+    if read_parts(spark, table) is None:
+        stored_scores.store_scores(spark, table, t.entries(), slots, t.as_of_ms)
+    stored_scores.bump_stored_scores(spark, table, t.table("case_edits"), slots, t.as_of_ms)
+    stored = read_parts(spark, table)
+    if stored is None:  # there are no cases
+        return spark.createDataFrame([], "dossier_id string, bump int, score int")
+    return stored.select("dossier_id", F.col("bump").cast("int").alias("bump"), F.col("score").cast("int").alias("score"))
+
+
 # The queue of deferred comments and latest field edits, in DuckDB SQL.
 STAGE_ACTIONS_SQL = """
 SELECT 'comment' AS kind, seq, dossier_id, action_time AS queued_at
@@ -413,3 +431,6 @@ BUMP_AND_RESCORE_SQL = f"""WITH {SCORED_ENTRIES}, bumps AS (
 )
 SELECT p.dossier_id, coalesce(b.bump, 0) AS bump, p.score + coalesce(b.bump, 0) AS score, b.bump IS NOT NULL AS bumped
 FROM priority p LEFT JOIN bumps b ON b.dossier_id = p.dossier_id"""
+
+# The stored scores after the bumps, in DuckDB SQL.
+BUMP_STORED_SCORES_SQL = f"SELECT dossier_id, bump, score FROM ({BUMP_AND_RESCORE_SQL})"

@@ -80,6 +80,33 @@ def best_per_key(rows: DataFrame, key: str, rank: Column) -> DataFrame:
     return rows.groupBy(key).agg(F.max_by(F.struct(*columns), rank).alias("_best")).select("_best.*")
 
 
+def bucket_of(key: str, buckets: int = BUCKETS) -> Column:
+    """The part that a row of a table merged by ``key`` belongs to."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
+
+
+def summarize_parts(spark: SparkSession, path: str, name: str, aggregates: list[Column]) -> DataFrame | None:
+    """``aggregates`` of every part of the table at ``path``, one row each; None if nothing is stored there.
+
+    They are kept beside the table under ``name`` with the write that each part came from, so only
+    parts written since the last call are read. ``aggregates`` must stay the same for a name.
+    """
+    parts = {folder.removeprefix(f"{path}/") for folder in _newest(spark, path).values()}
+    if not parts:
+        return None
+    place = f"{path}-{name}"
+    known = read_parts(spark, place)
+    if known is not None:
+        known = known.where(F.col("_written").isin(*parts))
+    missing = parts - {r[0] for r in known.select("_written").collect()} if known is not None else parts
+    if missing:
+        written = F.regexp_extract("_metadata.file_path", f"(write-[^/]+/{_PART}=[^/]+)/[^/]+$", 1)
+        rows = spark.read.parquet(*[f"{path}/{part}" for part in sorted(missing)])
+        found = rows.groupBy(written.alias("_written")).agg(*aggregates)
+        write_parts(spark, place, found if known is None else found.unionByName(known), F.lit("all"), everything=True)
+    return read_parts(spark, place)
+
+
 def merge_rows(spark: SparkSession, path: str, rows: DataFrame, key: str, rank: Column, buckets: int = BUCKETS) -> Merged:
     """Merge ``rows`` into the table at ``path``, which keeps the row with the greatest ``rank`` of each key.
 
@@ -87,7 +114,7 @@ def merge_rows(spark: SparkSession, path: str, rows: DataFrame, key: str, rank:
     buckets with a changed row are written. ``key``, ``rank`` and ``buckets`` must stay the same for
     a table. A null key is a key like any other.
     """
-    bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
+    bucket = bucket_of(key, buckets)
     best = best_per_key(rows, key, rank)
     before = read_parts(spark, path)
     if before is None:

@@ -91,6 +91,7 @@ CASES = [
     (quality_jobs.stream_message_dedupe, quality_jobs.STREAM_MESSAGE_DEDUPE_SQL),
     (edit_jobs.apply_case_edits, edit_jobs.APPLY_CASE_EDITS_SQL),
     (edit_jobs.bump_and_rescore, edit_jobs.BUMP_AND_RESCORE_SQL),
+    (edit_jobs.bump_stored_scores, edit_jobs.BUMP_STORED_SCORES_SQL),
     (edit_jobs.clear_escalations, edit_jobs.CLEAR_ESCALATIONS_SQL),
     (edit_jobs.clear_placeholders, edit_jobs.CLEAR_PLACEHOLDERS_SQL),
     (edit_jobs.clear_staged_actions, edit_jobs.CLEAR_STAGED_ACTIONS_SQL),
