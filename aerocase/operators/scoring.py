@@ -561,14 +561,16 @@ LEGACY_SLOTS = 10
 LEGACY_TIERS = 5
 
 
-def normalize_scoring_configs(flat: DataFrame, slots: int = LEGACY_SLOTS, tiers: int = LEGACY_TIERS) -> DataFrame:
+def normalize_scoring_configs(flat: DataFrame, slots: int = LEGACY_SLOTS, tiers: int = LEGACY_TIERS,
+                              fleet_key: str = "Fleet_AircraftID") -> DataFrame:
     """Wide legacy configuration rows to ordered slot lists with current key names.
 
     A wide row has ``parameter_<i>``, ``span_<i>`` and ``tier_<i>_<j>``
     columns for ten slots of five tiers. Blank (``BlankParameter``), ``-``
     and NULL keys are dropped and the remaining slots keep their order;
-    legacy key names are translated, unknown ones kept. Each row is
-    reshaped on its own: no shuffle.
+    legacy key names are translated, unknown ones kept. ``fleet_key`` is the
+    legacy name of the second aircraft id, which differs between platforms.
+    Each row is reshaped on its own: no shuffle.
     """
     names = F.create_map(*[x for k, v in LEGACY_KEY_NAMES.items() for x in (F.lit(k), F.lit(v))])
     items = F.array(
@@ -589,8 +591,7 @@ def normalize_scoring_configs(flat: DataFrame, slots: int = LEGACY_SLOTS, tiers:
         lambda s: F.struct(
             F.coalesce(
                 F.try_element_at(names, s["key"]),
-                # the second aircraft id carries the name of the platform it comes from
-                F.when(s["key"].endswith("_AircraftID"), F.lit("fleet_aircraft_id")),
+                F.when(s["key"] == fleet_key, F.lit("fleet_aircraft_id")),
                 s["key"],
             ).alias("key"),
             s["is_span"].alias("is_span"),

@@ -24,3 +24,6 @@ def test_serials_start_with_a_digit(spark):
 def test_second_aircraft_id_key(spark):
     flat = spark.createDataFrame([("A", "Fleet_AircraftID", False, "1")], "algorithm_id string, parameter_1 string, span_1 boolean, tier_1_1 string")
     assert normalize_scoring_configs(flat, slots=1, tiers=1).first().parameters[0].key == "fleet_aircraft_id"
+    # under another name of that id, this one is unknown and kept
+    other = normalize_scoring_configs(flat, slots=1, tiers=1, fleet_key="Hangar_AircraftID")
+    assert other.first().parameters[0].key == "Fleet_AircraftID"
