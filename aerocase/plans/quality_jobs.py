@@ -114,13 +114,19 @@ def _stream_dirs(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
     return f"{base}/table", f"{base}/checkpoint"
 
 
+def _streamed(spark: SparkSession, table: str, exports: DataFrame) -> DataFrame:
+    """The table that a stream of ``exports`` keeps; without rows as long as the exports have none."""
+    current = upserts.read_current(spark, table)
+    return spark.createDataFrame([], exports.drop("_row_uid").schema) if current is None else current
+
+
 def stream_dossier_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Stream the dossier exports of a folder into a current table; return the table."""
     CaseTables(spark, root)
     table, checkpoint = _stream_dirs(spark, "current_dossiers", root)
     q = upserts.stream_dossier_upsert(spark, root, table, checkpoint)
     q.awaitTermination()
-    return upserts.read_current(spark, table)
+    return _streamed(spark, table, upserts.dossier_export_stream(spark, root))
 
 
 def stream_message_dedupe(spark: SparkSession, root: str) -> DataFrame:

@@ -39,10 +39,11 @@ def start_upsert(stream: DataFrame, key: str, rank: Column, table: str, checkpoi
 
 
 def _export_stream(spark: SparkSession, folder: str, layout, pattern: str, files_per_batch: int | None) -> DataFrame:
-    reader = spark.readStream.schema(layout_schema(layout)).option("pathGlobFilter", pattern)
+    """Typed rows of the exports in ``folder`` whose name fits ``pattern``, each a file or a folder of parts."""
+    reader = spark.readStream.schema(layout_schema(layout)).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return ingest.type_feed(reader.parquet(folder), layout)
+    return ingest.type_feed(reader.parquet(f"{folder.rstrip('/')}/{pattern}"), layout)
 
 
 def dossier_export_stream(spark: SparkSession, folder: str, pattern: str = "dossier_feed*.parquet",

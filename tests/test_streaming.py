@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from aerocase.operators import ingest
+from aerocase.plans import quality_jobs
 from aerocase.sources import layouts
 from aerocase.sources.scan import layout_schema
 from aerocase.streaming import upserts
@@ -60,3 +61,23 @@ def test_late_older_snapshot_never_replaces_a_newer_one(spark, tmp_path):
     upserts.stream_dossier_upsert(spark, str(source), table, checkpoint).awaitTermination()
     got = upserts.read_current(spark, table).select("dossier_title", F.col("update_time").cast("string")).collect()
     assert [tuple(r) for r in got] == [("new", "2025-02-01 00:00:00")]
+
+
+def _write_parts(spark, folder, name, layout, rows):
+    """An export written as a folder with one part file per row."""
+    schema = layout_schema(layout)
+    full = [{**dict.fromkeys(schema.fieldNames()), **row} for row in rows]
+    spark.createDataFrame(full, schema).repartition(max(len(full), 1)).write.parquet(f"{folder}/{name}")
+
+
+def test_dossier_exports_may_be_folders_of_parts(spark, tmp_path):
+    rows = [{"dossier_id": str(i % 3), "update_time": f"2025-01-0{i + 1} 00:00:00"} for i in range(6)]
+    _write_parts(spark, tmp_path, "dossier_feed.parquet", layouts.DOSSIER_INDEX, rows)
+    got = quality_jobs.stream_dossier_upsert(spark, str(tmp_path)).select("dossier_id", F.dayofmonth("update_time")).collect()
+    assert sorted(map(tuple, got)) == [("0", 4), ("1", 5), ("2", 6)]
+
+
+def test_a_dossier_export_without_rows_gives_an_empty_table(spark, tmp_path):
+    _write_parts(spark, tmp_path, "dossier_feed.parquet", layouts.DOSSIER_INDEX, [])
+    got = quality_jobs.stream_dossier_upsert(spark, str(tmp_path))
+    assert got.count() == 0 and "dossier_title" in got.columns and "_row_uid" not in got.columns
