@@ -135,7 +135,7 @@ def stream_message_dedupe(spark: SparkSession, root: str) -> DataFrame:
     table, checkpoint = _stream_dirs(spark, "messages", root)
     q = upserts.stream_message_dedupe(spark, root, table, checkpoint)
     q.awaitTermination()
-    return upserts.read_current(spark, table)
+    return _streamed(spark, table, upserts.message_export_stream(spark, root))
 
 
 # Null and sentinel counts of every raw dossier column, in DuckDB SQL.

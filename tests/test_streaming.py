@@ -81,3 +81,16 @@ def test_a_dossier_export_without_rows_gives_an_empty_table(spark, tmp_path):
     _write_parts(spark, tmp_path, "dossier_feed.parquet", layouts.DOSSIER_INDEX, [])
     got = quality_jobs.stream_dossier_upsert(spark, str(tmp_path))
     assert got.count() == 0 and "dossier_title" in got.columns and "_row_uid" not in got.columns
+
+
+def test_message_exports_may_be_folders_of_parts(spark, tmp_path):
+    rows = [{"source_line": i, "message_id": f" {i % 2}", "last_update_time": "2025-01-01 00:00:00"} for i in range(4)]
+    _write_parts(spark, tmp_path, "message_feed.parquet", layouts.MESSAGES, rows)
+    got = quality_jobs.stream_message_dedupe(spark, str(tmp_path)).select("message_id", "source_line").collect()
+    assert sorted(map(tuple, got)) == [("0", 0), ("1", 1)]
+
+
+def test_a_message_export_without_rows_gives_an_empty_table(spark, tmp_path):
+    _write_parts(spark, tmp_path, "message_feed.parquet", layouts.MESSAGES, [])
+    got = quality_jobs.stream_message_dedupe(spark, str(tmp_path))
+    assert got.count() == 0 and "message_title" in got.columns
