@@ -140,15 +140,12 @@ def similar_solved_cases(spark: SparkSession, root: str) -> DataFrame:
     ).filter(F.size("words") > 0)
     cases = publish(spark, cases.withColumn("form", F.md5(F.concat_ws(" ", "ata_chapter", "words"))), "case_title_words")
     opened, solved = (cases.filter(F.col("dossier_status") == s) for s in ("OPEN", "CLSD"))
-    forms = lambda some: some.select("ata_chapter", "form", "words").dropDuplicates(["form"])
-    pairs = most_similar(spark, forms(opened), forms(solved), "ata_chapter")
-    latest = [F.col("closure_time").desc_nulls_last(), F.col("solved_dossier_id")]
     # Of equal titles only the three latest cases can be among the best.
-    top = solved.select(F.col("form").alias("b"), F.col("dossier_id").alias("solved_dossier_id"), "closure_time")
-    top = top.withColumn("rank", F.row_number().over(Window.partitionBy("b").orderBy(*latest))).filter("rank <= 3").drop("rank")
-    best = Window.partitionBy("a").orderBy(F.desc("similarity"), *latest)
-    ranked = pairs.join(top, "b").withColumn("rank", F.row_number().over(best)).filter("rank <= 3")
-    return opened.select("dossier_id", F.col("form").alias("a")).join(ranked, "a").select("dossier_id", "rank", "solved_dossier_id", "similarity")
+    latest = Window.partitionBy("form").orderBy(F.col("closure_time").desc_nulls_last(), "solved_dossier_id")
+    solved = solved.withColumnRenamed("dossier_id", "solved_dossier_id").withColumn("place", F.row_number().over(latest)).filter("place <= 3")
+    titles = opened.select("ata_chapter", "form", "words").dropDuplicates(["form"])
+    ranked = most_similar(titles, solved, "ata_chapter", [("closure_time", "descending"), ("solved_dossier_id", "ascending")])
+    return opened.select("dossier_id", "form").join(ranked, "form").select("dossier_id", "rank", "solved_dossier_id", "similarity")
 
 
 def _position(group: str, score: str, tie: str, cases: DataFrame) -> DataFrame:

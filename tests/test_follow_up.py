@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
+
+from aerocase.operators import similar
 from aerocase.operators.chains import follow_chains
 from aerocase.streaming import activity
 
@@ -34,3 +37,30 @@ def test_late_actions_count_after_a_stop(spark, tmp_path):
     assert got == {
         ("T1", 9): (2, 1, 3, at(9, 59)), ("T1", 10): (0, 0, 1, at(10, 0)), ("T2", 9): (2, 0, 2, at(9, 30)), ("T2", 10): (0, 0, 1, at(10, 0)),
     }
+
+
+def test_most_similar_in_many_blocks(spark, monkeypatch):
+    # Made-up word sets over few words, so that most pairs share some and many are equally similar.
+    monkeypatch.setattr(similar, "BLOCK_ROWS", 16)
+    sets = [sorted({f"w{(i * j * j + j) % 13}" for j in range(1, 2 + i % 6)}) for i in range(120)]
+    asked = [(i % 2, f"a{i}", words) for i, words in enumerate(sets[:60])] + [(None, "none", ["w1"]), (0, "alone", ["x"])]
+    known = [(i % 2, words, i % 5 or None, f"k{i}") for i, words in enumerate(sets[60:])] + [(None, ["w1"], 9, "none")]
+    expected = set()
+    for group, form, words in asked:
+        alike = lambda other: len({*words} & {*other}) / len({*words, *other})
+        best = sorted((-alike(w), -(at or 0), name) for g, w, at, name in known if g == group is not None and alike(w))
+        expected |= {(form, rank, name, -similarity) for rank, (similarity, _, name) in enumerate(best[:3], 1)}
+    asked = spark.createDataFrame(asked, "topic int, form string, words array<string>")
+    known = spark.createDataFrame(known, "topic int, words array<string>, at int, name string")
+    found = similar.most_similar(asked, known, "topic", [("at", "descending"), ("name", "ascending")])
+    assert {(r.form, r.rank, r.name, r.similarity) for r in found.collect()} == expected
+
+
+def test_a_block_gives_only_its_best_pairs():
+    # Made-up word sets that all share a word, so that each of 250,000 pairs is similar.
+    names = [f"{i:03}" for i in range(500)]
+    words = [["common", name] for name in names]
+    compare = similar._compare([("name", "ascending")], 3)
+    found = compare(pa.table({"form": names, "words": words}), pa.table({"name": names, "words": words}))
+    assert found.num_rows == 1500
+    assert found.slice(1497).to_pydict() == {"form": ["499"] * 3, "name": ["499", "000", "001"], "similarity": [1, 1 / 3, 1 / 3]}
